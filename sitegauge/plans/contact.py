@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitegauge.operators.validation import CONTACT_FORM, field_errors, payload, with_errors
+from sitegauge.operators.validation import (CONTACT_FORM, field_error, field_errors, payload,
+                                            with_errors)
+from sitegauge.plans.pages import FORM_CONTROLS, form_rules_frame
 from sitegauge.session import work_root
 from sitegauge.sources import storage
 from sitegauge.sources.delivery import ScriptedTransport, deliver
+from sitegauge.sources.page_scan import scan_pages
 from sitegauge.sources.tables import read_table
 
 FIELDS = ["submission_id", "name", "email", "message"]
@@ -237,3 +240,85 @@ def approx_delivery_latency(spark: SparkSession, root: str, accuracy: int = 10_0
     return out.select("status_class", "n", F.col("_p")[0].cast("long").alias("p50"),
                       F.col("_p")[1].cast("long").alias("p90"),
                       F.col("_p")[2].cast("long").alias("p99"))
+
+
+# -- rules declared by each page's form ----------------------------------------------------------
+
+def page_form_rules(pages: DataFrame) -> DataFrame:
+    """Per page with contact-form controls: the first control of each contact field.
+
+    One row per page with a struct ``<field>_rule`` (``required``, ``kind``)
+    for ``name``, ``email`` and ``message``, NULL when the form lacks it.
+    """
+    controls = form_rules_frame(scan_pages(pages, {"controls": FORM_CONTROLS}))
+    firsts = [F.min(F.when(F.col("field") == r.field, F.struct("pos", "required", "kind")))
+              .alias(f"{r.field}_rule") for r in CONTACT_FORM]
+    return controls.groupBy("page_id").agg(*firsts)
+
+
+def validate_by_page_form(spark: SparkSession, root: str) -> DataFrame:
+    """Field errors by the rules declared on the form of the page each submission
+    came from; pages without a contact form fall back to the default rules."""
+    rules = page_form_rules(read_table(spark, root, "site_pages"))
+    subs = submissions(spark, root).join(rules, "page_id", "left")
+    has_form = F.lit(False)
+    for r in CONTACT_FORM:
+        has_form = has_form | F.col(f"{r.field}_rule").isNotNull()
+    codes = {}
+    for r in CONTACT_FORM:
+        rule = F.col(f"{r.field}_rule")
+        required = F.when(has_form, F.coalesce(rule["required"], F.lit(False))) \
+            .otherwise(F.lit(r.required))
+        check_type = F.when(has_form, F.coalesce(rule["kind"] == "email", F.lit(False))) \
+            .otherwise(F.lit(r.kind == "email"))
+        if r.kind != "email":
+            check_type = F.lit(False)
+        present = F.when(has_form, rule.isNotNull()).otherwise(F.lit(True))
+        codes[r.field] = field_error(F.col(r.field), r.kind, required, check_type, present)
+    return field_errors(subs, "submission_id", CONTACT_FORM, codes)
+
+
+# -- merging the delivery log in batches -----------------------------------------------------------
+
+def merge_status_batch(table, submissions_df: DataFrame, batch: DataFrame) -> int:
+    """Merge one batch of the delivery log into a versioned status table.
+
+    The snapshot holds the status table and the attempt ids already merged,
+    so a repeated batch adds nothing and batch order does not matter: the
+    attempt count only grows by unseen ids and the latest attempt is a max.
+    Returns the committed version.
+    """
+    spark = batch.sparkSession
+    state = table.read("status")
+    seen = table.read("attempt_ids")
+    if state is None:
+        split = with_errors(submissions_df, CONTACT_FORM)
+        state = split.select(
+            "submission_id", "accepted", F.lit(0).cast("long").alias("attempts"),
+            F.lit(None).cast("struct<attempted_at:timestamp,attempt_id:bigint,http_status:int>")
+            .alias("last"))
+        seen = spark.createDataFrame([], "attempt_id long")
+    known = state.select("submission_id")
+    fresh = (batch.dropDuplicates(["attempt_id"])
+             .join(seen, "attempt_id", "left_anti")
+             .join(known, "submission_id", "left_semi"))
+    delta = fresh.groupBy("submission_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct("attempted_at", "attempt_id", "http_status")).alias("_last"))
+    merged = (state.join(delta, "submission_id", "left")
+              .select("submission_id", "accepted",
+                      (F.col("attempts") + F.coalesce(F.col("_n"), F.lit(0))).alias("attempts"),
+                      F.greatest(F.col("last"), F.col("_last")).alias("last")))
+    ids = seen.unionByName(fresh.select("attempt_id"))
+    return table.commit({"status": merged, "attempt_ids": ids})
+
+
+def status_table_view(state: DataFrame) -> DataFrame:
+    """The status table as reported: ``submission_id, status, attempts, last_attempt_at``."""
+    last = F.col("last")
+    status = (F.when(~F.col("accepted"), F.lit("rejected"))
+              .when(F.col("attempts") == 0, F.lit("sending"))
+              .when(last["http_status"].between(200, 299), F.lit("sent"))
+              .otherwise(F.lit("failed")))
+    return state.select("submission_id", status.alias("status"), "attempts",
+                        last["attempted_at"].alias("last_attempt_at"))

@@ -65,10 +65,11 @@ def _values(name: str) -> Column:
     return F.element_at(F.col("values"), F.lit(name))
 
 
-def pricing_cards_frame(scan: DataFrame, column: str = "cards") -> DataFrame:
-    rows = scan.select("page_id", F.inline(column)).filter(F.size("missing") == 0)
+def pricing_cards_frame(scan: DataFrame, column: str = "cards",
+                        keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    rows = scan.select(*keep, F.inline(column)).filter(F.size("missing") == 0)
     return rows.select(
-        "page_id", "pos", _values("plan").alias("plan"),
+        *keep, "pos", _values("plan").alias("plan"),
         plain_decimal(js_trim(_values("monthly"))).alias("monthly"),
         plain_decimal(js_trim(_values("yearly"))).alias("yearly"),
         _values("monthly_link").alias("monthly_link"),
@@ -96,9 +97,10 @@ FAQ_ITEM = Records(
 )
 
 
-def faq_items_frame(scan: DataFrame, column: str = "faq") -> DataFrame:
-    rows = scan.select("page_id", F.inline(column)).filter(F.size("missing") == 0)
-    return rows.select("page_id", "pos", _values("trigger_id").alias("trigger_id"),
+def faq_items_frame(scan: DataFrame, column: str = "faq",
+                    keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    rows = scan.select(*keep, F.inline(column)).filter(F.size("missing") == 0)
+    return rows.select(*keep, "pos", _values("trigger_id").alias("trigger_id"),
                        _values("panel_ref").alias("panel_ref"),
                        _values("question").alias("question"))
 
@@ -111,9 +113,10 @@ def faq_items(spark: SparkSession, root: str) -> DataFrame:
 GALLERY_ITEM = Elements("[data-lightbox]", attributes=["id", "src", "alt", "data-lightbox"])
 
 
-def gallery_items_frame(scan: DataFrame, column: str = "gallery") -> DataFrame:
-    rows = scan.select("page_id", F.inline(column))
-    return rows.select("page_id", "pos", _attr("id").alias("image_id"),
+def gallery_items_frame(scan: DataFrame, column: str = "gallery",
+                        keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    rows = scan.select(*keep, F.inline(column))
+    return rows.select(*keep, "pos", _attr("id").alias("image_id"),
                        _attr("src").alias("src"), _attr("alt").alias("alt"),
                        F.coalesce(_attr("data-lightbox"), F.lit("")).alias("caption"))
 
@@ -134,13 +137,14 @@ def stat_targets(spark: SparkSession, root: str) -> DataFrame:
                        raw.alias("target_text"), target.alias("target"))
 
 
-def page_metadata_frame(scan: DataFrame, column: str = "meta") -> DataFrame:
-    md = scan.select("page_id", F.col(column)[0].alias("md"))
+def page_metadata_frame(scan: DataFrame, column: str = "meta",
+                        keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    md = scan.select(*keep, F.col(column)[0].alias("md"))
     entries = F.col("md.meta")
     keys = F.transform(entries, lambda e: e["key"])
     # first occurrence of each key wins
     first = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
-    return md.select("page_id", F.col("md.lang").alias("lang"), F.col("md.title").alias("title"),
+    return md.select(*keep, F.col("md.lang").alias("lang"), F.col("md.title").alias("title"),
                      F.map_from_entries(first).alias("meta"))
 
 
@@ -154,6 +158,7 @@ FORM_CONTROLS = Elements("input[name], textarea[name], select[name]",
 
 
 def form_rules_frame(scan: DataFrame, column: str = "controls") -> DataFrame:
+    """Form controls as rules: ``page_id, pos, field, kind, required``."""
     rows = scan.select("page_id", F.inline(column))
     kind = (F.when(F.col("tag") == "input", F.coalesce(F.lower(_attr("type")), F.lit("text")))
             .otherwise(F.col("tag")))

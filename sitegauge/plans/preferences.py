@@ -162,3 +162,39 @@ SELECT k.event_id, k.visitor_id, k.ts,
        CASE WHEN k.is_root AND k.lr.v IS NULL THEN 'system' ELSE 'stored' END AS source
 FROM k LEFT JOIN visitors v ON v.visitor_id = k.visitor_id
 """
+
+
+def merge_preferences_batch(table, batch: DataFrame) -> int:
+    """Merge one batch of storage writes into a versioned current-preferences table.
+
+    The snapshot holds the table and the write ids already merged: unseen
+    writes are aggregated per (visitor, key) and combined with the stored
+    rows by count and by the greater ``(written_at, write_id)``, so repeated
+    batches change nothing and batch order does not matter.  Returns the
+    committed version.
+    """
+    spark = batch.sparkSession
+    state = table.read("table")
+    seen = table.read("write_ids")
+    if state is None:
+        state = spark.createDataFrame(
+            [], "visitor_id long, storage_key string, writes long, "
+                "w struct<written_at:timestamp,write_id:bigint,value:string>")
+        seen = spark.createDataFrame([], "write_id long")
+    fresh = batch.dropDuplicates(["write_id"]).join(seen, "write_id", "left_anti")
+    delta = fresh.groupBy("visitor_id", "storage_key").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct("written_at", "write_id", "value")).alias("_w"))
+    merged = state.join(delta, ["visitor_id", "storage_key"], "full_outer").select(
+        "visitor_id", "storage_key",
+        (F.coalesce(F.col("writes"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("writes"),
+        F.greatest(F.col("w"), F.col("_w")).alias("w"))
+    ids = seen.unionByName(fresh.select("write_id"))
+    return table.commit({"table": merged, "write_ids": ids})
+
+
+def preference_table_view(state: DataFrame) -> DataFrame:
+    """The merged table as reported: the winning write and the merged write count."""
+    return state.select("visitor_id", "storage_key", F.col("w.value").alias("value"),
+                        F.col("w.written_at").alias("written_at"),
+                        F.col("w.write_id").alias("write_id"), "writes")

@@ -49,3 +49,9 @@ def job_folder(base: str, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/sitegauge/{job}/{digest}"
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
