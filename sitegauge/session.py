@@ -49,14 +49,17 @@ def work_root(spark: SparkSession, path: str | None = None) -> str:
     """Shared folder for job outputs, checkpoints and saved state.
 
     An explicit ``path`` wins; otherwise the cluster's ``spark.checkpoint.dir``
-    is used, so every executor sees the same folder.  There is deliberately
-    no fallback to a machine-local temporary folder.
+    (or the checkpoint folder the application set on its context) is used, so
+    every executor sees the same folder.  There is deliberately no fallback
+    to a machine-local temporary folder.
     """
     if path:
         return path.rstrip("/")
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise ValueError(
             "no work folder: pass a path or set spark.checkpoint.dir to a shared folder")

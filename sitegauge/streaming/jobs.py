@@ -263,3 +263,32 @@ def submission_stream(spark: SparkSession, folder: str, max_files: int = 1) -> D
 
 def storage_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
     return read_stream(spark, folder, STORAGE_WRITES, max_files)
+
+
+def price_rule(plan_prices: DataFrame, max_rows: int = 10_000):
+    """The displayed-price fold for the given price list.
+
+    The price list is a fixed, small dimension (one row per plan and
+    cadence); its size is checked before it is brought to the driver and
+    shipped with the fold.
+    """
+    from sitegauge.plans.events import price_grid
+    from sitegauge.streaming.rules import DisplayedPrices
+
+    grid_df = price_grid(plan_prices)
+    if grid_df.count() > max_rows:
+        raise ValueError(f"price list larger than {max_rows} rows; not a fixed dimension")
+    grid, start = {}, {}
+    rows = grid_df.collect()
+    for r in rows:
+        price = str(r["grid_price"]) if r["grid_price"] is not None else None
+        grid[(r["plan_id"], r["cadence"])] = (price, r["grid_link"])
+    for plan in {r["plan_id"] for r in rows}:
+        monthly = [r for r in rows if r["plan_id"] == plan and r["cadence"] == "monthly"]
+        if monthly:
+            m = monthly[0]
+            start[plan] = (str(m["grid_price"]) if m["grid_price"] is not None else None,
+                           m["raw_link"])
+        else:
+            start[plan] = (None, None)
+    return DisplayedPrices(grid, start)
