@@ -575,3 +575,7 @@ SELECT DISTINCT event_id, 'page' AS kind, visitor_id, page_id FROM interactions
 WHERE page_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM site_pages p WHERE p.page_id = i.page_id)
 """
+
+
+FINISHED_LIGHTBOX_INTERVALS_SQL = (
+    "SELECT * FROM (" + LIGHTBOX_INTERVALS_SQL + ") WHERE end_reason <> 'open'")

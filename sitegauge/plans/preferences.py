@@ -198,3 +198,11 @@ def preference_table_view(state: DataFrame) -> DataFrame:
     return state.select("visitor_id", "storage_key", F.col("w.value").alias("value"),
                         F.col("w.written_at").alias("written_at"),
                         F.col("w.write_id").alias("write_id"), "writes")
+
+
+PREFERENCES_UPSERT_SQL = """
+SELECT visitor_id, storage_key, arg_max_null(value, (written_at, write_id)) AS value,
+       max(written_at) AS written_at, arg_max(write_id, (written_at, write_id)) AS write_id,
+       count(DISTINCT write_id) AS writes
+FROM storage_writes GROUP BY visitor_id, storage_key
+"""

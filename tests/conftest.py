@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, data folders and result comparison.
+"""Shared fixtures: a local Spark session and the data folder.
 
 The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 ``TEST_DATA_DIR`` environment variable; there is no default.
@@ -6,22 +6,13 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
-import pandas as pd
 import pytest
 
+from helpers import data_dir
 from sitegauge.session import local_session
-from sitegauge.sources.tables import SCHEMAS, table_path
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
 
 
 @pytest.fixture(scope="session")
@@ -42,65 +33,3 @@ def sf():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="sitegauge-run-")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB over the website tables of ``root``, registered under their names."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = table_path(root, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 3)
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_pydatetime()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, str):
-        return tuple(_norm_value(x) for x in v.tolist())
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    return v
-
-
-def normalize(rows, columns):
-    out = []
-    for r in rows:
-        out.append(tuple(_norm_value(r[c]) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
-def spark_rows(df):
-    return [r.asDict() for r in df.collect()]
-
-
-def duck_rows(con, sql):
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return [dict(zip(cols, row)) for row in rel.fetchall()]
-
-
-def assert_same(df, con, sql, columns=None):
-    """The Spark result equals the SQL result as a multiset of rows."""
-    columns = columns or df.columns
-    got = normalize(spark_rows(df), columns)
-    want = normalize(duck_rows(con, sql), columns)
-    assert len(got) == len(want), (len(got), len(want))
-    for a, b in zip(got, want):
-        assert a == b, (a, b)
