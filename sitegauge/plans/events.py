@@ -63,10 +63,9 @@ SELECT event_id, visitor_id, ts, value, previous FROM o WHERE value IS DISTINCT
 """
 
 
-def current_cadence(spark: SparkSession, root: str,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every interaction with the billing cadence in force at that moment."""
-    events = _events(spark, root).select("event_id", "visitor_id", "ts", "event_type", "value")
+def current_cadence_frame(interactions: DataFrame,
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    events = interactions.select("event_id", "visitor_id", "ts", "event_type", "value")
     seq = Sequence.build(events, VISITOR, ORDER, bucket_seconds, dedupe=["event_id"])
     chosen = F.when((F.col("event_type") == "billing_click") & (F.col("value") != ""),
                     F.col("value"))
@@ -74,6 +73,11 @@ def current_cadence(spark: SparkSession, root: str,
     return s.df.select("event_id", "visitor_id", "ts", "event_type", "current")
 
 
+def current_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Every interaction with the billing cadence in force at that moment."""
+    return current_cadence_frame(_events(spark, root))
+
+
 CURRENT_CADENCE_SQL = """
 WITH e AS (SELECT DISTINCT event_id, visitor_id, ts, event_type, value FROM interactions)
 SELECT event_id, visitor_id, ts, event_type,

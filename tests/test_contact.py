@@ -8,8 +8,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from sitegauge.plans import contact
 from sitegauge.sources.delivery import ScriptedTransport
@@ -105,6 +107,10 @@ class CountingTransport(ScriptedTransport):
         return super().send(key, body, timeout_s)
 
 
+# ship the test's transport to the Python workers by value
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def test_deliver_sends_each_payload_once(spark, forms, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
