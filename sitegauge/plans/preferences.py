@@ -206,3 +206,8 @@ SELECT visitor_id, storage_key, arg_max_null(value, (written_at, write_id)) AS v
        count(DISTINCT write_id) AS writes
 FROM storage_writes GROUP BY visitor_id, storage_key
 """
+
+
+def theme_writebacks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Storage writes that page loads make when they persist the theme they applied."""
+    return theme_writebacks(theme_at_load(spark, root))
