@@ -99,12 +99,11 @@ def price_grid(plan_prices: DataFrame) -> DataFrame:
                     F.col("link").alias("raw_link"))
 
 
-def _small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it really is small."""
-    n = df.count()
-    if n > max_rows:
-        return df
-    return F.broadcast(df)
+MAX_BROADCAST_PRICE_ROWS = 100_000
+
+
+def _broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
 def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
@@ -117,6 +116,8 @@ def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
     list and carried forward per (visitor, plan).
     """
     changes = billing_change_sequence(interactions, bucket_seconds)
+    # the price list is a fixed dimension; broadcast it only after checking its size
+    small = plan_prices.count() <= MAX_BROADCAST_PRICE_ROWS
     grid = price_grid(plan_prices)
     plans = grid.select("plan_id").distinct()
     start = (plans.join(grid.filter(F.col("cadence") == "monthly"), "plan_id", "left")
@@ -124,8 +125,8 @@ def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
                      F.col("raw_link").alias("start_link")))
     lookup = grid.select("plan_id", F.col("cadence").alias("value"), "grid_price", "grid_link")
     shown = (changes.df.drop("previous")
-             .crossJoin(_small(start))
-             .join(_small(lookup), ["plan_id", "value"], "left"))
+             .crossJoin(_broadcast_if(start, small))
+             .join(_broadcast_if(lookup, small), ["plan_id", "value"], "left"))
     seq = changes.with_keys(shown, ["visitor_id", "plan_id"])
     s = seq.scan(last_valid={"_price": F.col("grid_price"), "_link": F.col("grid_link")})
     return s.df.select(
@@ -466,10 +467,15 @@ def approx_section_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> D
 # -- activity counts ----------------------------------------------------------------------------------
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Events and distinct visitors per UTC day and event type, replays removed."""
-    df = _events(spark, root).select("event_id", "visitor_id", "ts", "event_type")
+    """Events and distinct visitors per UTC day and event type, replays removed.
+
+    Replays are dropped first (one shuffle on ``event_id``), so the event
+    count is a plain count and only the visitor count is distinct.
+    """
+    df = (_events(spark, root).select("event_id", "visitor_id", "ts", "event_type")
+          .dropDuplicates(["event_id"]))
     return (df.groupBy(_day("ts").alias("day"), "event_type")
-            .agg(F.count_distinct("event_id").alias("events"),
+            .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("visitor_id").alias("visitors")))
 
 
@@ -481,26 +487,35 @@ FROM interactions GROUP BY 1, 2
 
 
 def approx_daily_visitors(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors and exact distinct events per UTC day."""
-    df = _events(spark, root).select("event_id", "visitor_id", "ts")
+    """Estimated distinct visitors (HyperLogLog++) and exact distinct events per UTC day.
+
+    Replays are dropped first, so the exact event count is a plain count and
+    the sketch is built once per day rather than once per (day, event).
+    """
+    df = (_events(spark, root).select("event_id", "visitor_id", "ts")
+          .dropDuplicates(["event_id"]))
     return (df.groupBy(_day("ts").alias("day"))
             .agg(F.approx_count_distinct("visitor_id", rsd).alias("visitors"),
-                 F.count_distinct("event_id").alias("events")))
+                 F.count(F.lit(1)).alias("events")))
 
 
 def session_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """Per browsing session: visitor, time span, events, pages and page loads."""
-    df = _events(spark, root).select("event_id", "visitor_id", "session_id", "page_id", "ts",
-                                     "event_type")
-    load = F.when(F.col("event_type") == "page_load", F.col("event_id"))
+    """Per browsing session: visitor, time span, events, pages and page loads.
+
+    Replays are dropped first, so events and loads are plain counts and only
+    visitors and pages need distinct counts.
+    """
+    df = (_events(spark, root)
+          .select("event_id", "visitor_id", "session_id", "page_id", "ts", "event_type")
+          .dropDuplicates(["event_id"]))
     return df.groupBy("session_id").agg(
         F.min("visitor_id").alias("visitor_id"),
         F.count_distinct("visitor_id").alias("visitors"),
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
-        F.count_distinct("event_id").alias("events"),
+        F.count(F.lit(1)).alias("events"),
         F.count_distinct("page_id").alias("pages"),
-        F.count_distinct(load).alias("loads"))
+        F.count(F.when(F.col("event_type") == "page_load", F.lit(1))).alias("loads"))
 
 
 SESSION_SUMMARIES_SQL = """
