@@ -53,7 +53,6 @@ BLOCK_END = frozenset((
     "summary ul").split())
 IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template".split())
-HEAD_ONLY = frozenset(["head"])
 
 _MARKER = None
 
@@ -512,6 +511,13 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data: str) -> None:
         pass
 
+    def close(self) -> None:
+        super().close()
+        # raw text cut off by the end of input is still the element's text
+        if self.cdata_elem is not None and self.rawdata:
+            self.handle_data(self.rawdata)
+            self.rawdata = ""
+
     def handle_decl(self, decl: str) -> None:
         pass
 
@@ -528,6 +534,9 @@ def parse(markup: str) -> Document:
     cut = _TRUNCATED_TAG.search(text)
     if cut is not None:
         text = text[:cut.start()]
+    opened = text.rfind("<!--")
+    if opened >= 0 and text.find("-->", opened + 4) < 0:
+        text = text[:opened]    # a comment cut off by the end of input is still a comment
     builder = _TreeBuilder()
     builder.feed(text)
     builder.close()
