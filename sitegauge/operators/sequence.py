@@ -20,6 +20,13 @@ in two levels, the classic parallel prefix:
 Buckets are monotone in the leading order column, so bucket order agrees
 with row order.  The supported scans are the ones the jobs need: the
 previous and next row, the last non-NULL value so far, and running counts.
+
+A scan reads its input twice (for the bucket summaries and for the rows), so
+a second scan over the output of a first one would recompute the first one
+twice, and so on.  Before a dependent scan the input is therefore
+checkpointed to the session's checkpoint folder (reliable, shared storage;
+the partitioning is kept), which also cuts the lineage an executor loss
+would otherwise replay.
 """
 
 from __future__ import annotations
@@ -36,10 +43,15 @@ DEFAULT_BUCKET_SECONDS = 3600
 class Sequence:
     """A DataFrame viewed as ordered sequences per key, split into buckets."""
 
-    def __init__(self, df: DataFrame, keys: Seq[str], order: Seq[str]):
+    def __init__(self, df: DataFrame, keys: Seq[str], order: Seq[str], scanned: bool = False):
         self.df = df
         self.keys = list(keys)
         self.order = list(order)
+        self.scanned = scanned
+
+    def derive(self, df: DataFrame) -> "Sequence":
+        """The same sequence over ``df``, a row-wise transformation of this one."""
+        return Sequence(df, self.keys, self.order, self.scanned)
 
     @classmethod
     def build(cls, df: DataFrame, keys: Seq[str], order: Seq[str],
@@ -66,7 +78,15 @@ class Sequence:
 
     def with_keys(self, df: DataFrame, keys: Seq[str]) -> "Sequence":
         """Same bucketing and order over a derived frame with finer keys."""
-        return Sequence(df, keys, self.order)
+        return Sequence(df, keys, self.order, self.scanned)
+
+    def _materialized(self) -> DataFrame:
+        if not self.scanned:
+            return self.df
+        spark = self.df.sparkSession
+        if spark.sparkContext.getCheckpointDir() is None:
+            return self.df
+        return self.df.checkpoint(eager=True)
 
     # -- windows -----------------------------------------------------------
     def _row_window(self):
@@ -94,7 +114,7 @@ class Sequence:
         nxt = list(nxt or [])
         last_valid = dict(last_valid or {})
         counts = dict(counts or {})
-        df = self.df
+        df = self._materialized()
         order_cols = [F.col(c) for c in self.order]
 
         aggs = []
@@ -157,4 +177,4 @@ class Sequence:
         replaced = {"_prev", "_next", *last_valid, *counts}
         keep = [c for c in df.columns if c not in replaced]
         out = joined.select(*keep, *cols, *drop).drop(*drop)
-        return Sequence(out, self.keys, self.order)
+        return Sequence(out, self.keys, self.order, scanned=True)

@@ -27,7 +27,7 @@ def changes_only(seq: Sequence, value: str, initial: str,
     df = (s.df.withColumn(previous, prior)
           .filter(~F.col(value).eqNullSafe(F.col(previous)))
           .drop("_prev"))
-    return Sequence(df, s.keys, s.order)
+    return s.derive(df)
 
 
 def carry_forward(seq: Sequence, out: str, valid: Column, initial: Column) -> Sequence:
@@ -37,26 +37,25 @@ def carry_forward(seq: Sequence, out: str, valid: Column, initial: Column) -> Se
     rows before the first valid value get ``initial``.
     """
     s = seq.scan(last_valid={"_lv": valid})
-    return Sequence(s.df.withColumn(out, F.coalesce(F.col("_lv"), initial)).drop("_lv"),
-                    s.keys, s.order)
+    return s.derive(s.df.withColumn(out, F.coalesce(F.col("_lv"), initial)).drop("_lv"))
 
 
 def toggle_state(seq: Sequence, out: str, toggle: Column, reset: Column,
-                 initial: bool = False) -> Sequence:
+                 initial: bool = False, nxt: list[str] | None = None) -> Sequence:
     """On/off state after each event: a toggle flips it, a reset forces it off.
 
     The state after an event is the parity of the toggles since the last
     reset (inclusive), XOR ``initial`` while no reset has happened yet.
-    Two scans: a running toggle count, then the count as of the last reset.
+    Two scans: a running toggle count, then the count as of the last reset
+    (together with the next row, when ``nxt`` asks for it).
     """
     s = seq.scan(counts={"_toggles": toggle})
-    s = s.scan(last_valid={"_at_reset": F.when(reset, F.col("_toggles"))})
+    s = s.scan(last_valid={"_at_reset": F.when(reset, F.col("_toggles"))}, nxt=nxt)
     since = F.col("_toggles") - F.coalesce(F.col("_at_reset"), F.lit(0))
     odd = (since % 2) == 1
     start_on = F.col("_at_reset").isNull() & F.lit(bool(initial))
     state = F.when(reset, F.lit(False)).otherwise(odd != start_on)
-    df = s.df.withColumn(out, state).drop("_toggles", "_at_reset")
-    return Sequence(df, s.keys, s.order)
+    return s.derive(s.df.withColumn(out, state).drop("_toggles", "_at_reset"))
 
 
 def exclusive_selection(seq: Sequence, item: str, pick: Column, reset: Column,
@@ -68,18 +67,18 @@ def exclusive_selection(seq: Sequence, item: str, pick: Column, reset: Column,
     k-th pick leaves the item open exactly when k is odd.
     """
     kind = F.when(pick, F.lit("pick")).otherwise(F.lit("reset"))
-    s = Sequence(seq.df.withColumn("_kind", kind), seq.keys, seq.order)
+    s = seq.derive(seq.df.withColumn("_kind", kind))
     s = s.scan(prev=["_kind", item], counts={"_idx": F.lit(True)})
     prev = F.col("_prev")
     continues = (F.col("_kind") == "pick") & prev.isNotNull() & (prev.getField("_kind") == "pick") \
         & prev.getField(item).eqNullSafe(F.col(item))
     starts = (F.col("_kind") == "pick") & ~continues
-    s = Sequence(s.df.withColumn("_starts", starts).drop("_prev"), s.keys, s.order)
+    s = s.derive(s.df.withColumn("_starts", starts).drop("_prev"))
     s = s.scan(last_valid={"_run_start": F.when(F.col("_starts"), F.col("_idx"))})
     position = F.col("_idx") - F.col("_run_start") + 1
     open_item = F.when((F.col("_kind") == "pick") & (position % 2 == 1), F.col(item))
-    df = s.df.withColumn(out, open_item).drop("_kind", "_idx", "_starts", "_run_start")
-    return Sequence(df, s.keys, s.order)
+    return s.derive(s.df.withColumn(out, open_item).drop("_kind", "_idx", "_starts",
+                                                          "_run_start"))
 
 
 def open_intervals(seq: Sequence, event_type: str, opens: Column,
@@ -96,5 +95,4 @@ def open_intervals(seq: Sequence, event_type: str, opens: Column,
         if c not in seen:
             seen.append(c)
     s = seq.scan(nxt=seen)
-    df = s.df.withColumn("_opens", opens)
-    return Sequence(df, s.keys, s.order)
+    return s.derive(s.df.withColumn("_opens", opens))

@@ -204,13 +204,16 @@ MENU_TYPES = ["menu_toggle", "menu_link", "page_load"]
 
 
 def menu_state_sequence(interactions: DataFrame,
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Sequence:
+                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                        with_next: bool = False) -> Sequence:
+    """Menu state after each menu event; ``with_next`` adds the visitor's next event."""
     events = (interactions.filter(F.col("event_type").isin(MENU_TYPES))
               .select("event_id", "visitor_id", "ts", "event_type"))
     seq = Sequence.build(events, VISITOR, ORDER, bucket_seconds, dedupe=["event_id"])
     toggle = F.col("event_type") == "menu_toggle"
     reset = F.col("event_type").isin("menu_link", "page_load")
-    return toggle_state(seq, "is_open", toggle, reset, initial=False)
+    nxt = ["event_type", "ts", "event_id"] if with_next else None
+    return toggle_state(seq, "is_open", toggle, reset, initial=False, nxt=nxt)
 
 
 def menu_state(spark: SparkSession, root: str) -> DataFrame:
@@ -236,10 +239,9 @@ FROM t WHERE event_type <> 'page_load'
 
 def menu_open_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Intervals during which each visitor's mobile menu was open."""
-    s = menu_state_sequence(_events(spark, root))
-    s = open_intervals(s, "event_type", F.col("is_open"))
+    s = menu_state_sequence(_events(spark, root), with_next=True)
     nxt = F.col("_next")
-    return (s.df.filter(F.col("_opens"))
+    return (s.df.filter(F.col("is_open"))
             .select("visitor_id", F.col("event_id").alias("start_event_id"),
                     F.col("ts").alias("start_ts"), nxt.getField("ts").alias("end_ts"),
                     nxt.getField("event_type").alias("end_type")))

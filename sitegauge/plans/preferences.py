@@ -102,7 +102,7 @@ def theme_at_load_frame(interactions: DataFrame, storage_writes: DataFrame,
                          dedupe=["_rank", "_id"])
     instant = Window.partitionBy("visitor_id", BUCKET, "_t")
     same_write = F.max(F.when(F.col("_rank") == 1, F.struct("_id", "value"))).over(instant)
-    seq = Sequence(seq.df.withColumn("_same", same_write), seq.keys, seq.order)
+    seq = seq.derive(seq.df.withColumn("_same", same_write))
     s = seq.scan(prev=["_rank", "value"])
     prev = F.col("_prev")
     prev_is_write = prev.isNotNull() & (prev.getField("_rank") == 1)
@@ -113,8 +113,7 @@ def theme_at_load_frame(interactions: DataFrame, storage_writes: DataFrame,
     kept = F.when(winner != "", winner)
     df = s.df.withColumn("_root", root).withColumn(
         "_marker", F.when(F.col("_root"), F.struct(kept.alias("v"))))
-    s = Sequence(df.drop("_prev", "_same"), s.keys, s.order).scan(
-        last_valid={"_last_root": F.col("_marker")})
+    s = s.derive(df.drop("_prev", "_same")).scan(last_valid={"_last_root": F.col("_marker")})
     applied = s.df.filter(F.col("_rank") == 0).join(
         visitors.select("visitor_id", "prefers_dark"), "visitor_id", "left")
     stored = F.col("_last_root").getField("v")
