@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 JS_TRIM_CLASS = r"[\t\n\x{0B}\f\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
 # ASCII white space as the HTML standard defines it: tab, LF, FF, CR, space.
 ASCII_WS_CLASS = r"[\t\n\f\r ]"
-# Unicode White_Space, used to decide whether markup is blank.
-UNICODE_WS_CLASS = r"[\p{IsWhite_Space}]"
 
 # The HTML standard's valid e-mail address syntax; \z (not $) so that a
 # trailing newline cannot slip through.
@@ -50,8 +48,12 @@ def normalize_newlines(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """NULL, empty, or only Unicode white space."""
-    return col.isNull() | (F.regexp_replace(col, UNICODE_WS_CLASS, "") == "")
+    """NULL, empty, or only Unicode white space.
+
+    Searches for the first non-space character, so a large page body is not
+    copied and the check usually stops at its first character.
+    """
+    return col.isNull() | ~col.rlike(r"[^\p{IsWhite_Space}]")
 
 
 def plain_decimal(col: Column, type_: str = "decimal(12,2)") -> Column:
