@@ -78,10 +78,16 @@ def json_string(col: Column) -> Column:
     """
     out = F.replace(col, F.lit("\\"), F.lit("\\\\"))
     out = F.replace(out, F.lit('"'), F.lit('\\"'))
+    for ch, escaped in _SHORT_ESCAPES.items():
+        out = F.replace(out, F.lit(ch), F.lit(escaped))
+    rare = out
     for code in range(0x20):
         ch = chr(code)
-        escaped = _SHORT_ESCAPES.get(ch, "\\u%04x" % code)
-        out = F.replace(out, F.lit(ch), F.lit(escaped))
+        if ch not in _SHORT_ESCAPES:
+            rare = F.replace(rare, F.lit(ch), F.lit("\\u%04x" % code))
+    # most values hold no control character besides the short-escaped ones,
+    # so the 27 rare replacements run only when one is present
+    out = F.when(col.rlike(r"[\x00-\x07\x0B\x0E-\x1F]"), rare).otherwise(out)
     return F.concat(F.lit('"'), out, F.lit('"'))
 
 

@@ -32,10 +32,11 @@ from pyspark.sql.streaming.state import GroupState
 
 from sitegauge.operators.validation import CONTACT_FORM, payload, with_errors
 from sitegauge.plans.contact import intake_report
+from sitegauge.plans.events import price_grid
 from sitegauge.plans.ingest import KNOWN_EVENT_TYPES
 from sitegauge.sources.delivery import deliver
 from sitegauge.sources.tables import CONTACT_SUBMISSIONS, INTERACTIONS, STORAGE_WRITES
-from sitegauge.streaming.rules import Rule
+from sitegauge.streaming.rules import DisplayedPrices, Rule
 
 END_OF_INPUT = "__end_of_input__"
 END_EVENT_ID = -1
@@ -272,9 +273,6 @@ def price_rule(plan_prices: DataFrame, max_rows: int = 10_000):
     cadence); its size is checked before it is brought to the driver and
     shipped with the fold.
     """
-    from sitegauge.plans.events import price_grid
-    from sitegauge.streaming.rules import DisplayedPrices
-
     grid_df = price_grid(plan_prices)
     if grid_df.count() > max_rows:
         raise ValueError(f"price list larger than {max_rows} rows; not a fixed dimension")
