@@ -283,14 +283,15 @@ def validate_by_page_form(spark: SparkSession, root: str) -> DataFrame:
 def merge_status_batch(table, submissions_df: DataFrame, batch: DataFrame) -> int:
     """Merge one batch of the delivery log into a versioned status table.
 
-    The snapshot holds the status table and the attempt ids already merged,
-    so a repeated batch adds nothing and batch order does not matter: the
-    attempt count only grows by unseen ids and the latest attempt is a max.
+    Each snapshot holds the status table and the attempt ids it added (the
+    ids of all snapshots together are the attempts merged so far), so a
+    repeated batch adds nothing and batch order does not matter: the attempt
+    count only grows by unseen ids and the latest attempt is a max.
     Returns the committed version.
     """
     spark = batch.sparkSession
     state = table.read("status")
-    seen = table.read("attempt_ids")
+    seen = table.read_all("attempt_ids")
     if state is None:
         split = with_errors(submissions_df, CONTACT_FORM)
         state = split.select(
@@ -309,8 +310,7 @@ def merge_status_batch(table, submissions_df: DataFrame, batch: DataFrame) -> in
               .select("submission_id", "accepted",
                       (F.col("attempts") + F.coalesce(F.col("_n"), F.lit(0))).alias("attempts"),
                       F.greatest(F.col("last"), F.col("_last")).alias("last")))
-    ids = seen.unionByName(fresh.select("attempt_id"))
-    return table.commit({"status": merged, "attempt_ids": ids})
+    return table.commit({"status": merged, "attempt_ids": fresh.select("attempt_id")})
 
 
 def status_table_view(state: DataFrame) -> DataFrame:

@@ -166,15 +166,15 @@ FROM k LEFT JOIN visitors v ON v.visitor_id = k.visitor_id
 def merge_preferences_batch(table, batch: DataFrame) -> int:
     """Merge one batch of storage writes into a versioned current-preferences table.
 
-    The snapshot holds the table and the write ids already merged: unseen
-    writes are aggregated per (visitor, key) and combined with the stored
-    rows by count and by the greater ``(written_at, write_id)``, so repeated
-    batches change nothing and batch order does not matter.  Returns the
-    committed version.
+    Each snapshot holds the table and the write ids it added; the ids of all
+    snapshots together are the writes merged so far.  Unseen writes are
+    aggregated per (visitor, key) and combined with the stored rows by count
+    and by the greater ``(written_at, write_id)``, so repeated batches change
+    nothing and batch order does not matter.  Returns the committed version.
     """
     spark = batch.sparkSession
     state = table.read("table")
-    seen = table.read("write_ids")
+    seen = table.read_all("write_ids")
     if state is None:
         state = spark.createDataFrame(
             [], "visitor_id long, storage_key string, writes long, "
@@ -188,8 +188,7 @@ def merge_preferences_batch(table, batch: DataFrame) -> int:
         "visitor_id", "storage_key",
         (F.coalesce(F.col("writes"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("writes"),
         F.greatest(F.col("w"), F.col("_w")).alias("w"))
-    ids = seen.unionByName(fresh.select("write_id"))
-    return table.commit({"table": merged, "write_ids": ids})
+    return table.commit({"table": merged, "write_ids": fresh.select("write_id")})
 
 
 def preference_table_view(state: DataFrame) -> DataFrame:

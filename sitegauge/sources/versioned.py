@@ -43,6 +43,18 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self._dir(version)}/{part}")
 
+    def read_all(self, part: str, version: int | None = None) -> DataFrame | None:
+        """The union of ``part`` over every committed snapshot up to ``version``.
+
+        For append-only parts (such as the ids a snapshot added), so that no
+        snapshot has to rewrite what earlier ones already hold.
+        """
+        version = self.latest() if version is None else version
+        if version is None:
+            return None
+        paths = [f"{self._dir(v)}/{part}" for v in self.versions() if v <= version]
+        return self.spark.read.parquet(*paths)
+
     def commit(self, parts: dict[str, DataFrame], version: int | None = None) -> int:
         """Write ``parts`` as the next snapshot (or as ``version``) and commit it."""
         if version is None:
