@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from sitegauge.operators.validation import CONTACT_FORM, payload, with_errors
 from sitegauge.plans.contact import intake_report
@@ -290,3 +291,102 @@ def price_rule(plan_prices: DataFrame, max_rows: int = 10_000):
         else:
             start[plan] = (None, None)
     return DisplayedPrices(grid, start)
+
+
+# -- pending events spread over time buckets ------------------------------------------------------
+
+BUCKET_SECONDS = 3600
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _event_rows(pdf: pd.DataFrame, visitor: int) -> list[dict]:
+    ts = _to_us(pdf["ts"])
+    return [{
+        "event_id": int(pdf["event_id"].iat[i]), "visitor_id": visitor, "ts_us": int(ts.iat[i]),
+        "event_type": pdf["event_type"].iat[i],
+        "target": None if pd.isna(pdf["target"].iat[i]) else pdf["target"].iat[i],
+        "value": None if pd.isna(pdf["value"].iat[i]) else pdf["value"].iat[i],
+    } for i in range(len(pdf))]
+
+
+class BucketedFold(StatefulProcessor):
+    """Per visitor: pending events kept per time bucket, applied when a bucket closes.
+
+    Each bucket's events are one entry of a map state (a separate row in the
+    state store), with an event-time timer at the bucket's end; when the
+    watermark passes it the bucket can receive no more events, so its events
+    are applied in ``(ts, event_id)`` order and the entry is dropped.  Timers
+    fire in time order, so buckets are applied in order.  A visitor with a
+    large share of the log thus holds many small entries, never its whole
+    lateness window in one value, and only the fold state stays behind.
+    """
+
+    def __init__(self, rule: Rule, bucket_seconds: int = BUCKET_SECONDS):
+        self.rule = rule
+        self.bucket_ms = bucket_seconds * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getMapState("pending", "bucket long", "events string")
+        self.fold = handle.getValueState("fold", "fold string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        visitor = key[0]
+        if visitor is None or pd.isna(visitor):
+            for _ in rows:
+                pass
+            return iter([])
+        by_bucket: dict[int, list[dict]] = {}
+        for pdf in rows:
+            for e in _event_rows(pdf, int(visitor)):
+                by_bucket.setdefault(e["ts_us"] // 1000 // self.bucket_ms, []).append(e)
+        for bucket, events in by_bucket.items():
+            held = self.pending.getValue((bucket,)) if self.pending.containsKey((bucket,)) else None
+            if held is not None:
+                events = json.loads(held[0]) + events
+            else:
+                self.handle.registerTimer((bucket + 1) * self.bucket_ms)
+            self.pending.updateValue((bucket,), (json.dumps(events),))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        bucket = expiredTimerInfo.getExpiryTimeInMs() // self.bucket_ms - 1
+        if not self.pending.containsKey((bucket,)):
+            return iter([])
+        events = json.loads(self.pending.getValue((bucket,))[0])
+        self.pending.removeKey((bucket,))
+        events.sort(key=lambda e: (e["ts_us"], e["event_id"]))
+        acc = json.loads(self.fold.get()[0]) if self.fold.exists() else self.rule.initial()
+        out: list[dict] = []
+        for e in events:
+            if self.rule.accepts(e["event_type"], e["target"]):
+                out.extend(self.rule.apply(acc, e))
+        self.fold.update((json.dumps(acc),))
+        if not out:
+            return iter([])
+        pdf = pd.DataFrame(out, columns=self.rule.output_schema.fieldNames())
+        for f in self.rule.output_schema.fields:
+            if isinstance(f.dataType, T.TimestampType):
+                pdf[f.name] = pd.to_datetime(pdf[f.name], unit="us")
+        return iter([pdf])
+
+    def close(self) -> None:
+        pass
+
+
+def ordered_fold_bucketed(events: DataFrame, rule: Rule, delay: str = DEFAULT_DELAY,
+                          bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """:func:`ordered_fold` with pending events held per (visitor, time bucket).
+
+    Uses ``transformWithStateInPandas``, which needs the RocksDB state store;
+    the session is switched to it (a query must keep the provider it was
+    started with, so set it before the first run of a checkpoint).
+    """
+    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    wanted = F.col("event_type").isin(*rule.event_types, END_OF_INPUT)
+    prepared = (events.withWatermark("ts", delay)
+                .filter(wanted)
+                .dropDuplicatesWithinWatermark(["event_id"])
+                .select("event_id", "visitor_id", "ts", "event_type", "target", "value"))
+    return prepared.groupBy("visitor_id").transformWithStateInPandas(
+        BucketedFold(rule, bucket_seconds), rule.output_schema, "Append", "EventTime")

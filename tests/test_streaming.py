@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitegauge.plans import events as E
@@ -38,17 +39,21 @@ def write_file(spark, folder, rows, schema=INTERACTIONS):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_ordered_fold_matches_batch_after_restart_and_flush(spark, tmp_path):
+FOLDS = [J.ordered_fold, J.ordered_fold_bucketed]
+
+
+@pytest.mark.parametrize("fold", FOLDS, ids=["per_visitor", "per_bucket"])
+def test_ordered_fold_matches_batch_after_restart_and_flush(spark, tmp_path, fold):
     src, ctl = str(tmp_path / "src"), str(tmp_path / "ctl")
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     write_file(spark, ctl, [])
     for rows in FILES[:2]:
         write_file(spark, src, rows)
-    J.run_available(J.ordered_fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
+    J.run_available(fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
     write_file(spark, src, FILES[2])
-    J.run_available(J.ordered_fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
+    J.run_available(fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
     J.write_end_marker(spark, ctl)
-    J.run_available(J.ordered_fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
+    J.run_available(fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
     got = sorted((r.event_id, r.value, r.previous) for r in spark.read.parquet(sink).collect())
     batch = E.billing_change_sequence(spark.createDataFrame(sum(FILES, []), INTERACTIONS)).df
     want = sorted((r.event_id, r.value, r.previous) for r in batch.collect())
@@ -58,15 +63,16 @@ def test_ordered_fold_matches_batch_after_restart_and_flush(spark, tmp_path):
     assert all(e != 8 for e, _, _ in got)
 
 
-def test_menu_fold_holds_state_between_batches(spark, tmp_path):
+@pytest.mark.parametrize("fold", FOLDS, ids=["per_visitor", "per_bucket"])
+def test_menu_fold_holds_state_between_batches(spark, tmp_path, fold):
     src, ctl = str(tmp_path / "src"), str(tmp_path / "ctl")
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     write_file(spark, ctl, [])
     for rows in FILES:
         write_file(spark, src, rows)
-        J.run_available(J.ordered_fold(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
+        J.run_available(fold(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
     J.write_end_marker(spark, ctl)
-    J.run_available(J.ordered_fold(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
+    J.run_available(fold(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
     got = {r.event_id: r.is_open for r in spark.read.parquet(sink).collect()}
     # toggle@30 opens, page_load@31 closes, toggle@32 opens again
     assert got == {2: True, 7: True}
