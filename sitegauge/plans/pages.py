@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitegauge.functions.text import (ASCII_WS_CLASS, decimal_number, is_blank, js_trim,
                                       plain_decimal, strip_pattern)
+from sitegauge.plans.events import COUNTER_THRESHOLD, first_exposure
 from sitegauge.sources.page_scan import Elements, Metadata, Records, References, scan_pages
 from sitegauge.sources.tables import read_table
 
@@ -128,13 +129,7 @@ def gallery_items(spark: SparkSession, root: str) -> DataFrame:
 
 def stat_targets(spark: SparkSession, root: str) -> DataFrame:
     """Animated counter targets: the numbers the statistic counters end on."""
-    scan = scan_pages(_pages(spark, root),
-                      {"stats": Elements(".stat-value", attributes=["id", "data-target"])})
-    rows = scan.select("page_id", F.inline("stats"))
-    raw = _attr("data-target")
-    target = F.when(raw.isNull() | (raw == ""), F.lit(0.0)).otherwise(decimal_number(js_trim(raw)))
-    return rows.select("page_id", "pos", _attr("id").alias("element_id"),
-                       raw.alias("target_text"), target.alias("target"))
+    return stat_target_frame(_pages(spark, root))
 
 
 def page_metadata_frame(scan: DataFrame, column: str = "meta",
@@ -379,3 +374,35 @@ def expired_offers(spark: SparkSession, root: str) -> DataFrame:
     return (offers.filter(F.col("valid_until").isNotNull() & (F.col("valid_until") < fetched))
             .select("page_id", "block", "offer_pos", "price", "valid_until",
                     fetched.alias("fetched_date")))
+
+
+def stat_target_frame(pages: DataFrame) -> DataFrame:
+    """Counter elements with their parsed target: ``page_id, pos, element_id, target_text, target``."""
+    scan = scan_pages(pages, {"stats": Elements(".stat-value", attributes=["id", "data-target"])})
+    rows = scan.select("page_id", F.inline("stats"))
+    raw = _attr("data-target")
+    target = F.when(raw.isNull() | (raw == ""), F.lit(0.0)).otherwise(decimal_number(js_trim(raw)))
+    return rows.select("page_id", "pos", _attr("id").alias("element_id"),
+                       raw.alias("target_text"), target.alias("target"))
+
+
+def counter_end_values(spark: SparkSession, root: str) -> DataFrame:
+    """The number each visitor's counter animated to when it first started.
+
+    Joins each (visitor, counter) first start from the interaction log with
+    the counter element of that id on the captured page the event came from;
+    the first counter carrying the id wins.  Counters whose page capture or
+    element is missing keep NULL values.
+    """
+    starts = first_exposure(read_table(spark, root, "interactions"), "counter_view",
+                            COUNTER_THRESHOLD, ["page_id"])
+    stats = (stat_target_frame(_pages(spark, root))
+             .filter(F.col("element_id").isNotNull())
+             .groupBy("page_id", "element_id")
+             .agg(F.min(F.struct("pos", "target_text", "target")).alias("_s"))
+             .select("page_id", F.col("element_id").alias("target"),
+                     F.col("_s.target_text").alias("target_text"),
+                     F.col("_s.target").alias("end_value")))
+    return (starts.join(stats, ["page_id", "target"], "left")
+            .select("visitor_id", "target", "first_ts", "first_event_id", "page_id",
+                    "target_text", "end_value"))
