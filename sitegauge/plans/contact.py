@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitegauge.functions.time import utc_date
 from sitegauge.operators.validation import (CONTACT_FORM, field_error, field_errors, payload,
                                             with_errors)
 from sitegauge.plans.pages import FORM_CONTROLS, form_rules_frame
@@ -201,7 +202,7 @@ def _nearest_rank(values: DataFrame, group: list[str], value: str,
 def delivery_latency_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: attempts, successes, unanswered attempts, exact p50/p95 latency."""
     log = read_table(spark, root, "delivery_attempts").withColumn(
-        "day", F.to_date("attempted_at"))
+        "day", utc_date("attempted_at"))
     counts = log.groupBy("day").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("http_status").between(200, 299), F.lit(1))).alias("ok_attempts"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegauge.functions.time import utc_date
 from sitegauge.operators.sequence import DEFAULT_BUCKET_SECONDS, Sequence
 from sitegauge.operators.state import (changes_only, carry_forward, exclusive_selection,
                                        open_intervals, toggle_state)
@@ -34,7 +35,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _day(col: str) -> F.Column:
-    return F.to_date(F.col(col))
+    return utc_date(col)
 
 
 # -- billing cadence -----------------------------------------------------------

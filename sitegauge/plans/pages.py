@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitegauge.functions.text import (ASCII_WS_CLASS, decimal_number, is_blank, js_trim,
                                       plain_decimal, strip_pattern)
+from sitegauge.functions.time import utc_date
 from sitegauge.plans.events import COUNTER_THRESHOLD, first_exposure
 from sitegauge.sources.page_scan import Elements, Metadata, Records, References, scan_pages
 from sitegauge.sources.tables import read_table
@@ -370,7 +371,7 @@ def expired_offers(spark: SparkSession, root: str) -> DataFrame:
     keep = ("page_id", "fetched_at")
     scan = scan_pages(_pages(spark, root), {"scripts": LD_BLOCKS}, keep=keep)
     offers = structured_offers_frame(ld_blocks_frame(scan, keep=keep), extra=("fetched_at",))
-    fetched = F.to_date("fetched_at")
+    fetched = utc_date("fetched_at")
     return (offers.filter(F.col("valid_until").isNotNull() & (F.col("valid_until") < fetched))
             .select("page_id", "block", "offer_pos", "price", "valid_until",
                     fetched.alias("fetched_date")))

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from sitegauge.functions.time import utc_date
 from sitegauge.operators.validation import CONTACT_FORM, payload, with_errors
 from sitegauge.plans.contact import intake_report
 from sitegauge.plans.events import price_grid
@@ -185,9 +186,9 @@ def ingest_streams(events: DataFrame, delay: str = DEFAULT_DELAY) -> tuple[DataF
     known = F.col("event_type").isin(*KNOWN_EVENT_TYPES)
     base = events.withWatermark("ts", delay).filter(F.col("event_type") != END_OF_INPUT)
     clean = (base.filter(known).dropDuplicatesWithinWatermark(["event_id"])
-             .withColumn("event_date", F.to_date("ts")))
+             .withColumn("event_date", utc_date("ts")))
     quarantine = (base.filter(~known).dropDuplicatesWithinWatermark(["event_id"])
-                  .withColumn("event_date", F.to_date("ts"))
+                  .withColumn("event_date", utc_date("ts"))
                   .withColumn("reason", F.lit("unknown_event_type")))
     return clean, quarantine
 
@@ -226,7 +227,7 @@ def daily_activity_writer(folder: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        facts = batch.select(F.to_date("ts").alias("day"), "event_type", "visitor_id", "event_id")
+        facts = batch.select(utc_date("ts").alias("day"), "event_type", "visitor_id", "event_id")
         facts.write.mode("overwrite").parquet(f"{folder}/facts/batch_id={batch_id}")
         stored = spark.read.parquet(f"{folder}/facts")
         touched = spark.read.parquet(f"{folder}/facts/batch_id={batch_id}").select("day").distinct()
