@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitegauge.functions.text import (ASCII_WS_CLASS, decimal_number, is_blank, js_trim,
-                                      plain_decimal, strip_pattern)
+from sitegauge.functions.text import (ASCII_WS_CLASS, decimal_number, js_trim, plain_decimal,
+                                      strip_pattern)
 from sitegauge.functions.time import utc_date
 from sitegauge.plans.events import COUNTER_THRESHOLD, first_exposure
 from sitegauge.sources.page_scan import Elements, Metadata, Records, References, scan_pages
