@@ -167,20 +167,57 @@ def form_rules_from_pages(spark: SparkSession, root: str) -> DataFrame:
     return form_rules_frame(scan_pages(_pages(spark, root), {"controls": FORM_CONTROLS}))
 
 
+def extract_records(pages: DataFrame, container: str, parts: dict[str, str],
+                    fields: dict[str, tuple[str | None, str]],
+                    required: tuple[str, ...] = ()) -> DataFrame:
+    """Repeated markup as rows: ``page_id, pos`` and one string column per field.
+
+    ``container`` selects the records; ``parts`` names descendant selectors
+    whose first match supplies values; ``fields`` maps a column to ``(part
+    or None for the container, "text" or an attribute name)``.  Records
+    lacking one of the ``required`` parts are skipped; ``pos`` still counts
+    them.  Callers type the strings (``try_cast``, ``plain_decimal``...).
+    """
+    scan = scan_pages(pages, {"r": Records(container, parts, fields)})
+    rows = scan.select("page_id", F.inline("r"))
+    if required:
+        rows = rows.filter(F.size(F.array_intersect(
+            F.col("missing"), F.array(*[F.lit(p) for p in required]))) == 0)
+    return rows.select("page_id", "pos", *[_values(name).alias(name) for name in fields])
+
+
 # -- navigation ---------------------------------------------------------------------------
 
-def extract_links(spark: SparkSession, root: str) -> DataFrame:
-    """Links inside each page's first nav element, in document order, unresolved."""
-    scan = scan_pages(_pages(spark, root),
-                      {"links": Elements("a", attributes=["href"], text=True, within="nav")})
+def extract_links_frame(pages: DataFrame, scope: str = "nav") -> DataFrame:
+    """Links inside each page's first ``scope`` match: ``page_id, pos, href, text``."""
+    scan = scan_pages(pages, {"links": Elements("a", attributes=["href"], text=True,
+                                                 within=scope)})
     rows = scan.select("page_id", F.inline("links"))
     return rows.select("page_id", "pos", _attr("href").alias("href"), "text")
 
 
+def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links inside each page's first nav element, in document order, unresolved."""
+    return extract_links_frame(_pages(spark, root), "nav")
+
+
+def link_lists(links: Column, template: str, sep: str = "") -> Column:
+    """Each link of an ``array<struct<attrs, text>>`` formatted and joined in order.
+
+    ``template`` is a ``format_string`` pattern receiving the href (the text
+    ``null`` when absent) and the link text; nothing is escaped.
+    """
+    def item(a: Column) -> Column:
+        return F.format_string(template, F.coalesce(a["attrs"]["href"], F.lit("null")), a["text"])
+
+    return F.array_join(F.transform(links, item), sep)
+
+
 # Markup of the mobile menu the site's script builds from the primary navigation.
 MOBILE_MENU_OPEN = '<ul class="mobile-nav-list">'
 MOBILE_MENU_CLOSE = '</ul><a class="btn btn-primary" href="#pricing">Get Started</a>'
 MOBILE_MENU_SCOPE = ".primary-nav ul"
+MOBILE_MENU_ITEM = '<li><a href="%s">%s</a></li>'
 
 
 def mobile_menu_html(spark: SparkSession, root: str) -> DataFrame:
@@ -189,11 +226,7 @@ def mobile_menu_html(spark: SparkSession, root: str) -> DataFrame:
         "scope": Elements(MOBILE_MENU_SCOPE, attributes=[]),
         "links": Elements("a", attributes=["href"], text=True, within=MOBILE_MENU_SCOPE),
     })
-    def item(a: Column) -> Column:
-        return F.concat(F.lit('<li><a href="'), F.coalesce(a["attrs"]["href"], F.lit("null")),
-                        F.lit('">'), a["text"], F.lit("</a></li>"))
-
-    items = F.array_join(F.transform("links", item), "")
+    items = link_lists(F.col("links"), MOBILE_MENU_ITEM)
     return (scan.filter(F.size("scope") > 0)
             .select("page_id",
                     F.concat(F.lit(MOBILE_MENU_OPEN), items, F.lit(MOBILE_MENU_CLOSE)).alias("menu"),

@@ -197,3 +197,14 @@ def test_form_rules_feed_validation(spark, site, tmp_path):
     assert [(r["submission_id"], r["field"], r["code"]) for r in got] == [
         (10, "email", "type"), (10, "message", "required"), (10, "name", "required"),
         (11, "email", "type"), (11, "message", "required"), (11, "name", "required")]
+
+
+def test_extract_records_generic(spark, site):
+    df = pages.extract_records(
+        spark.read.parquet(table_path(site, "site_pages")), ".pricing-card",
+        parts={"amount": ".amount"}, fields={"plan": (None, "data-plan"),
+                                            "monthly": ("amount", "data-monthly")},
+        required=("amount",))
+    got = collect(df, "page_id", "pos")
+    assert [(r["pos"], r["plan"], r["monthly"]) for r in got] == [
+        (0, "solo", " 24 "), (1, "team", "n/a")]
