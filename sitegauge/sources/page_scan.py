@@ -205,21 +205,31 @@ class References(Extractor):
         return out
 
 
+OUTPUT_PAGES_PER_BATCH = 256
+
+
 def _scanner(extractors: dict[str, Extractor], keep: list[str], out_schema: T.StructType):
     arrow_types = {f.name: to_arrow_type(f.dataType) for f in out_schema.fields}
 
+    def flush(out: dict[str, list]) -> pa.RecordBatch:
+        arrays = [pa.array(out[name], type=arrow_types[name]) for name in arrow_types]
+        return pa.RecordBatch.from_arrays(arrays, names=list(arrow_types))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = batch.to_pydict()
+            cols = {name: batch.column(name) for name in keep + ["html"]}
             out: dict[str, list] = {name: [] for name in arrow_types}
-            for i, markup in enumerate(cols["html"]):
-                doc = parse(markup)
+            for i in range(batch.num_rows):
+                doc = parse(cols["html"][i].as_py())
                 for k in keep:
-                    out[k].append(cols[k][i])
+                    out[k].append(cols[k][i].as_py())
                 for name, ex in extractors.items():
                     out[name].append(ex.extract(doc))
-            arrays = [pa.array(out[name], type=arrow_types[name]) for name in arrow_types]
-            yield pa.RecordBatch.from_arrays(arrays, names=list(arrow_types))
+                if len(out[keep[0]]) >= OUTPUT_PAGES_PER_BATCH:
+                    yield flush(out)
+                    out = {name: [] for name in arrow_types}
+            if out[keep[0]]:
+                yield flush(out)
 
     return run
 
