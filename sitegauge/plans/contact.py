@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitegauge.functions.time import utc_date
+from sitegauge.functions.time import ordering_key, utc_date
 from sitegauge.operators.validation import (CONTACT_FORM, field_error, field_errors, payload,
                                             with_errors)
 from sitegauge.plans.pages import FORM_CONTROLS, form_rules_frame
@@ -118,11 +118,11 @@ def intake_report(split: DataFrame, payloads: DataFrame, outcomes: DataFrame) ->
 
 def attempt_summary(attempts: DataFrame) -> DataFrame:
     """Per submission: attempt count and the latest attempt by (attempted_at, attempt_id)."""
-    last = F.max(F.struct("attempted_at", "attempt_id", "http_status")).alias("_last")
-    out = attempts.groupBy("submission_id").agg(F.count(F.lit(1)).alias("attempts"), last)
-    return out.select("submission_id", "attempts",
-                      F.col("_last.attempted_at").alias("last_attempt_at"),
-                      F.col("_last.http_status").alias("last_status"))
+    key = ordering_key("attempted_at", "attempt_id")
+    return attempts.groupBy("submission_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("attempted_at").alias("last_attempt_at"),
+        F.max_by("http_status", key).alias("last_status"))
 
 
 def status_from_log(split: DataFrame, summary: DataFrame) -> DataFrame:

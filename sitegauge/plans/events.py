@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.functions.time import utc_date
+from sitegauge.functions.time import ordering_key, utc_date
 from sitegauge.operators.sequence import DEFAULT_BUCKET_SECONDS, Sequence
 from sitegauge.operators.state import (changes_only, carry_forward, exclusive_selection,
                                        open_intervals, toggle_state)
@@ -404,20 +404,21 @@ def first_exposure(interactions: DataFrame, event_type: str, threshold: float,
                    extra: list[str] | None = None) -> DataFrame:
     """First event per (visitor, target) whose visible ratio reaches ``threshold``.
 
-    A plain grouped minimum: map-side partial aggregation means a hot
-    (visitor, target) pair never lands whole in one task, and copies of an
-    event cannot change a minimum.
+    A grouped minimum over an ordering key of ``(ts, event_id)``: hash
+    aggregation with map-side partial aggregation, so a hot (visitor, target)
+    pair never lands whole in one task, and copies of an event cannot change
+    a minimum.
     """
     extra = extra or []
     qualifying = interactions.filter((F.col("event_type") == event_type)
                                      & F.col("target").isNotNull()
                                      & (F.col("ratio") >= threshold))
-    first = F.min(F.struct("ts", "event_id", *extra)).alias("_first")
-    out = qualifying.groupBy("visitor_id", "target").agg(first)
-    return out.select("visitor_id", "target",
-                      F.col("_first.ts").alias("first_ts"),
-                      F.col("_first.event_id").alias("first_event_id"),
-                      *[F.col(f"_first.{c}").alias(c) for c in extra])
+    key = ordering_key("ts", "event_id")
+    out = qualifying.groupBy("visitor_id", "target").agg(
+        F.min("ts").alias("first_ts"),
+        F.min_by("event_id", key).alias("first_event_id"),
+        *[F.min_by(c, key).alias(c) for c in extra])
+    return out.select("visitor_id", "target", "first_ts", "first_event_id", *extra)
 
 
 def first_reveals(spark: SparkSession, root: str) -> DataFrame:
