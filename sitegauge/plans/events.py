@@ -577,14 +577,23 @@ WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000 OR ts > received_at
 
 
 def orphan_interactions(spark: SparkSession, root: str) -> DataFrame:
-    """Interactions whose visitor or page capture does not exist."""
+    """Interactions whose visitor or page capture does not exist.
+
+    The unknown ids are found among the distinct ids first (a partial
+    aggregation that collapses the hot visitor and page map-side), and the
+    events are then semi-joined with that usually small set, which adaptive
+    execution broadcasts when its measured size allows, so the event log
+    itself is not shuffled by a skewed key for the lookup.
+    """
     df = _events(spark, root).select("event_id", "visitor_id", "page_id")
     visitors = read_table(spark, root, "visitors").select("visitor_id")
     pages = read_table(spark, root, "site_pages").select("page_id")
-    no_visitor = (df.join(visitors, "visitor_id", "left_anti")
+    unknown_visitors = df.select("visitor_id").distinct().join(visitors, "visitor_id", "left_anti")
+    unknown_pages = (df.filter(F.col("page_id").isNotNull()).select("page_id").distinct()
+                     .join(pages, "page_id", "left_anti"))
+    no_visitor = (df.join(unknown_visitors, "visitor_id", "left_semi")
                   .withColumn("kind", F.lit("visitor")))
-    no_page = (df.filter(F.col("page_id").isNotNull()).join(pages, "page_id", "left_anti")
-               .withColumn("kind", F.lit("page")))
+    no_page = df.join(unknown_pages, "page_id", "left_semi").withColumn("kind", F.lit("page"))
     both = no_visitor.unionByName(no_page)
     return (both.dropDuplicates(["event_id", "kind"])
             .select("event_id", "kind", "visitor_id", "page_id"))
