@@ -473,12 +473,14 @@ def approx_section_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> D
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct visitors per UTC day and event type, replays removed.
 
-    Replays are dropped first (one shuffle on ``event_id``), so the event
-    count is a plain count and only the visitor count is distinct.
+    Replays collapse in a hash aggregation keyed by the event (copies agree
+    on every column), so the event count is a plain count and only the
+    visitor count is distinct.
     """
-    df = (_events(spark, root).select("event_id", "visitor_id", "ts", "event_type")
-          .dropDuplicates(["event_id"]))
-    return (df.groupBy(_day("ts").alias("day"), "event_type")
+    events = _events(spark, root).select("event_id", "visitor_id", "ts", "event_type")
+    per_event = (events.groupBy(_day("ts").alias("day"), "event_type", "event_id")
+                 .agg(F.min("visitor_id").alias("visitor_id")))
+    return (per_event.groupBy("day", "event_type")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("visitor_id").alias("visitors")))
 
@@ -493,12 +495,13 @@ FROM interactions GROUP BY 1, 2
 def approx_daily_visitors(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct visitors (HyperLogLog++) and exact distinct events per UTC day.
 
-    Replays are dropped first, so the exact event count is a plain count and
-    the sketch is built once per day rather than once per (day, event).
+    Replays collapse in a hash aggregation keyed by the event first, so the
+    exact event count is a plain count and one sketch is built per day.
     """
-    df = (_events(spark, root).select("event_id", "visitor_id", "ts")
-          .dropDuplicates(["event_id"]))
-    return (df.groupBy(_day("ts").alias("day"))
+    events = _events(spark, root).select("event_id", "visitor_id", "ts")
+    per_event = (events.groupBy(_day("ts").alias("day"), "event_id")
+                 .agg(F.min("visitor_id").alias("visitor_id")))
+    return (per_event.groupBy("day")
             .agg(F.approx_count_distinct("visitor_id", rsd).alias("visitors"),
                  F.count(F.lit(1)).alias("events")))
 
@@ -506,20 +509,24 @@ def approx_daily_visitors(spark: SparkSession, root: str, rsd: float = 0.01) ->
 def session_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Per browsing session: visitor, time span, events, pages and page loads.
 
-    Replays are dropped first, so events and loads are plain counts and only
-    visitors and pages need distinct counts.
+    Replays collapse in a hash aggregation keyed by (session, event) first,
+    so events and loads are plain counts and only visitors and pages need
+    distinct counts.
     """
-    df = (_events(spark, root)
-          .select("event_id", "visitor_id", "session_id", "page_id", "ts", "event_type")
-          .dropDuplicates(["event_id"]))
-    return df.groupBy("session_id").agg(
+    events = _events(spark, root).select("event_id", "visitor_id", "session_id", "page_id",
+                                         "ts", "event_type")
+    per_event = events.groupBy("session_id", "event_id").agg(
+        F.min("visitor_id").alias("visitor_id"), F.min("page_id").alias("page_id"),
+        F.min("ts").alias("ts"),
+        F.max((F.col("event_type") == "page_load").cast("int")).alias("is_load"))
+    return per_event.groupBy("session_id").agg(
         F.min("visitor_id").alias("visitor_id"),
         F.count_distinct("visitor_id").alias("visitors"),
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("page_id").alias("pages"),
-        F.count(F.when(F.col("event_type") == "page_load", F.lit(1))).alias("loads"))
+        F.sum("is_load").cast("long").alias("loads"))
 
 
 SESSION_SUMMARIES_SQL = """
