@@ -9,7 +9,7 @@ and restarted from its checkpoint without emitting a row twice:
   exactly once through its own log;
 * tables that change (current preferences, daily counts, intake status)
   are written by ``foreachBatch`` into a folder per batch id, overwritten if
-  the batch is replayed; readers take the newest batch per key.
+  the batch is replayed; readers take the newest row per key.
 
 Event-time rules (the active cadence, the open menu) must see each
 visitor's events in ``(ts, event_id)`` order although they arrive out of
@@ -218,27 +218,6 @@ def changelog_writer(folder: str):
     return write
 
 
-def daily_activity_writer(folder: str):
-    """foreachBatch handler keeping per-(day, type) event and visitor counts current.
-
-    Each batch's de-duplicated events are appended as facts (one folder per
-    batch id); the counts of the days the batch touched are then recomputed
-    from the facts of those days only and written as that batch's changelog.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        facts = batch.select(utc_date("ts").alias("day"), "event_type", "visitor_id", "event_id")
-        facts.write.mode("overwrite").parquet(f"{folder}/facts/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{folder}/facts")
-        touched = spark.read.parquet(f"{folder}/facts/batch_id={batch_id}").select("day").distinct()
-        counts = (stored.join(touched, "day", "left_semi")
-                  .groupBy("day", "event_type")
-                  .agg(F.count_distinct("event_id").alias("events"),
-                       F.count_distinct("visitor_id").alias("visitors")))
-        counts.write.mode("overwrite").parquet(f"{folder}/counts/batch_id={batch_id}")
-    return write
-
-
 def daily_activity_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return (events.withWatermark("ts", delay).filter(F.col("event_type") != END_OF_INPUT)
             .dropDuplicatesWithinWatermark(["event_id"])
@@ -391,3 +370,52 @@ def ordered_fold_bucketed(events: DataFrame, rule: Rule, delay: str = DEFAULT_DE
                 .select("event_id", "visitor_id", "ts", "event_type", "target", "value"))
     return prepared.groupBy("visitor_id").transformWithStateInPandas(
         BucketedFold(rule, bucket_seconds), rule.output_schema, "Append", "EventTime")
+
+
+class DailyCounts(StatefulProcessor):
+    """Per (day, event type): the event count and the set of visitors seen.
+
+    Visitors are keys of a map state (one state row each), so a busy day
+    never holds its visitor set in one value; each micro-batch adds its new
+    events and emits the updated counts of the keys it touched.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.visitors = handle.getMapState("visitors", "visitor_id long", "seen boolean")
+        self.counts = handle.getValueState("counts", "events long, visitors long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        day, event_type = key
+        events, visitors = self.counts.get() if self.counts.exists() else (0, 0)
+        for pdf in rows:
+            events += len(pdf)
+            for v in pd.unique(pdf["visitor_id"]):
+                if not self.visitors.containsKey((int(v),)):
+                    self.visitors.updateValue((int(v),), (True,))
+                    visitors += 1
+        self.counts.update((events, visitors))
+        yield pd.DataFrame({"day": [day], "event_type": [event_type],
+                            "events": [events], "visitors": [visitors]})
+
+    def close(self) -> None:
+        pass
+
+
+DAILY_COUNTS = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("event_type", T.StringType()),
+    T.StructField("events", T.LongType()), T.StructField("visitors", T.LongType()),
+])
+
+
+def daily_counts_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Per-day, per-type event and distinct-visitor counts, updated as events arrive.
+
+    Replays are dropped within the watermark; the counts of every (day,
+    type) a micro-batch touches are re-emitted (update mode), late rows
+    included.  Needs the RocksDB state store, like :func:`ordered_fold_bucketed`.
+    """
+    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    fresh = daily_activity_stream(events, delay).select(
+        utc_date("ts").alias("day"), "event_type", "visitor_id")
+    return fresh.groupBy("day", "event_type").transformWithStateInPandas(
+        DailyCounts(), DAILY_COUNTS, "Update", "None")
