@@ -104,3 +104,20 @@ def test_current_preferences_stream_last_write_wins(spark, tmp_path):
     got = J.latest_per_key(spark.read.parquet(log), ["visitor_id", "storage_key"]).collect()
     assert [(r.visitor_id, r.storage_key, r.value) for r in got] == [(5, "theme", "")]
     assert spark.read.parquet(log).filter(F.col("batch_id") == 1).count() == 1
+
+
+def test_daily_counts_update_days_already_reported(spark, tmp_path):
+    src, ck, log = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "log")
+    batches = [
+        [event(1, 7, 10, "page_load"), event(2, 8, 20, "page_load")],
+        # a replay of event 1, a late event for the same day, and a new day
+        [event(1, 7, 10, "page_load"), event(3, 7, 30, "page_load"),
+         event(4, 9, 24 * 60 + 5, "page_load")],
+    ]
+    for rows in batches:
+        write_file(spark, src, rows)
+        J.run_batches(J.daily_counts_stream(J.event_stream(spark, src)),
+                      J.changelog_writer(log), ck, output_mode="update")
+    got = sorted((r.day.isoformat(), r.events, r.visitors) for r in
+                 J.latest_per_key(spark.read.parquet(log), ["day", "event_type"]).collect())
+    assert got == [("2026-03-01", 3, 2), ("2026-03-02", 1, 1)]
