@@ -176,9 +176,17 @@ REJECTION_SUMMARY_SQL = (
 
 
 def resend_queue(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted submissions whose last attempt failed or that were never attempted."""
-    status = submission_status(spark, root).filter(F.col("status").isin("failed", "sending"))
-    return (status.join(payload_frame(spark, root), "submission_id", "inner")
+    """Accepted submissions whose last attempt failed or that were never attempted.
+
+    Status and payload come from one validated copy of the submissions.
+    """
+    split = split_frame(spark, root)
+    summary = attempt_summary(read_table(spark, root, "delivery_attempts"))
+    status = (status_from_log(split.select("submission_id", "accepted"), summary)
+              .filter(F.col("status").isin("failed", "sending")))
+    payloads = split.filter(F.col("accepted")).select(
+        "submission_id", payload(CONTACT_FORM).alias("payload"))
+    return (status.join(payloads, "submission_id", "inner")
             .select("submission_id", "status", "attempts", "payload"))
 
 
