@@ -13,10 +13,13 @@ and restarted from its checkpoint without emitting a row twice:
 
 Event-time rules (the active cadence, the open menu) must see each
 visitor's events in ``(ts, event_id)`` order although they arrive out of
-order.  :func:`ordered_fold` buffers each visitor's events in state and
-applies those older than the watermark, which no later event can precede.
-Writing an end-of-input marker (:func:`write_end_marker`) into the
-control folder moves the watermark past everything and flushes the buffers.
+order.  Events older than the watermark are final (no later event can
+precede them): :func:`ordered_fold_bucketed` keeps pending events per
+visitor and hour in a map state and applies a bucket when the watermark
+passes its end; :func:`ordered_fold` is the simpler form with one buffer
+per visitor.  Writing an end-of-input marker (:func:`write_end_marker`)
+into the control folder moves the watermark past everything and flushes
+what is pending.
 """
 
 from __future__ import annotations
@@ -85,6 +88,16 @@ def _to_us(series: pd.Series) -> pd.Series:
     return pd.to_datetime(series, utc=True).astype("int64") // 1000
 
 
+def _event_rows(pdf: pd.DataFrame, visitor: int) -> list[dict]:
+    ts = _to_us(pdf["ts"])
+    return [{
+        "event_id": int(pdf["event_id"].iat[i]), "visitor_id": visitor, "ts_us": int(ts.iat[i]),
+        "event_type": pdf["event_type"].iat[i],
+        "target": None if pd.isna(pdf["target"].iat[i]) else pdf["target"].iat[i],
+        "value": None if pd.isna(pdf["value"].iat[i]) else pdf["value"].iat[i],
+    } for i in range(len(pdf))]
+
+
 def _fold_function(rule: Rule):
     names = [f.name for f in rule.output_schema.fields]
     time_fields = [f.name for f in rule.output_schema.fields
@@ -102,14 +115,7 @@ def _fold_function(rule: Rule):
             buffer, acc = [], rule.initial()
         if not state.hasTimedOut:
             for pdf in batches:
-                ts = _to_us(pdf["ts"])
-                for i in range(len(pdf)):
-                    buffer.append({
-                        "event_id": int(pdf["event_id"].iat[i]), "visitor_id": int(key[0]),
-                        "ts_us": int(ts.iat[i]), "event_type": pdf["event_type"].iat[i],
-                        "target": None if pd.isna(pdf["target"].iat[i]) else pdf["target"].iat[i],
-                        "value": None if pd.isna(pdf["value"].iat[i]) else pdf["value"].iat[i],
-                    })
+                buffer.extend(_event_rows(pdf, int(key[0])))
         watermark_us = state.getCurrentWatermarkMs() * 1000
         buffer.sort(key=lambda e: (e["ts_us"], e["event_id"]))
         ready = [e for e in buffer if e["ts_us"] < watermark_us]
@@ -279,16 +285,6 @@ BUCKET_SECONDS = 3600
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _event_rows(pdf: pd.DataFrame, visitor: int) -> list[dict]:
-    ts = _to_us(pdf["ts"])
-    return [{
-        "event_id": int(pdf["event_id"].iat[i]), "visitor_id": visitor, "ts_us": int(ts.iat[i]),
-        "event_type": pdf["event_type"].iat[i],
-        "target": None if pd.isna(pdf["target"].iat[i]) else pdf["target"].iat[i],
-        "value": None if pd.isna(pdf["value"].iat[i]) else pdf["value"].iat[i],
-    } for i in range(len(pdf))]
-
-
 class BucketedFold(StatefulProcessor):
     """Per visitor: pending events kept per time bucket, applied when a bucket closes.
 
