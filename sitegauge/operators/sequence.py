@@ -178,3 +178,61 @@ class Sequence:
         keep = [c for c in df.columns if c not in replaced]
         out = joined.select(*keep, *cols, *drop).drop(*drop)
         return Sequence(out, self.keys, self.order, scanned=True)
+
+    def segment_scan(self, count: Column, reset: Column,
+                     nxt: Seq[str] | None = None) -> "Sequence":
+        """Counts since the last reset, in one pass (no dependent second scan).
+
+        Adds ``_since`` (rows satisfying ``count`` after the latest row
+        satisfying ``reset``, up to and including this row, or since the key's
+        start when there was no reset), ``_reset_seen`` (a reset at or before
+        this row) and, when ``nxt`` names columns, ``_next`` as in :meth:`scan`.
+
+        Local windows give each row its count in the bucket and the count as
+        of the bucket's latest reset; the bucket summaries (the totals and the
+        count at the last reset, both non-decreasing, so their maxima) are
+        combined across buckets with running sums: after a reset the carried
+        count restarts from the tail that followed it.
+        """
+        nxt = list(nxt or [])
+        part = self.keys + [BUCKET]
+        w = self._row_window()
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ones = F.when(count, 1).otherwise(0)
+        df = (self._materialized()
+              .withColumn("_lc", F.sum(ones).over(upto))
+              .withColumn("_lcr", F.last(F.when(reset, F.col("_lc")), ignorenulls=True).over(upto)))
+        aggs = [F.max("_lc").alias("_n"), F.max("_lcr").alias("_lcr_last")]
+        if nxt:
+            extra = [F.col(c) for c in nxt if c not in self.order]
+            aggs.append(F.min(F.struct(*[F.col(c) for c in self.order], *extra)).alias("_s_first"))
+        summary = df.groupBy(*part).agg(*aggs)
+        wb = self._bucket_window()
+        through = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = wb.rowsBetween(Window.unboundedPreceding, -1)
+        summary = summary.withColumn("_S", F.sum("_n").over(through))
+        anchor = F.when(F.col("_lcr_last").isNotNull(),
+                        F.col("_n") - F.col("_lcr_last") - F.col("_S"))
+        carry_cols = [F.col(c) for c in part]
+        last_anchor = F.last(anchor, ignorenulls=True).over(before)
+        carry_cols.append((F.coalesce(last_anchor, F.lit(0)) + F.col("_S") - F.col("_n"))
+                          .cast("long").alias("_c_since"))
+        carry_cols.append(last_anchor.isNotNull().alias("_c_reset"))
+        if nxt:
+            carry_cols.append(F.lead("_s_first").over(wb).alias("_c_next"))
+        carry = summary.select(*carry_cols)
+        joined = df.join(carry, on=part, how="inner")
+        local_reset = F.col("_lcr").isNotNull()
+        cols = [
+            F.when(local_reset, F.col("_lc") - F.col("_lcr"))
+            .otherwise(F.col("_c_since") + F.col("_lc")).cast("long").alias("_since"),
+            (local_reset | F.col("_c_reset")).alias("_reset_seen"),
+        ]
+        if nxt:
+            local = F.lead(F.struct(*[F.col(c) for c in nxt])).over(w)
+            carried = F.when(F.col("_c_next").isNotNull(),
+                             F.struct(*[F.col("_c_next").getField(c).alias(c) for c in nxt]))
+            cols.append(F.coalesce(local, carried).alias("_next"))
+        keep = [c for c in self.df.columns if c not in ("_since", "_reset_seen", "_next")]
+        out = joined.select(*keep, *cols)
+        return Sequence(out, self.keys, self.order, scanned=True)

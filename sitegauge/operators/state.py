@@ -45,17 +45,14 @@ def toggle_state(seq: Sequence, out: str, toggle: Column, reset: Column,
     """On/off state after each event: a toggle flips it, a reset forces it off.
 
     The state after an event is the parity of the toggles since the last
-    reset (inclusive), XOR ``initial`` while no reset has happened yet.
-    Two scans: a running toggle count, then the count as of the last reset
-    (together with the next row, when ``nxt`` asks for it).
+    reset (inclusive), XOR ``initial`` while no reset has happened yet: one
+    segment scan (with the next row too, when ``nxt`` asks for it).
     """
-    s = seq.scan(counts={"_toggles": toggle})
-    s = s.scan(last_valid={"_at_reset": F.when(reset, F.col("_toggles"))}, nxt=nxt)
-    since = F.col("_toggles") - F.coalesce(F.col("_at_reset"), F.lit(0))
-    odd = (since % 2) == 1
-    start_on = F.col("_at_reset").isNull() & F.lit(bool(initial))
+    s = seq.segment_scan(toggle, reset, nxt=nxt)
+    odd = (F.col("_since") % 2) == 1
+    start_on = ~F.col("_reset_seen") & F.lit(bool(initial))
     state = F.when(reset, F.lit(False)).otherwise(odd != start_on)
-    return s.derive(s.df.withColumn(out, state).drop("_toggles", "_at_reset"))
+    return s.derive(s.df.withColumn(out, state).drop("_since", "_reset_seen"))
 
 
 def exclusive_selection(seq: Sequence, item: str, pick: Column, reset: Column,

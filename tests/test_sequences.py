@@ -121,3 +121,27 @@ def test_lightbox_intervals(spark, rows, bucket):
     assert finished == want
     opens = {eid for v, sec, t, tg, val, eid in rows if t == "lightbox_open"}
     assert {r.event_id for r in got} == opens
+
+
+@SETTINGS
+@given(rows=logs(), bucket=st.sampled_from([1, 7]))
+def test_toggle_state_starting_on(spark, rows, bucket):
+    from pyspark.sql import functions as F
+
+    from sitegauge.operators.sequence import Sequence
+    from sitegauge.operators.state import toggle_state
+
+    df = frame(spark, rows).filter(F.col("event_type").isin(E.MENU_TYPES))
+    seq = Sequence.build(df, ["visitor_id"], ["ts", "event_id"], bucket, dedupe=["event_id"])
+    toggle = F.col("event_type") == "menu_toggle"
+    reset = F.col("event_type") != "menu_toggle"
+    got = {r.event_id: r.on for r in toggle_state(seq, "on", toggle, reset, initial=True).df.collect()}
+    want = {}
+    events = {eid: (v, sec, t) for v, sec, t, tg, val, eid in rows if t in E.MENU_TYPES}
+    for v in {e[0] for e in events.values()}:
+        state = True
+        for eid, (_, sec, t) in sorted(((k, e) for k, e in events.items() if e[0] == v),
+                                       key=lambda item: (item[1][1], item[0])):
+            state = (not state) if t == "menu_toggle" else False
+            want[eid] = state
+    assert got == want
