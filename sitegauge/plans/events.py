@@ -113,10 +113,14 @@ def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
 
     The shown price of a plan is the usable price of the latest change whose
     cadence has one, starting from the usable monthly price; the link
-    likewise.  The change sequence is crossed with the (checked-small) plan
-    list and carried forward per (visitor, plan).
+    likewise.  Every click repeats the cadence of the latest change, so the
+    latest click with a usable price names the same cadence as the latest
+    such change: the price is carried over all clicks and the changes are
+    picked out in the same scan.  Clicks are crossed with the checked-small
+    plan list first, so the scan runs per (visitor, plan).
     """
-    changes = billing_change_sequence(interactions, bucket_seconds)
+    clicks = (interactions.filter(F.col("event_type") == "billing_click")
+              .select("event_id", "visitor_id", "ts", "value"))
     # the price list is a fixed dimension; broadcast it only after checking its size
     small = plan_prices.count() <= MAX_BROADCAST_PRICE_ROWS
     grid = price_grid(plan_prices)
@@ -125,12 +129,16 @@ def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
              .select("plan_id", F.col("grid_price").alias("start_price"),
                      F.col("raw_link").alias("start_link")))
     lookup = grid.select("plan_id", F.col("cadence").alias("value"), "grid_price", "grid_link")
-    shown = (changes.df.drop("previous")
-             .crossJoin(_broadcast_if(start, small))
+    shown = (clicks.crossJoin(_broadcast_if(start, small))
              .join(_broadcast_if(lookup, small), ["plan_id", "value"], "left"))
-    seq = changes.with_keys(shown, ["visitor_id", "plan_id"])
-    s = seq.scan(last_valid={"_price": F.col("grid_price"), "_link": F.col("grid_link")})
-    return s.df.select(
+    seq = Sequence.build(shown, ["visitor_id", "plan_id"], ORDER, bucket_seconds,
+                         dedupe=["event_id"])
+    s = seq.scan(prev=["value"],
+                 last_valid={"_price": F.col("grid_price"), "_link": F.col("grid_link")})
+    previous = F.when(F.col("_prev").isNull(), F.lit("monthly")) \
+        .otherwise(F.col("_prev").getField("value"))
+    changes = s.df.filter(~F.col("value").eqNullSafe(previous))
+    return changes.select(
         "event_id", "visitor_id", "ts", F.col("value").alias("cadence"), "plan_id",
         F.coalesce(F.col("_price"), F.col("start_price")).alias("price"),
         F.coalesce(F.col("_link"), F.col("start_link")).alias("link"),
