@@ -208,3 +208,57 @@ def test_extract_records_generic(spark, site):
     got = collect(df, "page_id", "pos")
     assert [(r["pos"], r["plan"], r["monthly"]) for r in got] == [
         (0, "solo", " 24 "), (1, "team", "n/a")]
+
+
+@pytest.fixture(scope="module")
+def site_with_log(spark, site, tmp_path_factory):
+    from sitegauge.sources.tables import INTERACTIONS
+    root = str(tmp_path_factory.mktemp("site_log"))
+    spark.read.parquet(table_path(site, "site_pages")).write.parquet(
+        table_path(root, "site_pages"))
+
+    def ev(eid, visitor, page, minutes, kind, target=None, ratio=None):
+        ts = T0 + dt.timedelta(minutes=minutes)
+        return (eid, visitor, "s", page, ts, ts, kind, target, None, ratio, None)
+
+    rows = [
+        ev(1, 7, 1, 1, "nav_click", "#pricing"), ev(2, 7, 1, 2, "menu_link", "#nowhere"),
+        ev(3, 7, 2, 3, "nav_click", "#dup"), ev(4, 7, 3, 4, "nav_click", "#pricing"),
+        ev(5, 7, None, 5, "nav_click", "#pricing"), ev(6, 7, 1, 6, "nav_click", "#"),
+        ev(7, 7, 99, 7, "nav_click", "#pricing"), ev(8, 7, 1, 8, "nav_click", "/docs"),
+        ev(1, 7, 1, 1, "nav_click", "#pricing"),   # a replayed copy
+        ev(10, 8, 1, 9, "counter_view", "s1", 0.7), ev(11, 8, 1, 8, "counter_view", "s1", 0.9),
+        ev(12, 8, 2, 9, "counter_view", "s1", 0.8), ev(13, 9, 1, 9, "counter_view", "s1", 0.5),
+    ]
+    spark.createDataFrame(rows, INTERACTIONS).write.parquet(table_path(root, "interactions"))
+    return root
+
+
+def test_click_target_resolution(spark, site_with_log):
+    got = {r.event_id: r.resolved for r in
+           pages.click_target_resolution(spark, site_with_log).collect()}
+    # page 3 is blank, page 99 was never captured, a NULL page cannot resolve;
+    # '#' and '/docs' are not in-page targets
+    assert got == {1: True, 2: False, 3: True, 4: None, 5: None, 7: None}
+
+
+def test_counter_end_values(spark, site_with_log):
+    got = [(r.visitor_id, r.target, r.first_event_id, r.page_id, r.end_value) for r in
+           pages.counter_end_values(spark, site_with_log).collect()]
+    # visitor 8's earliest qualifying view is event 11 on page 1, whose s1 ends on 88;
+    # visitor 9's view is below the 0.6 threshold
+    assert got == [(8, "s1", 11, 1, 88.0)]
+
+
+def test_site_content_export_counts_rows_per_capture(spark, site, tmp_path):
+    out = str(tmp_path / "export")
+    got = {(r.table_name, r.page_id): r.rows for r in
+           ingest.site_content_export(spark, site, out=out).collect()}
+    # only the latest usable capture of https://acme.test/ (page 1) is exported
+    assert got == {("page_metadata", 1): 1, ("pricing_cards", 1): 1, ("faq_items", 1): 2,
+                   ("gallery_items", 1): 2, ("structured_offers", 1): 3}
+    again = {(r.table_name, r.page_id): r.rows for r in
+             ingest.site_content_export(spark, site, out=out).collect()}
+    assert again == got
+    offers = spark.read.parquet(f"{out}/structured_offers")
+    assert offers.filter("url_key = 'https://acme.test/'").count() == 3
