@@ -297,18 +297,20 @@ FROM n LEFT JOIN visitors v ON v.visitor_id = n.visitor_id
 
 def faq_panel_frame(interactions: DataFrame,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """FAQ clicks with the open panel after each: ``event_id, visitor_id, ts,
+    target, open_item, page_id``."""
     pick = (F.col("event_type") == "faq_click") & F.col("target").isNotNull()
     events = (interactions.filter(pick | (F.col("event_type") == "page_load"))
-              .select("event_id", "visitor_id", "ts", "event_type", "target"))
+              .select("event_id", "visitor_id", "ts", "event_type", "target", "page_id"))
     seq = Sequence.build(events, VISITOR, ORDER, bucket_seconds, dedupe=["event_id"])
     s = exclusive_selection(seq, "target", pick, F.col("event_type") == "page_load")
     return (s.df.filter(F.col("event_type") == "faq_click")
-            .select("event_id", "visitor_id", "ts", "target", "open_item"))
+            .select("event_id", "visitor_id", "ts", "target", "open_item", "page_id"))
 
 
 def faq_open_panel(spark: SparkSession, root: str) -> DataFrame:
     """Which FAQ panel is open after each click (at most one; a page load closes all)."""
-    return faq_panel_frame(_events(spark, root))
+    return faq_panel_frame(_events(spark, root)).drop("page_id")
 
 
 FAQ_OPEN_PANEL_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitegauge.functions.text import (ASCII_WS_CLASS, decimal_number, js_trim, plain_decimal,
                                       strip_pattern)
 from sitegauge.functions.time import utc_date
-from sitegauge.plans.events import COUNTER_THRESHOLD, first_exposure
+from sitegauge.plans.events import COUNTER_THRESHOLD, faq_panel_frame, first_exposure
 from sitegauge.sources.page_scan import Elements, Metadata, Records, References, scan_pages
 from sitegauge.sources.tables import read_table
 
@@ -440,3 +440,23 @@ def counter_end_values(spark: SparkSession, root: str) -> DataFrame:
     return (starts.join(stats, ["page_id", "target"], "left")
             .select("visitor_id", "target", "first_ts", "first_event_id", "page_id",
                     "target_text", "end_value"))
+
+
+def faq_question_opens(spark: SparkSession, root: str) -> DataFrame:
+    """How often, and by how many visitors, each FAQ question was opened, per page.
+
+    Openings (clicks after which the clicked panel is open) are matched to
+    the FAQ item whose trigger id they name on the captured page the click
+    came from; the first item with that trigger id wins.  Openings whose
+    page or item is missing keep a NULL question.
+    """
+    opens = (faq_panel_frame(read_table(spark, root, "interactions"))
+             .filter(F.col("open_item") == F.col("target")))
+    items = (faq_items_frame(scan_pages(_pages(spark, root), {"faq": FAQ_ITEM}))
+             .filter(F.col("trigger_id").isNotNull())
+             .groupBy("page_id", F.col("trigger_id").alias("target"))
+             .agg(F.min(F.struct("pos", "question")).getField("question").alias("question")))
+    return (opens.join(items, ["page_id", "target"], "left")
+            .groupBy("page_id", "target", "question")
+            .agg(F.count(F.lit(1)).alias("opens"),
+                 F.count_distinct("visitor_id").alias("visitors")))

@@ -229,6 +229,9 @@ def site_with_log(spark, site, tmp_path_factory):
         ev(1, 7, 1, 1, "nav_click", "#pricing"),   # a replayed copy
         ev(10, 8, 1, 9, "counter_view", "s1", 0.7), ev(11, 8, 1, 8, "counter_view", "s1", 0.9),
         ev(12, 8, 2, 9, "counter_view", "s1", 0.8), ev(13, 9, 1, 9, "counter_view", "s1", 0.5),
+        ev(20, 8, 1, 20, "faq_click", "t1"), ev(21, 8, 1, 21, "faq_click", "t1"),
+        ev(22, 8, 1, 22, "faq_click", "t1"), ev(23, 9, 1, 23, "faq_click", "t2"),
+        ev(24, 9, 2, 24, "faq_click", "gone"),
     ]
     spark.createDataFrame(rows, INTERACTIONS).write.parquet(table_path(root, "interactions"))
     return root
@@ -262,3 +265,11 @@ def test_site_content_export_counts_rows_per_capture(spark, site, tmp_path):
     assert again == got
     offers = spark.read.parquet(f"{out}/structured_offers")
     assert offers.filter("url_key = 'https://acme.test/'").count() == 3
+
+
+def test_faq_question_opens(spark, site_with_log):
+    got = sorted((r.page_id, r.target, r.question, r.opens, r.visitors) for r in
+                 pages.faq_question_opens(spark, site_with_log).collect())
+    # visitor 8 opens t1, closes it, opens it again; page 2 has no FAQ items
+    assert got == [(1, "t1", "Q one?", 2, 1), (1, "t2", "Q two?", 1, 1),
+                   (2, "gone", None, 1, 1)]
