@@ -47,3 +47,9 @@ def test_visitor_windows_are_split_by_time_bucket(spark, sf):
 def test_theme_at_load_checkpoints_between_dependent_scans(spark, sf):
     text = plan_text(preferences.theme_at_load(spark, sf))
     assert "Scan ExistingRDD" in text or "ExistingRDD" in text
+
+
+def test_menu_state_is_a_single_pass(spark, sf):
+    text = plan_text(events.menu_state(spark, sf))
+    assert "ExistingRDD" not in text
+    assert len(re.findall(r"Scan parquet", text)) >= 1
