@@ -94,3 +94,13 @@ def test_approximate_latency_ranks(spark, sf, con):
             target = math.ceil(round(q * n, 9))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_theme_writebacks_mirror_the_applied_themes(spark, sf):
+    applied = {r.event_id: (r.visitor_id, r.theme, r.ts)
+               for r in preferences.theme_at_load(spark, sf).collect()}
+    writes = preferences.theme_writebacks_job(spark, sf).collect()
+    assert len(writes) == len(applied)
+    for w in writes:
+        assert w.storage_key == "theme"
+        assert (w.visitor_id, w.value, w.written_at) == applied[w.load_event_id]
