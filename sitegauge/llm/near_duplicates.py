@@ -10,7 +10,9 @@ agree by chance.  Only candidates well below the threshold are dropped by the
 estimate (five standard errors), and every remaining one is confirmed on the
 full word sets.
 
-Members of a band are first compared with one of them, the band's leader.
+Members of a band are first compared with one of them, the band's leader: the
+class that meets most others in all bands, which for edited copies of one text is
+the version closest to them all.
 Components found so far then show which bands still hold unconnected classes,
 and only those are searched for further pairs.  A pair can escape only when its
 classes share none of the 25 bands: 5 in 100,000 at similarity 0.8, fewer above.
@@ -153,8 +155,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             *(F.first(c).alias(c) for c in ("bands", "s0", "s1", "s2", "s3"))))
 
     members = classes.select(F.explode("bands").alias("band"), F.col("set_id").alias("a"))
-    shared = members.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = tables.cut(members.join(shared.select("band", "b"), "band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = tables.cut(members.join(sizes, "band"))
+    central = shared.groupBy("a").agg(F.sum("n").alias("met"))
+    shared = shared.select("band", "a").join(central, "a")
+    leaders = shared.groupBy("band").agg(F.max(F.struct("met", "a")).alias("leader"))
+    shared = tables.cut(shared.join(leaders, "band").select("band", "a", F.col("leader.a").alias("b")))
+    texts = (classes.join(central.select(F.col("a").alias("set_id")), "set_id", "left_semi")
+             .select("set_id", "first.*").join(keyed, ["doc_id", "text_key"])
+             .dropDuplicates(["set_id"]).select("set_id", "text"))
+    texts = tables.cut(texts)
     marks = classes.select("set_id", F.struct("s0", "s1", "s2", "s3").alias("marks"))
     left, right = (marks.toDF(c, f"marks_{c}") for c in "ab")
     alike = estimated_similarity("marks_a", "marks_b") >= lowest_estimate(percent)
@@ -162,10 +172,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     def confirm(pairs: DataFrame) -> DataFrame:
         """Those of the candidate pairs that are links, by the words of both texts."""
         pairs = tables.cut(pairs.select("a", "b"))
-        needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
-        texts = (classes.join(needed, "set_id").select("set_id", "first.*")
-                 .join(keyed, ["doc_id", "text_key"]).dropDuplicates(["set_id"]).select("set_id", "text"))
-        texts = tables.cut(texts)
         return tables.cut(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                           .mapInArrow(_confirmed(size, percent), "a binary, b binary"))
 
