@@ -14,11 +14,12 @@ import pyarrow as pa
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+#: every ASCII character that is no letter or digit
+MARKS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 
 #: a fixed random value for every byte; capitals share those of small letters
 _BYTE = np.random.default_rng(20_240_229).integers(1, 2**64, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
-_BYTE[WHITE] = 0
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
 
@@ -60,9 +61,13 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes words; keeps the powers it needs between batches."""
+    """Hashes words; keeps the powers it needs between batches.
 
-    def __init__(self) -> None:
+    ``between`` tells which bytes separate words.
+    """
+
+    def __init__(self, between: np.ndarray = WHITE) -> None:
+        self.between, self.values = between, np.where(between, np.uint64(0), _BYTE)
         self.up = self.down = np.zeros(0, np.uint64)
 
     def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +76,7 @@ class WordHasher:
         if len(data) > len(self.up):
             self.up = _powers(_BASE, len(data))
             self.down = _powers(pow(_BASE, -1, 2**64), len(data))
-        begins = ~WHITE[data]
+        begins = ~self.between[data]
         solid = begins.copy()
         begins[1:] &= ~solid[:-1]
         heads = rows[:-1][rows[:-1] < rows[1:]]
@@ -79,7 +84,7 @@ class WordHasher:
         starts = np.flatnonzero(begins)
         if not len(starts):
             return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
-        sums = np.add.reduceat(_BYTE[data] * self.up[:len(data)], starts)
+        sums = np.add.reduceat(self.values[data] * self.up[:len(data)], starts)
         return mix(sums * self.down[starts]), np.searchsorted(starts, rows)
 
 
