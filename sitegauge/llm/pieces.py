@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -43,6 +42,9 @@ class Vocabulary:
     unknown_id: int
     _automaton: ahocorasick.Automaton | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        self.unknown = (1, min(self.weights.values()) - UNKNOWN_PENALTY, -1)
+
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         model = model_format.ModelProto()
@@ -79,10 +81,6 @@ class Vocabulary:
             self._automaton = found
         return self._automaton
 
-    @property
-    def unknown_weight(self) -> float:
-        return min(self.weights.values()) - UNKNOWN_PENALTY
-
     def unknown_ids(self, character: str) -> list[int]:
         """An unknown character as its bytes, where the vocabulary has them."""
         if self.byte_ids:
@@ -95,16 +93,13 @@ def units(text: str | None) -> list[str]:
     return UNIT.findall(" " + text.replace(MARK, " ")) if text else []
 
 
-def ends(vocabulary: Vocabulary, unit: str) -> Iterator[tuple[int, list[tuple[int, float, int]]]]:
+def ends(vocabulary: Vocabulary, unit: str) -> list[tuple[int, list[tuple[int, float, int]]]]:
     """For every end in a unit the pieces there as (length, weight, id), the longest first; id -1: unknown."""
     marked = unit.replace(" ", MARK)
-    unknown = (1, vocabulary.unknown_weight, -1)
-    here, at = [], 0
+    found = [[] for _ in marked]
     for last, piece in vocabulary.automaton.iter(marked):
-        while at < last:
-            yield at + 1, here if here and here[-1][0] == 1 else [*here, unknown]
-            here, at = [], at + 1
-        here.append(piece)
-    while at < len(marked):
-        yield at + 1, here if here and here[-1][0] == 1 else [*here, unknown]
-        here, at = [], at + 1
+        found[last].append(piece)
+    for pieces in found:
+        if not pieces or pieces[-1][0] != 1:
+            pieces.append(vocabulary.unknown)
+    return list(enumerate(found, 1))

@@ -16,6 +16,7 @@ back exactly, except that the mark U+2581 in a text becomes a space.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +30,7 @@ from sitegauge.llm.pieces import MARK, Vocabulary, default_model, ends, units
 from sitegauge.llm.words import slices
 
 REMEMBERED = 200_000
+_NEVER = float("inf")
 EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(EDIT))]))
 ENCODED = ("doc_id {}, ids array<int>, score double, "
@@ -64,37 +66,29 @@ class Units(dict):
     def __missing__(self, unit: str) -> tuple[bytes, int, float, float]:
         if len(self) >= REMEMBERED:
             self.clear()
-        lattice, best, last = [[]], [0.0], [None]
+        # the best score to every position, the second-best one, and the last piece of the best way
+        best, second, last = [0.0], [-_NEVER], [None]
         for end, pieces in ends(self.vocabulary, unit):
-            lattice.append(pieces)
-            top, chosen = -float("inf"), None
+            top, next_top, chosen = -_NEVER, -_NEVER, None
             for piece in pieces:
                 score = best[end - piece[0]] + piece[1]
                 if score > top:
-                    top, chosen = score, piece
+                    top, next_top, chosen = score, top, piece
+                elif score > next_top:
+                    next_top = score
             best.append(top)
+            second.append(max(next_top, second[end - chosen[0]] + chosen[1]))
             last.append(chosen)
         ids, at = [], len(unit)
         while at:
             length, _, piece_id = last[at]
-            ids.append([piece_id] if piece_id >= 0 else self.vocabulary.unknown_ids(unit[at - 1].replace(" ", MARK)))
+            if piece_id >= 0:
+                ids.append(piece_id)
+            else:
+                ids.extend(reversed(self.vocabulary.unknown_ids(unit[at - 1].replace(" ", MARK))))
             at -= length
-        # every other way uses a piece off the best one: the best way through each such piece
-        rest = [-float("inf")] * len(unit) + [0.0]
-        on_best, second = len(unit), -float("inf")
-        for end in range(len(unit), 0, -1):
-            if rest[end] > -float("inf"):
-                for piece in lattice[end]:
-                    start = end - piece[0]
-                    through = piece[1] + rest[end]
-                    if through > rest[start]:
-                        rest[start] = through
-                    if (end != on_best or piece is not last[end]) and through + best[start] > second:
-                        second = through + best[start]
-            if end == on_best:
-                on_best = end - last[end][0]
-        flat = [k for part in reversed(ids) for k in part]
-        self[unit] = found = (np.array(flat, np.int32).tobytes(), len(flat), best[-1], best[-1] - second)
+        ids.reverse()
+        self[unit] = found = (array("i", ids).tobytes(), len(ids), best[-1], best[-1] - second[-1])
         return found
 
 
