@@ -71,7 +71,9 @@ class Sequence:
         part = list(partition_keys or keys)
         micros = F.unix_micros(F.col(order[0]))
         bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
-        out = df.withColumn(BUCKET, bucket).repartition(*part, BUCKET)
+        # joins on these columns drop nulls anyway; dropping them first lets both sides reuse the shuffle
+        present = df.withColumn(BUCKET, bucket).dropna(subset=[*part, BUCKET])
+        out = present.repartition(*part, BUCKET)
         if dedupe:
             out = out.dropDuplicates(part + [BUCKET] + list(dedupe))
         return cls(out, keys, order)

@@ -337,14 +337,25 @@ def _is_ld_json(script: Column) -> Column:
     return F.lower(strip_pattern(script["attrs"]["type"], ASCII_WS_CLASS)) == LD_JSON
 
 
+def _whole_json(text: Column) -> Column:
+    """``text`` parsed as JSON; NULL unless all of it is one valid value.
+
+    The parser ignores what follows a value, so the text is also parsed inside a
+    list, which must then hold one value, and inside an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(single & named.isNotNull(), F.try_parse_json(text))
+
+
 def ld_blocks_frame(scan: DataFrame, column: str = "scripts",
                     keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """JSON-LD blocks: ``keep..., block, json, v`` (``v`` NULL when not valid JSON)."""
     # JSON.parse keeps the last of repeated keys instead of rejecting the text
     scan.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     blocks = scan.select(*keep, F.posexplode(F.filter(column, _is_ld_json)).alias("block", "s"))
-    return blocks.select(*keep, "block", F.col("s.text").alias("json"),
-                         F.try_parse_json(F.col("s.text")).alias("v"))
+    return blocks.select(*keep, "block", F.col("s.text").alias("json"), _whole_json(F.col("s.text")).alias("v"))
 
 
 def structured_offers_frame(blocks: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

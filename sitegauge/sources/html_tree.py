@@ -26,7 +26,8 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from html.parser import HTMLParser
+from html.entities import html5
+from html.parser import HTMLParser, attrfind_tolerant, tagfind_tolerant
 
 VOID = frozenset("area base basefont bgsound br col embed frame hr image img input keygen "
                  "link meta param source track wbr".split())
@@ -101,7 +102,7 @@ class Element:
         return "".join(out)
 
     def classes(self) -> list[str]:
-        return self.attrs.get("class", "").split()
+        return [name for name in _CLASS_SEPARATORS.split(self.attrs.get("class", "")) if name]
 
     def __repr__(self) -> str:
         return f"<{self.tag} #{self.index}>"
@@ -119,6 +120,8 @@ class Document:
         while stack:
             el = stack.pop()
             el.index = len(self.elements)
+            if el.tag == "template":
+                el.children = []  # its contents are a fragment of their own, not part of the page
             self.elements.append(el)
             kids = [c for c in el.children if isinstance(c, Element)]
             stack.extend(reversed(kids))
@@ -131,7 +134,27 @@ class Document:
             el.end = last
 
 
-_TRUNCATED_TAG = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
+# What is left of the input when it ends inside a tag, comment or declaration.
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
+_COMMENT_END = re.compile(r"--!?>")
+_ATTRIBUTE_REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]*;?)(=?)")
+_CLASS_SEPARATORS = re.compile("[\t\n\f\r ]+")
+
+
+def _attribute_text(raw: str) -> str:
+    """An attribute's value with its character references decoded.
+
+    A name without its semicolon stands for itself before ``=`` or a letter or
+    digit, so the query string ``?a=1&copy=2`` stays as it is.
+    """
+    def decode(found: re.Match) -> str:
+        name, equals = found.groups()
+        if name[0] == "#":
+            return unescape("&" + name) + equals
+        if name not in html5 or (equals and not name.endswith(";")):
+            return found[0]
+        return html5[name] + equals
+    return _ATTRIBUTE_REFERENCE.sub(decode, raw)
 
 
 class _TreeBuilder(HTMLParser):
@@ -322,6 +345,8 @@ class _TreeBuilder(HTMLParser):
     # -- tokenizer callbacks ----------------------------------------------------
     def handle_starttag(self, tag: str, attr_list) -> None:
         attrs: dict[str, str] = {}
+        if any(v and "&" in self.get_starttag_text() for _, v in attr_list):
+            attr_list = self._attributes(self.get_starttag_text())
         for k, v in attr_list:
             if k not in attrs:
                 attrs[k] = v if v is not None else ""
@@ -332,6 +357,26 @@ class _TreeBuilder(HTMLParser):
             self.rcdata = tag
             self.set_cdata_mode(tag)
 
+    @staticmethod
+    def _attributes(tag_text: str) -> list[tuple[str, str]]:
+        """Names and decoded values of the attributes written in a start tag."""
+        found, at = [], tagfind_tolerant.match(tag_text, 1).end()
+        while at < len(tag_text) and (match := attrfind_tolerant.match(tag_text, at)) and match.end() > at:
+            name, _, value = match.group(1, 2, 3)
+            if value and len(value) > 1 and value[0] == value[-1] and value[0] in "'\"":
+                value = value[1:-1]
+            found.append((name.lower(), _attribute_text(value or "")))
+            at = match.end()
+        return found
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """The end of the comment that begins at ``i``; -1 while it is open."""
+        for empty in ("<!-->", "<!--->"):
+            if self.rawdata.startswith(empty, i):
+                return i + len(empty)
+        end = _COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else -1
+
     def handle_startendtag(self, tag: str, attr_list) -> None:
         # Self-closing syntax is ignored on HTML elements: non-void ones stay open.
         self.handle_starttag(tag, attr_list)
@@ -512,6 +557,8 @@ class _TreeBuilder(HTMLParser):
         pass
 
     def close(self) -> None:
+        if self.cdata_elem is None and _CUT_OFF.match(self.rawdata):
+            self.rawdata = ""  # a tag or comment that the input never ends is no text
         super().close()
         # raw text cut off by the end of input is still the element's text
         if self.cdata_elem is not None and self.rawdata:
@@ -531,12 +578,6 @@ class _TreeBuilder(HTMLParser):
 def parse(markup: str) -> Document:
     """Build the document tree of ``markup``."""
     text = markup.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "�")
-    cut = _TRUNCATED_TAG.search(text)
-    if cut is not None:
-        text = text[:cut.start()]
-    opened = text.rfind("<!--")
-    if opened >= 0 and text.find("-->", opened + 4) < 0:
-        text = text[:opened]    # a comment cut off by the end of input is still a comment
     builder = _TreeBuilder()
     builder.feed(text)
     builder.close()

@@ -130,3 +130,28 @@ def test_closest_includes_self_and_ancestors():
     a = Selector("a")
     assert a.closest(spans[0]).attrs["href"] == "#o"
     assert a.closest(spans[1]) is None
+
+
+def test_comment_marks_inside_scripts_and_attributes_are_text():
+    doc = parse('<script>var a="<!-- ad";</script><p title="<!-- x">t</p><h1>Hi</h1>')
+    assert [e.text() for e in doc.elements if e.tag in ("p", "h1")] == ["t", "Hi"]
+
+
+def test_input_cut_off_inside_a_script_keeps_its_text():
+    assert parse("<p>a</p><script>if (a<b").elements[-1].text() == "if (a<b"
+
+
+def test_cut_off_tags_and_comments_are_dropped():
+    for rest in ("<b cla", '<b class="x', "</b", "<!-- b", "<!d"):
+        assert parse("<p>a" + rest).root.text() == "a"
+    assert parse("<p>x<!-- a --!>y<!-->z").root.text() == "xyz"
+
+
+def test_references_in_attributes():
+    link = parse('<a href="/x?a=1&copy=2&amp;b=3&copy;&#65;&copyx" title=\'"&lt;\'>z</a>').elements[-1]
+    assert link.attrs == {"href": "/x?a=1&copy=2&b=3\u00a9A&copyx", "title": '"<'}
+
+
+def test_template_contents_are_not_part_of_the_page():
+    doc = parse("<template><p class='a'>no</p></template><p class='b\u00a0c d'>yes</p>")
+    assert [e.classes() for e in doc.elements if e.tag == "p"] == [["b\u00a0c", "d"]]

@@ -273,3 +273,10 @@ def test_faq_question_opens(spark, site_with_log):
     # visitor 8 opens t1, closes it, opens it again; page 2 has no FAQ items
     assert got == [(1, "t1", "Q one?", 2, 1), (1, "t2", "Q two?", 1, 1),
                    (2, "gone", None, 1, 1)]
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    texts = ['{"a":1}', ' {"a":[1]}\n', '{"a":1} x', '{"a":1}}', '{"a":1},{"b":2}', '1],[2', '', None, '[]']
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    valid = rows.select("k", pages._whole_json(rows.t).isNotNull().alias("v")).orderBy("k").collect()
+    assert [r.v for r in valid] == [True, True, False, False, False, False, False, False, True]

@@ -53,3 +53,15 @@ def test_menu_state_is_a_single_pass(spark, sf):
     text = plan_text(events.menu_state(spark, sf))
     assert "ExistingRDD" not in text
     assert len(re.findall(r"Scan parquet", text)) >= 1
+
+
+def test_sequences_read_and_shuffle_the_log_once(spark, sf):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = events.menu_state(spark, sf)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ReusedExchange" in final and final.count("FileScan parquet") == 1
