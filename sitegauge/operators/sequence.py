@@ -72,7 +72,9 @@ class Sequence:
         micros = F.unix_micros(F.col(order[0]))
         bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
         # joins on these columns drop nulls anyway; dropping them first lets both sides reuse the shuffle
-        present = df.withColumn(BUCKET, bucket).dropna(subset=[*part, BUCKET])
+        present = df.withColumn(BUCKET, bucket)
+        for column in (*part, BUCKET):
+            present = present.where(F.col(column).isNotNull())
         out = present.repartition(*part, BUCKET)
         if dedupe:
             out = out.dropDuplicates(part + [BUCKET] + list(dedupe))
