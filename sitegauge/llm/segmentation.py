@@ -29,7 +29,7 @@ from sitegauge.llm import tables
 from sitegauge.llm.pieces import MARK, Vocabulary, default_model, ends, units
 from sitegauge.llm.words import slices
 
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 _NEVER = float("inf")
 EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(EDIT))]))
@@ -69,13 +69,17 @@ class Units(dict):
         # the best score to every position, the second-best one, and the last piece of the best way
         best, second, last = [0.0], [-_NEVER], [None]
         for end, pieces in ends(self.vocabulary, unit):
-            top, next_top, chosen = -_NEVER, -_NEVER, None
-            for piece in pieces:
-                score = best[end - piece[0]] + piece[1]
-                if score > top:
-                    top, next_top, chosen = score, top, piece
-                elif score > next_top:
-                    next_top = score
+            if len(pieces) == 1:  # unknown or single characters
+                chosen = pieces[0]
+                top, next_top = best[end - chosen[0]] + chosen[1], -_NEVER
+            else:
+                top = next_top = -_NEVER
+                for piece in pieces:
+                    score = best[end - piece[0]] + piece[1]
+                    if score > top:
+                        top, next_top, chosen = score, top, piece
+                    elif score > next_top:
+                        next_top = score
             best.append(top)
             second.append(max(next_top, second[end - chosen[0]] + chosen[1]))
             last.append(chosen)
