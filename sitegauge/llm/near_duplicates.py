@@ -7,8 +7,11 @@ functions: groups of five full minima are its band keys, which find candidates;
 the lowest two bits of each minimum, packed in four longs, are its signature,
 from which bit counts estimate a pair's similarity, corrected for minima that
 agree by chance.  Only candidates well below the threshold are dropped by the
-estimate (five standard errors), and every remaining one is confirmed on the
-full word sets.
+estimate (five standard errors).  A second row of bits, each telling whether an odd
+number of shingles fell on it, drops most of those just below the threshold and
+never a link: two such rows differ in at most as many bits as the sets differ in
+shingles.  It tells little about texts of several thousand words.  Every remaining
+candidate is confirmed on the full word sets.
 
 Members of a band are first compared with one of them, the band's leader: the
 class that meets most others in all bands, which for edited copies of one text is
@@ -38,6 +41,8 @@ from sitegauge.llm.words import WordHasher, mix, shingles, slices
 
 MINIMA, BAND_ROWS, BANDS = 128, 5, 25
 LOW_BITS = 2
+#: bits that tell where an odd number of shingles fell, in 64-bit words
+PARITY_WORDS = 16
 #: standard errors by which an estimate may fall short of the threshold
 SLACK = 5
 
@@ -45,8 +50,10 @@ _random = np.random.default_rng(11)
 _FLIP = _random.integers(0, 2**64, MINIMA, dtype=np.uint64)
 _SPREAD = _random.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-SIGNATURES = ("doc_id long, text_key long, n_shingles long, set_id binary, "
-              "bands array<long>, s0 long, s1 long, s2 long, s3 long")
+LOW = [f"s{k}" for k in range(MINIMA * LOW_BITS // 64)]
+PARITY = [f"p{k}" for k in range(PARITY_WORDS)]
+SIGNATURES = ("doc_id long, text_key long, n_shingles long, set_id binary, bands array<long>, "
+              + ", ".join(f"{c} long" for c in LOW + PARITY))
 
 
 def minima(hashes: np.ndarray) -> np.ndarray:
@@ -73,6 +80,12 @@ def packed(lowest: np.ndarray) -> np.ndarray:
     return (low << (np.arange(per, dtype=np.uint64) * np.uint64(LOW_BITS))).sum(axis=1, dtype=np.uint64)
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of the hashes fall on, in 64-bit words."""
+    falls = np.bincount((hashes % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((falls & 1).astype(bool)).view(np.int64)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -87,13 +100,14 @@ def _signatures(size: int):
                     lowest = minima(found) if len(found) else None
                     ids.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                     keys.append(None if lowest is None else band_keys(lowest).view(np.int64))
-                    bits.append(np.zeros(4, np.int64) if lowest is None else packed(lowest).view(np.int64))
-                signs = np.array(bits).reshape(-1, 4)
+                    low = np.zeros(len(LOW), np.int64) if lowest is None else packed(lowest).view(np.int64)
+                    bits.append(np.concatenate([low, parities(found)]))
+                signs = np.array(bits)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
                      pa.array(ids, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
-                     *(pa.array(np.ascontiguousarray(signs[:, k])) for k in range(4))],
-                    names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "s0", "s1", "s2", "s3"])
+                     *(pa.array(np.ascontiguousarray(column)) for column in signs.T)],
+                    names=["doc_id", "text_key", "n_shingles", "set_id", "bands", *LOW, *PARITY])
     return run
 
 
@@ -101,11 +115,11 @@ def estimated_similarity(left: str, right: str) -> Column:
     """Jaccard similarity of two signatures, corrected for bits that agree by chance."""
     ones = F.lit(0x5555555555555555)
 
-    def differing(k: int) -> Column:
-        odd = F.col(f"{left}.s{k}").bitwiseXOR(F.col(f"{right}.s{k}"))
+    def differing(name: str) -> Column:
+        odd = F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}"))
         return F.bit_count(odd.bitwiseOR(F.shiftrightunsigned(odd, 1)).bitwiseAND(ones))
 
-    same = F.lit(1.0) - reduce(Column.__add__, map(differing, range(4))) / F.lit(float(MINIMA))
+    same = F.lit(1.0) - reduce(Column.__add__, map(differing, LOW)) / F.lit(float(MINIMA))
     chance = 2.0**-LOW_BITS
     return (same - F.lit(chance)) / F.lit(1 - chance)
 
@@ -117,6 +131,18 @@ def lowest_estimate(percent: int) -> float:
     return percent / 100 - SLACK * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - chance)
 
 
+def may_link(left: str, right: str, percent: int) -> Column:
+    """False only for pairs whose sets surely differ in too many shingles for a link.
+
+    Sets with a + b shingles, d of them in one set only, have similarity
+    (a + b - d) / (a + b + d).
+    """
+    apart = reduce(Column.__add__, (
+        F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in PARITY))
+    total = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    return apart * F.lit(100 + percent) <= total * F.lit(100 - percent)
+
+
 def word_shingles(text: str, size: int) -> frozenset[tuple[bytes, ...]]:
     """The set that documents are compared by."""
     words = text.encode().lower().split()
@@ -152,7 +178,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = tables.cut(
         signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
             F.min(F.struct("doc_id", "text_key")).alias("first"),
-            *(F.first(c).alias(c) for c in ("bands", "s0", "s1", "s2", "s3"))))
+            *(F.first(c).alias(c) for c in ("n_shingles", "bands", *LOW, *PARITY))))
 
     members = classes.select(F.explode("bands").alias("band"), F.col("set_id").alias("a"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -165,9 +191,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .select("set_id", "first.*").join(keyed, ["doc_id", "text_key"])
              .dropDuplicates(["set_id"]).select("set_id", "text"))
     texts = tables.cut(texts)
-    marks = classes.select("set_id", F.struct("s0", "s1", "s2", "s3").alias("marks"))
+    marks = classes.select("set_id", F.struct("n_shingles", *LOW, *PARITY).alias("marks"))
     left, right = (marks.toDF(c, f"marks_{c}") for c in "ab")
-    alike = estimated_similarity("marks_a", "marks_b") >= lowest_estimate(percent)
+    alike = ((estimated_similarity("marks_a", "marks_b") >= lowest_estimate(percent))
+             & may_link("marks_a", "marks_b", percent))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """Those of the candidate pairs that are links, by the words of both texts."""

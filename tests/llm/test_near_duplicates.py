@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from sitegauge.llm.near_duplicates import near_duplicates, word_shingles
+from sitegauge.llm.near_duplicates import near_duplicates, parities, word_shingles
 from sitegauge.llm.words import WordHasher, shingles
 
 
@@ -71,3 +71,14 @@ def test_word_hashes_follow_the_words():
     assert by_row == [[ab, ab], [], [ab], [by_row[3][0], ab], [], [by_row[5][0]]]
     assert len({ab, by_row[3][0], by_row[5][0]}) == 3
     assert len(np.unique(shingles(np.arange(5, dtype=np.uint64), 2))) == 4
+
+
+def test_differing_parities_never_exceed_the_differing_shingles():
+    rng = np.random.default_rng(3)
+    for size in (5, 150, 3000):
+        one = rng.integers(0, 2**64, size, dtype=np.uint64)
+        for changed in (0, 1, size // 8, size):
+            two = np.concatenate([one[changed:], rng.integers(0, 2**64, changed, dtype=np.uint64)])
+            bits = np.unpackbits((parities(one) ^ parities(two)).view(np.uint8)).sum()
+            assert bits <= 2 * changed
+            assert bits > 0 or not changed
