@@ -36,6 +36,8 @@ from collections.abc import Mapping, Sequence as Seq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitegauge.session import work_root
+
 BUCKET = "_bkt"
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -84,13 +86,14 @@ class Sequence:
         """Same bucketing and order over a derived frame with finer keys."""
         return Sequence(df, keys, self.order, self.scanned)
 
-    def _materialized(self) -> DataFrame:
+    def saved(self) -> "Sequence":
+        """The same rows, kept in the checkpoint folder if a scan made them."""
         if not self.scanned:
-            return self.df
-        spark = self.df.sparkSession
-        if spark.sparkContext.getCheckpointDir() is None:
-            return self.df
-        return self.df.checkpoint(eager=True)
+            return self
+        context = self.df.sparkSession.sparkContext
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(work_root(self.df.sparkSession))
+        return Sequence(self.df.checkpoint(), self.keys, self.order)
 
     # -- windows -----------------------------------------------------------
     def _row_window(self):
@@ -118,7 +121,7 @@ class Sequence:
         nxt = list(nxt or [])
         last_valid = dict(last_valid or {})
         counts = dict(counts or {})
-        df = self._materialized()
+        df = self.saved().df
         order_cols = [F.col(c) for c in self.order]
 
         aggs = []
@@ -203,7 +206,7 @@ class Sequence:
         w = self._row_window()
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ones = F.when(count, 1).otherwise(0)
-        df = (self._materialized()
+        df = (self.saved().df
               .withColumn("_lc", F.sum(ones).over(upto))
               .withColumn("_lcr", F.last(F.when(reset, F.col("_lc")), ignorenulls=True).over(upto)))
         aggs = [F.max("_lc").alias("_n"), F.max("_lcr").alias("_lcr_last")]

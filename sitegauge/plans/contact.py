@@ -257,12 +257,13 @@ def page_form_rules(pages: DataFrame) -> DataFrame:
     """Per page with contact-form controls: the first control of each contact field.
 
     One row per page with a struct ``<field>_rule`` (``required``, ``kind``)
-    for ``name``, ``email`` and ``message``, NULL when the form lacks it.
+    for ``name``, ``email`` and ``message``, NULL when the form lacks it, and
+    ``has_form``, which is true.
     """
     controls = form_rules_frame(scan_pages(pages, {"controls": FORM_CONTROLS}))
     firsts = [F.min(F.when(F.col("field") == r.field, F.struct("pos", "required", "kind")))
               .alias(f"{r.field}_rule") for r in CONTACT_FORM]
-    return controls.groupBy("page_id").agg(*firsts)
+    return controls.groupBy("page_id").agg(F.lit(True).alias("has_form"), *firsts)
 
 
 def validate_by_page_form(spark: SparkSession, root: str) -> DataFrame:
@@ -270,9 +271,7 @@ def validate_by_page_form(spark: SparkSession, root: str) -> DataFrame:
     came from; pages without a contact form fall back to the default rules."""
     rules = page_form_rules(read_table(spark, root, "site_pages"))
     subs = submissions(spark, root).join(rules, "page_id", "left")
-    has_form = F.lit(False)
-    for r in CONTACT_FORM:
-        has_form = has_form | F.col(f"{r.field}_rule").isNotNull()
+    has_form = F.coalesce("has_form", F.lit(False))
     codes = {}
     for r in CONTACT_FORM:
         rule = F.col(f"{r.field}_rule")

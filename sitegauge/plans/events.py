@@ -100,11 +100,15 @@ def price_grid(plan_prices: DataFrame) -> DataFrame:
                     F.col("link").alias("raw_link"))
 
 
-MAX_BROADCAST_PRICE_ROWS = 100_000
+def plan_grid(plan_prices: DataFrame) -> DataFrame:
+    """One row per plan: usable prices and non-empty links by cadence, and the monthly link."""
+    def by_cadence(value: str) -> F.Column:
+        known = F.col("cadence").isNotNull() & F.col(value).isNotNull()
+        return F.map_from_entries(F.collect_list(F.when(known, F.struct("cadence", value))))
 
-
-def _broadcast_if(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
+    return price_grid(plan_prices).groupBy("plan_id").agg(
+        by_cadence("grid_price").alias("prices"), by_cadence("grid_link").alias("links"),
+        F.max(F.when(F.col("cadence") == "monthly", F.col("raw_link"))).alias("start_link"))
 
 
 def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
@@ -113,21 +117,15 @@ def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
 
     The shown price of a plan is the usable price of the latest change whose
     cadence has one, starting from the usable monthly price; the link
-    likewise.  The change sequence is crossed with the (checked-small) plan
-    list and carried forward per (visitor, plan).
+    likewise.  The saved changes are crossed with the plans and carried forward
+    per (visitor, plan).
     """
-    changes = billing_change_sequence(interactions, bucket_seconds)
-    # the price list is a fixed dimension; broadcast it only after checking its size
-    small = plan_prices.count() <= MAX_BROADCAST_PRICE_ROWS
-    grid = price_grid(plan_prices)
-    plans = grid.select("plan_id").distinct()
-    start = (plans.join(grid.filter(F.col("cadence") == "monthly"), "plan_id", "left")
-             .select("plan_id", F.col("grid_price").alias("start_price"),
-                     F.col("raw_link").alias("start_link")))
-    lookup = grid.select("plan_id", F.col("cadence").alias("value"), "grid_price", "grid_link")
-    shown = (changes.df.drop("previous")
-             .crossJoin(_broadcast_if(start, small))
-             .join(_broadcast_if(lookup, small), ["plan_id", "value"], "left"))
+    changes = billing_change_sequence(interactions, bucket_seconds).saved()
+    shown = changes.df.drop("previous").crossJoin(plan_grid(plan_prices)).select(
+        *(c for c in changes.df.columns if c != "previous"), "plan_id", "start_link",
+        F.try_element_at("prices", F.lit("monthly")).alias("start_price"),
+        F.try_element_at("prices", "value").alias("grid_price"),
+        F.try_element_at("links", "value").alias("grid_link"))
     seq = changes.with_keys(shown, ["visitor_id", "plan_id"])
     s = seq.scan(last_valid={"_price": F.col("grid_price"), "_link": F.col("grid_link")})
     return s.df.select(
@@ -139,6 +137,21 @@ def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
     )
 
 
+def prices_after_changes(history: DataFrame, plan_prices: DataFrame) -> DataFrame:
+    """The same rows from changes that carry ``recent``, all cadences chosen so far, newest first.
+
+    No state per plan is needed, so ``history`` may be a stream.
+    """
+    def latest(values: str) -> F.Column:
+        known = F.transform("recent", lambda cadence: F.try_element_at(F.col(values), cadence))
+        return F.get(F.filter(known, lambda value: value.isNotNull()), F.lit(0))
+
+    return history.crossJoin(plan_grid(plan_prices)).select(
+        "event_id", "visitor_id", "ts", "cadence", "plan_id", latest("prices").alias("price"),
+        F.coalesce(latest("links"), "start_link").alias("link"),
+        F.coalesce(F.col("cadence") == "yearly", F.lit(False)).alias("billed_yearly"))
+
+
 def displayed_prices(spark: SparkSession, root: str) -> DataFrame:
     """Every plan's displayed price, link and billing after each cadence change."""
     df = displayed_price_frame(_events(spark, root), read_table(spark, root, "plan_prices"))

@@ -7,10 +7,14 @@ empty or NULL write clears the key but still wins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.operators.sequence import BUCKET, DEFAULT_BUCKET_SECONDS, Sequence
+from sitegauge.session import work_root
+from sitegauge.sources.storage import job_folder
 from sitegauge.sources.tables import read_table
 
 THEME_KEY = "theme"
@@ -124,18 +128,32 @@ def theme_at_load_frame(interactions: DataFrame, storage_writes: DataFrame,
         F.when(from_system, F.lit("system")).otherwise(F.lit("stored")).alias("source"))
 
 
-def theme_at_load(spark: SparkSession, root: str) -> DataFrame:
-    """Colour theme applied at each page load (stored theme, else system preference)."""
-    return theme_at_load_frame(read_table(spark, root, "interactions"),
-                               read_table(spark, root, "storage_writes"),
-                               read_table(spark, root, "visitors"))
-
-
 def theme_writebacks(loads_with_theme: DataFrame) -> DataFrame:
     """The storage writes that page loads make: their applied theme, at load time."""
     return loads_with_theme.select(
         "visitor_id", F.lit(THEME_KEY).alias("storage_key"), F.col("theme").alias("value"),
-        F.col("ts").alias("written_at"), F.col("event_id").alias("load_event_id"))
+        F.col("ts").alias("written_at"), F.col("event_id").alias("load_event_id"), "source")
+
+
+def stored_themes(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Resolve the theme of every page load and write it back as the visitor's stored theme.
+
+    The writes are saved as a Parquet table at ``path`` (by default a new folder
+    under the session's work folder) and read from there.
+    """
+    path = path or f"{job_folder(work_root(spark), 'theme_writebacks', root)}/{uuid.uuid4().hex}"
+    loads = theme_at_load_frame(read_table(spark, root, "interactions"),
+                                read_table(spark, root, "storage_writes"),
+                                read_table(spark, root, "visitors"))
+    theme_writebacks(loads).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def theme_at_load(spark: SparkSession, root: str) -> DataFrame:
+    """Colour theme applied at each page load (stored theme, else system preference)."""
+    return stored_themes(spark, root).select(
+        F.col("load_event_id").alias("event_id"), "visitor_id", F.col("written_at").alias("ts"),
+        F.col("value").alias("theme"), "source")
 
 
 THEME_AT_LOAD_SQL = """
@@ -208,4 +226,4 @@ FROM storage_writes GROUP BY visitor_id, storage_key
 
 def theme_writebacks_job(spark: SparkSession, root: str) -> DataFrame:
     """Storage writes that page loads make when they persist the theme they applied."""
-    return theme_writebacks(theme_at_load(spark, root))
+    return stored_themes(spark, root).drop("source")

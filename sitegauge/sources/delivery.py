@@ -18,9 +18,10 @@ the deadline; any other exception is recorded as a network error.
 
 from __future__ import annotations
 
-import concurrent.futures as cf
+import queue
+import threading
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,24 +74,47 @@ def _send_one(transport, key: int, body: str, timeout_s: float) -> dict:
             "http_status": status, "error": error, "elapsed_ms": elapsed}
 
 
-def _sender(transport, timeout_ms: int, concurrency: int):
-    timeout_s = timeout_ms / 1000.0
+def send_all(transport, payloads: Iterable[tuple[int, str]], timeout_s: float,
+             concurrency: int) -> Iterator[dict]:
+    """One outcome for each ``(key, body)``; at most ``concurrency`` wait for an answer at once.
+
+    A payload is sent only when it has a thread of its own, and its deadline
+    runs from then.  A send still open at its deadline is recorded as a
+    timeout; a late answer is ignored.
+    """
+    answers: queue.SimpleQueue = queue.SimpleQueue()
+    deadlines: dict[int, float] = {}  # open sends, oldest first
+
+    def next_outcome() -> dict:
+        while True:
+            oldest = next(iter(deadlines))
+            try:
+                outcome = answers.get(timeout=max(0.0, deadlines[oldest] - time.monotonic()))
+            except queue.Empty:
+                outcome = {"key": oldest, "ok": False, "http_status": None, "error": "timeout",
+                           "elapsed_ms": int(timeout_s * 1000)}
+            if deadlines.pop(outcome["key"], None) is not None:
+                return outcome
+
+    def send(key: int, body: str) -> None:
+        answers.put(_send_one(transport, key, body, timeout_s))
+
+    for key, body in payloads:
+        if len(deadlines) >= concurrency:
+            yield next_outcome()
+        deadlines[key] = time.monotonic() + timeout_s
+        # a daemon thread, so a send that never returns can't keep the worker alive
+        threading.Thread(target=send, args=(key, body), daemon=True).start()
+    while deadlines:
+        yield next_outcome()
 
+
+def _sender(transport, timeout_ms: int, concurrency: int):
     def send_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for batch in batches:
-                futures = {
-                    pool.submit(_send_one, transport, int(k), b, timeout_s): int(k)
-                    for k, b in zip(batch["key"], batch["body"])
-                }
-                rows = []
-                for fut, key in futures.items():
-                    try:
-                        rows.append(fut.result(timeout=timeout_s + 1.0))
-                    except cf.TimeoutError:
-                        rows.append({"key": key, "ok": False, "http_status": None,
-                                     "error": "timeout", "elapsed_ms": timeout_ms})
-                yield pd.DataFrame(rows, columns=[f.name for f in OUTCOME_SCHEMA.fields])
+        for batch in batches:
+            payloads = zip(batch["key"].astype(int), batch["body"])
+            yield pd.DataFrame(list(send_all(transport, payloads, timeout_ms / 1000, concurrency)),
+                               columns=OUTCOME_SCHEMA.fieldNames())
 
     return send_batches
 

@@ -16,8 +16,7 @@ visitor's events in ``(ts, event_id)`` order although they arrive out of
 order.  Events older than the watermark are final (no later event can
 precede them): :func:`ordered_fold_bucketed` keeps pending events per
 visitor and hour in a map state and applies a bucket when the watermark
-passes its end; :func:`ordered_fold` is the simpler form with one buffer
-per visitor.  Writing an end-of-input marker (:func:`write_end_marker`)
+passes its end.  Writing an end-of-input marker (:func:`write_end_marker`)
 into the control folder moves the watermark past everything and flushes
 what is pending.
 """
@@ -31,17 +30,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from sitegauge.functions.time import utc_date
 from sitegauge.operators.validation import CONTACT_FORM, payload, with_errors
 from sitegauge.plans.contact import intake_report
-from sitegauge.plans.events import price_grid
 from sitegauge.plans.ingest import KNOWN_EVENT_TYPES
 from sitegauge.sources.delivery import deliver
 from sitegauge.sources.tables import CONTACT_SUBMISSIONS, INTERACTIONS, STORAGE_WRITES
-from sitegauge.streaming.rules import DisplayedPrices, Rule
+from sitegauge.streaming.rules import Rule
 
 END_OF_INPUT = "__end_of_input__"
 END_EVENT_ID = -1
@@ -49,19 +46,20 @@ END_EVENT_ID = -1
 # range of pandas nanosecond timestamps.
 END_TS = "2200-01-01 00:00:00"
 DEFAULT_DELAY = "30 days"
-STATE_SCHEMA = T.StructType([T.StructField("buffer", T.StringType()),
-                             T.StructField("fold", T.StringType())])
+VISITOR_SHARDS = 32  # parts of a day's visitors that are counted apart
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                max_files: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("latestFirst", "false").parquet(folder))
+                max_files: int | None = 1) -> DataFrame:
+    """Parquet files of ``folder`` as a stream, oldest first (None: all new files at once)."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
 
 
 def event_stream(spark: SparkSession, folder: str, control: str | None = None,
-                 max_files: int = 1) -> DataFrame:
+                 max_files: int | None = 1) -> DataFrame:
     """The interaction log as a stream, plus the control folder's markers if given."""
     events = read_stream(spark, folder, INTERACTIONS, max_files)
     if control:
@@ -98,61 +96,6 @@ def _event_rows(pdf: pd.DataFrame, visitor: int) -> list[dict]:
     } for i in range(len(pdf))]
 
 
-def _fold_function(rule: Rule):
-    names = [f.name for f in rule.output_schema.fields]
-    time_fields = [f.name for f in rule.output_schema.fields
-                   if isinstance(f.dataType, T.TimestampType)]
-
-    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None or pd.isna(key[0]):
-            for _ in batches:
-                pass
-            return
-        if state.exists:
-            buffer_json, fold_json = state.get
-            buffer, acc = json.loads(buffer_json), json.loads(fold_json)
-        else:
-            buffer, acc = [], rule.initial()
-        if not state.hasTimedOut:
-            for pdf in batches:
-                buffer.extend(_event_rows(pdf, int(key[0])))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        buffer.sort(key=lambda e: (e["ts_us"], e["event_id"]))
-        ready = [e for e in buffer if e["ts_us"] < watermark_us]
-        rest = buffer[len(ready):]
-        out: list[dict] = []
-        for e in ready:
-            if rule.accepts(e["event_type"], e["target"]):
-                out.extend(rule.apply(acc, e))
-        state.update((json.dumps(rest), json.dumps(acc)))
-        if rest:
-            state.setTimeoutTimestamp(max(rest[0]["ts_us"] // 1000 + 1,
-                                          watermark_us // 1000 + 1))
-        if out:
-            pdf = pd.DataFrame(out, columns=names)
-            for c in time_fields:
-                pdf[c] = pd.to_datetime(pdf[c], unit="us")
-            yield pdf
-
-    return fold
-
-
-def ordered_fold(events: DataFrame, rule: Rule, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Apply ``rule`` to each visitor's events in event-time order, incrementally.
-
-    Replays are dropped within the watermark, events older than the
-    watermark are final and applied in ``(ts, event_id)`` order, newer ones
-    wait in the visitor's state (with an event-time timeout at the oldest).
-    """
-    wanted = F.col("event_type").isin(*rule.event_types, END_OF_INPUT)
-    prepared = (events.withWatermark("ts", delay)
-                .filter(wanted)
-                .dropDuplicatesWithinWatermark(["event_id"])
-                .select("event_id", "visitor_id", "ts", "event_type", "target", "value"))
-    return prepared.groupBy("visitor_id").applyInPandasWithState(
-        _fold_function(rule), rule.output_schema, STATE_SCHEMA, "append", "EventTimeTimeout")
-
-
 def run_available(stream: DataFrame, sink: str, checkpoint: str,
                   partition_by: list[str] | None = None) -> None:
     """Process everything available now into a Parquet file sink, then stop."""
@@ -231,58 +174,36 @@ def daily_activity_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> Data
 
 
 def intake_writer(folder: str, transport):
-    """foreachBatch handler: validate, deliver once and report each new submission."""
+    """foreachBatch handler: validate, deliver once and report each new submission.
+
+    Outcomes and report are saved per batch id, so a repeated batch sends only
+    what has no saved outcome, and no batch reads those of others.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = with_errors(batch, CONTACT_FORM)
+        split = with_errors(batch, CONTACT_FORM).persist()
         payloads = split.filter(F.col("accepted")).select(
             "submission_id", payload(CONTACT_FORM).alias("payload"))
-        outcomes = deliver(payloads, transport, f"{folder}/outcomes")
+        outcomes = deliver(payloads, transport, f"{folder}/outcomes/batch_id={batch_id}")
         report = intake_report(split.select("submission_id", "accepted"), payloads, outcomes)
         report.write.mode("overwrite").parquet(f"{folder}/report/batch_id={batch_id}")
+        split.unpersist()
     return write
 
 
-def submission_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def submission_stream(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
     """Submissions as they arrive, one per submission_id across micro-batches."""
     subs = read_stream(spark, folder, CONTACT_SUBMISSIONS, max_files)
     return subs.dropDuplicates(["submission_id"]).select("submission_id", "name", "email",
                                                          "message")
 
 
-def storage_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def storage_stream(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
     return read_stream(spark, folder, STORAGE_WRITES, max_files)
 
 
-def price_rule(plan_prices: DataFrame, max_rows: int = 10_000):
-    """The displayed-price fold for the given price list.
-
-    The price list is a fixed, small dimension (one row per plan and
-    cadence); its size is checked before it is brought to the driver and
-    shipped with the fold.
-    """
-    grid_df = price_grid(plan_prices)
-    if grid_df.count() > max_rows:
-        raise ValueError(f"price list larger than {max_rows} rows; not a fixed dimension")
-    grid, start = {}, {}
-    rows = grid_df.collect()
-    for r in rows:
-        price = str(r["grid_price"]) if r["grid_price"] is not None else None
-        grid[(r["plan_id"], r["cadence"])] = (price, r["grid_link"])
-    for plan in {r["plan_id"] for r in rows}:
-        monthly = [r for r in rows if r["plan_id"] == plan and r["cadence"] == "monthly"]
-        if monthly:
-            m = monthly[0]
-            start[plan] = (str(m["grid_price"]) if m["grid_price"] is not None else None,
-                           m["raw_link"])
-        else:
-            start[plan] = (None, None)
-    return DisplayedPrices(grid, start)
-
-
 # -- pending events spread over time buckets ------------------------------------------------------
 
 BUCKET_SECONDS = 3600
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class BucketedFold(StatefulProcessor):
@@ -352,13 +273,12 @@ class BucketedFold(StatefulProcessor):
 
 def ordered_fold_bucketed(events: DataFrame, rule: Rule, delay: str = DEFAULT_DELAY,
                           bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """:func:`ordered_fold` with pending events held per (visitor, time bucket).
+    """Apply ``rule`` to each visitor's events in event-time order, incrementally.
 
-    Uses ``transformWithStateInPandas``, which needs the RocksDB state store;
-    the session is switched to it (a query must keep the provider it was
-    started with, so set it before the first run of a checkpoint).
+    Replays are dropped within the watermark; events wait per (visitor, time
+    bucket) until the watermark has passed them.  ``transformWithStateInPandas``
+    needs the RocksDB state store, which ``sitegauge.session.configure`` sets.
     """
-    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     wanted = F.col("event_type").isin(*rule.event_types, END_OF_INPUT)
     prepared = (events.withWatermark("ts", delay)
                 .filter(wanted)
@@ -369,7 +289,7 @@ def ordered_fold_bucketed(events: DataFrame, rule: Rule, delay: str = DEFAULT_DE
 
 
 class DailyCounts(StatefulProcessor):
-    """Per (day, event type): the event count and the set of visitors seen.
+    """Per (day, event type, part of the visitors): the event count and the visitors seen.
 
     Visitors are keys of a map state (one state row each), so a busy day
     never holds its visitor set in one value; each micro-batch adds its new
@@ -381,16 +301,16 @@ class DailyCounts(StatefulProcessor):
         self.counts = handle.getValueState("counts", "events long, visitors long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        day, event_type = key
+        day, event_type, shard = key
         events, visitors = self.counts.get() if self.counts.exists() else (0, 0)
         for pdf in rows:
             events += len(pdf)
-            for v in pd.unique(pdf["visitor_id"]):
+            for v in pdf["visitor_id"].dropna().unique():
                 if not self.visitors.containsKey((int(v),)):
                     self.visitors.updateValue((int(v),), (True,))
                     visitors += 1
         self.counts.update((events, visitors))
-        yield pd.DataFrame({"day": [day], "event_type": [event_type],
+        yield pd.DataFrame({"day": [day], "event_type": [event_type], "shard": [shard],
                             "events": [events], "visitors": [visitors]})
 
     def close(self) -> None:
@@ -399,7 +319,7 @@ class DailyCounts(StatefulProcessor):
 
 DAILY_COUNTS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("event_type", T.StringType()),
-    T.StructField("events", T.LongType()), T.StructField("visitors", T.LongType()),
+    T.StructField("shard", T.LongType()), T.StructField("events", T.LongType()), T.StructField("visitors", T.LongType()),
 ])
 
 
@@ -408,10 +328,18 @@ def daily_counts_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFr
 
     Replays are dropped within the watermark; the counts of every (day,
     type) a micro-batch touches are re-emitted (update mode), late rows
-    included.  Needs the RocksDB state store, like :func:`ordered_fold_bucketed`.
+    included.  Visitors are split over shards, so a busy day is counted by many
+    tasks; :func:`daily_counts` adds them up.  Needs the RocksDB state store,
+    like :func:`ordered_fold_bucketed`.
     """
-    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     fresh = daily_activity_stream(events, delay).select(
-        utc_date("ts").alias("day"), "event_type", "visitor_id")
-    return fresh.groupBy("day", "event_type").transformWithStateInPandas(
+        utc_date("ts").alias("day"), "event_type", "visitor_id",
+        F.pmod(F.xxhash64("visitor_id"), F.lit(VISITOR_SHARDS)).alias("shard"))
+    return fresh.groupBy("day", "event_type", "shard").transformWithStateInPandas(
         DailyCounts(), DAILY_COUNTS, "Update", "None")
+
+
+def daily_counts(changelog: DataFrame) -> DataFrame:
+    """Current counts per (day, event type) from the saved updates of all shards."""
+    return (latest_per_key(changelog, ["day", "event_type", "shard"]).groupBy("day", "event_type")
+            .agg(F.sum("events").alias("events"), F.sum("visitors").alias("visitors")))

@@ -8,8 +8,6 @@ dicts with ``event_id, visitor_id, ts_us, event_type, target, value``.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import types as T
 
 
@@ -51,50 +49,26 @@ class BillingChanges(Rule):
         return [out]
 
 
-class DisplayedPrices(Rule):
-    """Every plan's shown price and link after each real cadence change.
-
-    ``grid`` maps ``(plan_id, cadence)`` to ``(usable price text or None,
-    non-empty link or None)``; ``start`` maps a plan to its starting
-    ``(price, link)``.  Both come from the fixed price list.
-    """
+class CadenceHistory(Rule):
+    """Real cadence changes, each with all cadences chosen so far, newest first."""
 
     event_types = ("billing_click",)
     output_schema = T.StructType([
         T.StructField("event_id", T.LongType()), T.StructField("visitor_id", T.LongType()),
         T.StructField("ts", T.TimestampType()), T.StructField("cadence", T.StringType()),
-        T.StructField("plan_id", T.LongType()), T.StructField("price", T.DecimalType(12, 2)),
-        T.StructField("link", T.StringType()), T.StructField("billed_yearly", T.BooleanType()),
+        T.StructField("recent", T.ArrayType(T.StringType())),
     ])
 
-    def __init__(self, grid: dict, start: dict):
-        self.grid = {f"{p}|{c}": v for (p, c), v in grid.items()}
-        self.start = {str(p): v for p, v in start.items()}
-
     def initial(self) -> dict:
-        return {"active": "monthly",
-                "price": {p: v[0] for p, v in self.start.items()},
-                "link": {p: v[1] for p, v in self.start.items()}}
+        return {"recent": ["monthly"]}
 
     def apply(self, state: dict, e: dict) -> list[dict]:
         cadence = e["value"]
-        if cadence == state["active"]:
+        if cadence == state["recent"][0]:
             return []
-        state["active"] = cadence
-        out = []
-        for plan in sorted(state["price"]):
-            price, link = self.grid.get(f"{plan}|{cadence}", (None, None)) \
-                if cadence is not None else (None, None)
-            if price is not None:
-                state["price"][plan] = price
-            if link is not None:
-                state["link"][plan] = link
-            shown = state["price"][plan]
-            out.append({"event_id": e["event_id"], "visitor_id": e["visitor_id"],
-                        "ts": e["ts_us"], "cadence": cadence, "plan_id": int(plan),
-                        "price": Decimal(shown) if shown is not None else None,
-                        "link": state["link"][plan], "billed_yearly": cadence == "yearly"})
-        return out
+        state["recent"] = [cadence] + [c for c in state["recent"] if c != cadence]
+        return [{"event_id": e["event_id"], "visitor_id": e["visitor_id"], "ts": e["ts_us"],
+                 "cadence": cadence, "recent": state["recent"]}]
 
 
 class MenuState(Rule):

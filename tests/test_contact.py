@@ -9,12 +9,13 @@ import datetime as dt
 import json
 import os
 import sys
+import threading
 
 import pytest
 from pyspark import cloudpickle
 
 from sitegauge.plans import contact
-from sitegauge.sources.delivery import ScriptedTransport
+from sitegauge.sources.delivery import ScriptedTransport, send_all
 from sitegauge.sources.tables import CONTACT_SUBMISSIONS, DELIVERY_ATTEMPTS, table_path
 
 T0 = dt.datetime(2026, 4, 1, 12, 0, 0)
@@ -134,3 +135,28 @@ def test_contact_intake_reports_every_submission(spark, forms, tmp_path):
     assert got[3].status == "rejected" and got[3].payload is None
     assert got[1].status == "sent" and got[1].http_status == 204
     assert got[2].status == "failed" and got[2].http_status == 500
+
+
+def test_hanging_sends_are_timeouts_and_all_payloads_are_sent():
+    sent, never = [], threading.Event()
+
+    class Hanging:
+        def send(self, key, body, timeout_s):
+            sent.append(key)
+            if key % 2:
+                never.wait(5)
+            return 200
+
+    recorded = []
+    for outcome in send_all(Hanging(), [(k, "x") for k in range(8)], 0.2, concurrency=2):
+        assert outcome["key"] in sent
+        recorded.append((outcome["key"], outcome["error"]))
+    never.set()
+    assert sorted(recorded) == [(k, "timeout" if k % 2 else None) for k in range(8)]
+    assert sorted(sent) == list(range(8))
+
+
+def test_resend_queue_holds_failed_and_unsent_submissions(spark, forms):
+    got = {r.submission_id: (r.status, r.attempts, json.loads(r.payload)["name"])
+           for r in contact.resend_queue(spark, forms).collect()}
+    assert got == {1: ("sending", 0, "Al"), 6: ("failed", 1, "Al"), 12: ("sending", 0, "Zoë")}

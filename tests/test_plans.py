@@ -7,6 +7,7 @@ import io
 import re
 
 from sitegauge.plans import events, pages, preferences
+from sitegauge.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -45,7 +46,8 @@ def test_visitor_windows_are_split_by_time_bucket(spark, sf):
 
 
 def test_theme_at_load_checkpoints_between_dependent_scans(spark, sf):
-    text = plan_text(preferences.theme_at_load(spark, sf))
+    text = plan_text(preferences.theme_at_load_frame(
+        *(read_table(spark, sf, name) for name in ("interactions", "storage_writes", "visitors"))))
     assert "Scan ExistingRDD" in text or "ExistingRDD" in text
 
 

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from sitegauge.plans import events as E
 from sitegauge.sources.tables import INTERACTIONS, STORAGE_WRITES
 from sitegauge.streaming import jobs as J
-from sitegauge.streaming.rules import BillingChanges, MenuState
+from sitegauge.streaming.rules import BillingChanges, CadenceHistory, MenuState
 
 EPOCH = dt.datetime(2026, 3, 1)
 
@@ -39,21 +38,17 @@ def write_file(spark, folder, rows, schema=INTERACTIONS):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-FOLDS = [J.ordered_fold, J.ordered_fold_bucketed]
-
-
-@pytest.mark.parametrize("fold", FOLDS, ids=["per_visitor", "per_bucket"])
-def test_ordered_fold_matches_batch_after_restart_and_flush(spark, tmp_path, fold):
+def test_ordered_fold_matches_batch_after_restart_and_flush(spark, tmp_path):
     src, ctl = str(tmp_path / "src"), str(tmp_path / "ctl")
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     write_file(spark, ctl, [])
     for rows in FILES[:2]:
         write_file(spark, src, rows)
-    J.run_available(fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
+    J.run_available(J.ordered_fold_bucketed(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
     write_file(spark, src, FILES[2])
-    J.run_available(fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
+    J.run_available(J.ordered_fold_bucketed(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
     J.write_end_marker(spark, ctl)
-    J.run_available(fold(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
+    J.run_available(J.ordered_fold_bucketed(J.event_stream(spark, src, ctl), BillingChanges()), sink, ck)
     got = sorted((r.event_id, r.value, r.previous) for r in spark.read.parquet(sink).collect())
     batch = E.billing_change_sequence(spark.createDataFrame(sum(FILES, []), INTERACTIONS)).df
     want = sorted((r.event_id, r.value, r.previous) for r in batch.collect())
@@ -63,16 +58,15 @@ def test_ordered_fold_matches_batch_after_restart_and_flush(spark, tmp_path, fol
     assert all(e != 8 for e, _, _ in got)
 
 
-@pytest.mark.parametrize("fold", FOLDS, ids=["per_visitor", "per_bucket"])
-def test_menu_fold_holds_state_between_batches(spark, tmp_path, fold):
+def test_menu_fold_holds_state_between_batches(spark, tmp_path):
     src, ctl = str(tmp_path / "src"), str(tmp_path / "ctl")
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     write_file(spark, ctl, [])
     for rows in FILES:
         write_file(spark, src, rows)
-        J.run_available(fold(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
+        J.run_available(J.ordered_fold_bucketed(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
     J.write_end_marker(spark, ctl)
-    J.run_available(fold(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
+    J.run_available(J.ordered_fold_bucketed(J.event_stream(spark, src, ctl), MenuState()), sink, ck)
     got = {r.event_id: r.is_open for r in spark.read.parquet(sink).collect()}
     # toggle@30 opens, page_load@31 closes, toggle@32 opens again
     assert got == {2: True, 7: True}
@@ -119,5 +113,27 @@ def test_daily_counts_update_days_already_reported(spark, tmp_path):
         J.run_batches(J.daily_counts_stream(J.event_stream(spark, src)),
                       J.changelog_writer(log), ck, output_mode="update")
     got = sorted((r.day.isoformat(), r.events, r.visitors) for r in
-                 J.latest_per_key(spark.read.parquet(log), ["day", "event_type"]).collect())
+                 J.daily_counts(spark.read.parquet(log)).collect())
     assert got == [("2026-03-01", 3, 2), ("2026-03-02", 1, 1)]
+
+
+def test_prices_from_cadence_history_match_the_batch_job(spark):
+    t = EPOCH
+    clicks = ["annual", "yearly", None, "monthly", "monthly", "yearly", ""]
+    rows = [event(k, 7, k, "billing_click", value) for k, value in enumerate(clicks)]
+    prices = spark.createDataFrame(
+        [(1, "monthly", "10", "/m"), (1, "yearly", "8.5", "/y"), (2, "monthly", "", "/m2"),
+         (2, "yearly", "90", ""), (3, "monthly", "0", ""), (3, "yearly", None, None)],
+        "plan_id long, cadence string, price string, link string")
+    rule, state = CadenceHistory(), CadenceHistory().initial()
+    changes = [o for k, value in enumerate(clicks) for o in
+               rule.apply(state, {"event_id": k, "visitor_id": 7, "ts_us": 0, "value": value})]
+    history = spark.createDataFrame([{**c, "ts": t} for c in changes], rule.output_schema)
+    columns = ["event_id", "plan_id", "cadence", "price", "link", "billed_yearly"]
+    got = E.prices_after_changes(history, prices).select(*columns).collect()
+    want = E.displayed_price_frame(spark.createDataFrame(rows, INTERACTIONS), prices).select(*columns).collect()
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+    shown = {(r.event_id, r.plan_id): (r.price and str(r.price), r.link) for r in want}
+    assert len(shown) == 6 * 3
+    assert shown[0, 1] == ("10.00", "/m") and shown[1, 1] == ("8.50", "/y")
+    assert shown[0, 2] == (None, "/m2") and shown[3, 2] == ("90.00", "/m2")
