@@ -1,10 +1,15 @@
-"""Passages that occur in several documents, by hashing sentences and lines.
+"""Passages that occur in several documents, by hashing runs of sentences and lines.
 
 A unit ends at a full stop, exclamation or question mark, or at a line's end.  It
-is compared in lower case with single spaces.  Units of fewer than eight words
-repeat by chance and are left alone.  Digests are grouped over all documents; the
-occurrence in the document with the smallest id stays, the first one within it,
-and all others are removed.  Offsets are code points of the original text.
+is compared in lower case with single spaces.  Fewer than eight words repeat by
+chance, so shorter units are joined with their neighbours: from each unit on, and
+back from each unit, the shortest run of units with eight words is hashed.  These
+runs cover every sequence of whole units with eight words or more that two places
+have in common, to its first and last unit.
+
+Digests are grouped over all documents; the occurrence in the document with the
+smallest id stays, the first one within it, and all others are removed, save those
+that overlap the one that stays.  Offsets are code points of the original text.
 
 Null and empty texts have no units.  Rows that repeat an id count as one document.
 Rows without an id are left out.
@@ -14,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,24 @@ LEAST_WORDS = 8
 UNITS = "doc_id long, h0 long, h1 long, start int, stop int, again boolean"
 
 
+def runs(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
+    """Start, end and normal form of the runs of units to compare, in the order of the text."""
+    units, first, waiting = [], 0, 0  # units[first:] have too few words so far: ``waiting``
+    for match in UNIT.finditer(text):
+        words = match[0].lower().split()
+        if not words:
+            continue
+        units.append((match.start(), " ".join(words), len(words)))
+        waiting += len(words)
+        begun = first
+        while waiting >= least_words:
+            yield units[first][0], match.end(), " ".join(unit[1] for unit in units[first:])
+            waiting -= units[first][2]
+            first += 1
+        if first == begun and first:  # no run from a unit on ends here: the shortest one back from here
+            yield units[first - 1][0], match.end(), " ".join(unit[1] for unit in units[first - 1:])
+
+
 def _units(least_words: int):
     def run(batches):
         for batch in batches:
@@ -35,14 +59,11 @@ def _units(least_words: int):
                 rows, digests = [], []
                 for doc_id, text in zip(batch.column("doc_id")[first:last].to_pylist(),
                                         batch.column("text")[first:last].to_pylist()):
-                    seen = set()
-                    for match in UNIT.finditer(text or ""):
-                        words = match[0].lower().split()
-                        if len(words) >= least_words:
-                            digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-                            rows.append((doc_id, match.start(), match.end(), digest in seen))
-                            seen.add(digest)
-                            digests.append(digest)
+                    ends = {}
+                    for start, stop, words in runs(text or "", least_words):
+                        digest = hashlib.blake2b(words.encode(), digest_size=16).digest()
+                        rows.append((doc_id, start, stop, start >= ends.setdefault(digest, stop)))
+                        digests.append(digest)
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                 doc_ids, starts, stops, again = zip(*rows) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
@@ -52,11 +73,29 @@ def _units(least_words: int):
     return run
 
 
+def _joined(spans: Column) -> Column:
+    """Disjoint spans for ``spans``, whose starts and stops both ascend: overlapping ones with one first document merge."""
+    def parts(spans: Column) -> Column:
+        def stop_before(k: Column) -> Column:
+            return F.when(k > 0, spans[F.greatest(k - 1, F.lit(0))]["stop"]).otherwise(0)
+
+        def begins(span: Column, k: Column) -> Column:
+            return (k == 0) | (span["start"] >= stop_before(k)) | (
+                span["first_doc_id"] != spans[F.greatest(k - 1, F.lit(0))]["first_doc_id"])
+
+        heads = F.filter(F.transform(spans, lambda span, k: F.when(begins(span, k), k)), lambda k: k.isNotNull())
+        ends = F.concat(F.slice(heads, F.lit(2), F.size(heads)), F.array(F.size(spans)))
+        return F.transform(F.arrays_zip(heads.alias("head"), ends.alias("end")), lambda x: F.struct(
+            F.greatest(spans[x["head"]]["start"], stop_before(x["head"])).alias("start"),
+            spans[x["end"] - 1]["stop"].alias("stop"), spans[x["head"]]["first_doc_id"].alias("first_doc_id")))
+    return F.filter(F.transform(F.array(spans), parts)[0], lambda span: span["start"] < span["stop"])
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """What to remove from each document that repeats a passage.
 
-    Returns ``doc_id`` and ``removed``, an array of (start, stop, first_doc_id) in
-    the order of the text; ``first_doc_id`` is the document that keeps the passage.
+    Returns ``doc_id`` and ``removed``, an array of disjoint (start, stop, first_doc_id)
+    in the order of the text; ``first_doc_id`` is the first document that has the passage.
     Documents without a repeated passage are absent.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
@@ -65,7 +104,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                 .where("n > 1").drop("n"))
     removed = units.join(repeated, ["h0", "h1"]).where("again OR doc_id != first_doc_id")
     return removed.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "stop", "first_doc_id"))).alias("removed"))
+        _joined(F.array_sort(F.collect_set(F.struct("start", "stop", "first_doc_id")))).alias("removed"))
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
