@@ -7,9 +7,14 @@ likely encoding (digits, hexadecimal, one-case letters, base 32, 36 or 64), and
 three tests follow:
 
 * chi-squared: the encoding's symbols occur more evenly than in words and names;
-* runs: letters, capitals and digits alternate more often than in names;
+* runs: the string breaks more often than an ordinary one of its encoding.  With both
+  cases, and in hexadecimal, letters, capitals and digits alternate more often than in
+  names; with letters of one case (alone, base 32, base 36), two neighbours that hardly
+  occur in words count too; digits change more often between low and high ones;
 * serial correlation: the symbols don't follow each other in order, as in
-  ``abcdefgh...``; a string that fails this is no secret.
+  ``abcdefgh...``; a string that fails this is no secret.  Nor is one of one-case letters
+  or digits that uses its symbols far less evenly than chance, as a gene sequence does,
+  or a number that begins with a date.
 
 The first two give the probability that an ordinary string looks as even and as
 broken up.  Within each document a Benjamini-Hochberg step holds the expected
@@ -42,8 +47,20 @@ KINDS = ["assign", "access", "hex", "random"]
 
 STRING = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 CHANGES = "(?<=[a-z])(?=[A-Z])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
+#: letters that often follow each letter in English, French, German and Spanish words
+FOLLOWING = {
+    "a": "bcdgiklmnprstuvyz", "b": "aeilorsu", "c": "aehiklortu", "d": "aeiorsu", "e": "abcdefghilmnprstuvwx",
+    "f": "aefilortu", "g": "aehilnorsu", "h": "aeilnortu", "i": "abcdefglmnoprstvz", "j": "aeou", "k": "aeilnorst",
+    "l": "adegilostuy", "m": "abeimopsu", "n": "acdefgiknostuvz", "o": "bcdfgilmnoprstuvw", "p": "aefhiloprstu",
+    "q": "u", "r": "abcdefgiklmnorstuvy", "s": "acehiklmopstuvw", "t": "aehiorstuwyz", "u": "abcdefgilmnprst",
+    "v": "aeio", "w": "aehinor", "x": "aceipt", "y": "elmnopst", "z": "aeiotuw"}
+UNUSUAL = "(?i)" + "|".join(f"{a}(?=[a-z])(?![{b}])" for a, b in FOLLOWING.items()) + "|[a-z](?=[0-9])|[0-9](?=[a-z])"
+HALVES = "[0-4](?=[5-9])|[5-9](?=[0-4])"
+DATED = "^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])[0-9]*$"
 #: how often two characters of an ordinary string are equal, and how often a capital or number begins or ends
 ORDINARY_EQUAL, ORDINARY_CHANGES = 0.066, 0.15
+#: the same for numbers, and how often ordinary strings of one case break
+NUMBER_EQUAL, NUMBER_CHANGES, ORDINARY_UNUSUAL = 0.2, 0.2, 0.2
 FALSE_SHARE = 0.001
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -85,14 +102,21 @@ def ordinary_probability(string: Column) -> Column:
                .when(string.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), 36).otherwise(64))
     squares = F.aggregate(F.array_distinct(F.split(string, "")), F.lit(0.0),
                           lambda total, c: total + F.pow(n - F.length(F.replace(string, c, F.lit(""))), F.lit(2.0)))
-    equal = F.greatest(F.lit(ORDINARY_EQUAL), 1.35 / symbols)
+    number, one_case = symbols == 10, symbols.isin(26, 32, 36)
+    equal = F.when(number, NUMBER_EQUAL).otherwise(F.greatest(F.lit(ORDINARY_EQUAL), 1.35 / symbols))
     mean = n + n * (n - 1) * equal
     spread = F.sqrt(2 * n * (n - 1) * equal * (1 - equal) + n * n * n * equal * equal)
     even = _tail((mean - squares) / spread)
 
-    usual = (n - 1) * ORDINARY_CHANGES
-    changes = F.regexp_count(string, F.lit(CHANGES))
-    broken = _tail((changes - 0.5 - usual) / F.sqrt(usual * (1 - ORDINARY_CHANGES)))
+    rate = F.when(number, NUMBER_CHANGES).when(one_case, ORDINARY_UNUSUAL).otherwise(ORDINARY_CHANGES)
+    changes = (F.when(number, F.regexp_count(string, F.lit(HALVES)))
+               .when(one_case, F.regexp_count(string, F.lit(UNUSUAL)))
+               .otherwise(F.regexp_count(string, F.lit(CHANGES))))
+    broken = _tail((changes - 0.5 - (n - 1) * rate) / F.sqrt((n - 1) * rate * (1 - rate)))
+
+    # more equal pairs than four standard deviations above those of random symbols
+    chance = n * (n - 1) / symbols
+    uneven = (number | one_case) & (squares > n + chance + 4 * F.sqrt(2 * chance * (1 - 1 / symbols)))
 
     zero, first = F.lit(0.0), F.ascii(string).cast("double")
     ordered = F.aggregate(
@@ -103,7 +127,8 @@ def ordinary_probability(string: Column) -> Column:
         # the correlation of each symbol with the next, times the root of the length
         lambda s: F.abs(F.try_divide(n * (s["next"] + s["last"] * first - first * first) - s["sum"] * s["sum"],
                                      n * s["square"] - s["sum"] * s["sum"])) * F.sqrt(n))
-    return F.when(ordered <= 3.5, _once(even * broken, lambda both: both * (1 - F.log(both)))).otherwise(F.lit(1.0))
+    possible = (ordered <= 3.5) & ~uneven & ~string.rlike(DATED)
+    return F.when(possible, _once(even * broken, lambda both: both * (1 - F.log(both)))).otherwise(F.lit(1.0))
 
 
 def _random_spans(text: Column) -> Column:

@@ -53,6 +53,23 @@ def test_random_strings_are_told_from_names(spark):
     assert not any(found[k] for k in range(len(KEYS), len(found)))
 
 
+def test_random_strings_of_every_encoding_are_found(spark):
+    # keys and numbers are made up for the test
+    made = random.Random(9)
+    least = {(string.ascii_lowercase, 32): 0.85, (string.ascii_uppercase, 32): 0.85, (string.ascii_lowercase, 64): 0.98,
+             (string.ascii_uppercase + "234567", 20): 0.85, (string.ascii_uppercase + "234567", 32): 0.95,
+             (string.ascii_lowercase + string.digits, 32): 0.95, (string.digits, 22): 0.5}
+    rows = [(k, "".join(made.choices(symbols, k=size))) for k, (symbols, size) in enumerate(least) for _ in range(200)]
+    plain = ["donaudampfschifffahrtsgesellschaft", "RECHTSSCHUTZVERSICHERUNGSGESELLSCHAFTEN",
+             "gattacagattgcatgcaacgtgtcatgcgta", "anticonstitutionnellementparlant", "20240117153827482913",
+             "00000012000000340000", "version2release3candidate2024"]
+    docs = spark.createDataFrame(rows + [(-1, text) for text in plain], "doc_id long, text string")
+    found = secret_scans.scan(docs).groupBy("doc_id").agg(F.avg(F.size("random_spans")).alias("share")).collect()
+    share = {r.doc_id: r.share for r in found}
+    assert share[-1] == 0
+    assert all(share[k] >= x for k, x in enumerate(least.values())), share
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, f"a {KEYS[0]} b token=abcdefgh, c", 7), (2, "clean", 5), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
