@@ -12,6 +12,7 @@ import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import sitegauge
 from sitegauge.llm import near_duplicates, quality_model, secret_scans, segmentation, source_mixing, tables
@@ -28,9 +29,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without those that are near-duplicates of one with a smaller id."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: that with the smallest id, rows without an id last.
+
+    Rows are told apart by a number of their own, as ids may repeat or be missing.
+    """
+    rows = tables.cut(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_number")
+    first = (groups.join(rows.select("row_number", "doc_id"), "row_number")
+             .groupBy("component_id").agg(F.min(order)["row_number"].alias("row_number")))
+    copies = groups.join(first, "row_number", "left_anti").select("row_number")
+    return rows.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
