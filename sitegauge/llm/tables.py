@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.session import work_root
@@ -22,3 +24,13 @@ def cut(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(work_root(df.sparkSession))
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written as Parquet in a new folder under the session's work folder.
+
+    Unlike after :func:`cut`, the planner knows the size of what it reads back.
+    """
+    folder = f"{work_root(df.sparkSession)}/stored-{uuid.uuid4()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
