@@ -4,12 +4,13 @@ Texts are compared with A-Z in lower case.  Punctuation and line ends cut them i
 pieces, and a phrase lies within one piece.  Phrases are found by set-oriented mining:
 a relation of occurrences (document, position, phrase) is stored for every length.  It
 is merge-joined with itself at adjacent positions, which gives the phrases of one word
-more; these are counted by group, and the occurrences of frequent groups are stored as
-the next relation.  Single words need no such join, as neighbours lie side by side in
-the text.  A phrase can only be frequent if both its parts are, so nothing is lost.
+more; these are counted by group, and a semi-join with the frequent groups makes the
+next relation.  A phrase can only be frequent if both its parts are, so nothing is lost.
 
-Nothing is sent to all tasks unless the planner knows it to be small, and no group of
-occurrences is ever gathered: counts are combined before they are shuffled.
+The relation of single words is the text itself, where neighbours lie side by side.  As
+most words and pairs are rare, tasks get a map of bits that the frequent ones have set,
+by hash.  It has a fixed size, and what it lets through by chance is dropped by the exact
+counts.  Nothing else is sent to all tasks, and no group of occurrences is ever gathered.
 
 Null and empty texts have no words.  A missing language counts as ``und``.  Rows with
 equal ids are documents of their own; the ids are not used.
@@ -17,69 +18,139 @@ equal ids are documents of their own; the ids are not used.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.llm import tables
+from sitegauge.llm.words import WordHasher, mix, slices, text_bytes
 
-CUTS = "[.,;:!?\\x0A-\\x0D]"
-SPACES = "[\\x20\\x09]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+CUTS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
+BETWEEN = CUTS | np.isin(np.arange(256), list(b" \t"))
 LEAST, LONGEST, TOP = 100, 5, 2000
+BITS = 1 << 27  # of the map of frequent words or pairs: 16 MB
 SHARDS = 64  # a language's phrases are ranked in so many parts first
 
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """``doc, at, lang, word, following``: every word and the next token of its text.
-
-    A cut between pieces is a token of its own, a line feed, so words of two pieces are
-    never neighbours.
-    """
-    tokens = F.split(F.regexp_replace("text", CUTS, " \n "), SPACES)
-    following = F.slice("tokens", F.lit(2), F.size("tokens"))
-    return (docs.select(F.monotonically_increasing_id().alias("doc"), F.coalesce("lang", F.lit("und")).alias("lang"),
-                        tokens.alias("tokens")).where("tokens IS NOT NULL")
-            .select("doc", "lang", F.posexplode(F.arrays_zip(F.col("tokens").alias("word"), following.alias("following")))
-                    .alias("at", "pair"))
-            .select("doc", "at", "lang", "pair.word", "pair.following").where("word NOT IN ('', '\n')"))
-
-
-def frequent_words(words: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent words in every way they are written (``lang, written, word, id, f``), and ``lang, n``, all words."""
-    spelt = tables.stored(words.groupBy("lang", F.col("word").alias("written")).agg(F.count("*").alias("f")))
-    spelt = spelt.withColumn("word", F.translate("written", CAPITALS, SMALL))
-    frequent = spelt.groupBy("lang", "word").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    frequent = tables.stored(frequent.withColumn("id", F.monotonically_increasing_id()))
-    return (tables.stored(spelt.drop("f").join(frequent, ["lang", "word"])),
-            spelt.groupBy("lang").agg(F.sum("f").alias("n")))
+class Words(NamedTuple):
+    """All words of some texts, one entry each; ``data`` has their letters."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    rows: np.ndarray
+    keys: np.ndarray  # hashes of language and word
+    pairs: np.ndarray  # words whose next word is in the same piece
+
+    def text(self, at: np.ndarray) -> pa.Array:
+        """Some of the words as strings."""
+        sizes = self.stops[at] - self.starts[at]
+        ends = np.append(0, np.cumsum(sizes))
+        letters = self.data[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(letters))
+
+    def pair_keys(self) -> np.ndarray:
+        return mix(self.keys[self.pairs] * np.uint64(0x9E3779B97F4A7C15) + self.keys[self.pairs + 1])
+
+
+def _words(batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Parts of batches of ``text`` and ``lang``, with their words."""
+    hasher = WordHasher(BETWEEN)
+    for batch in batches:
+        for begin, end in slices(batch.column("text"), 1 << 22):
+            part = batch.slice(begin, end - begin)
+            data, heads = text_bytes(part.column("text"))
+            data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+            starts = hasher.starts(data, heads)
+            spaces = np.flatnonzero(BETWEEN[data])
+            stops = np.append(spaces, len(data))[np.searchsorted(spaces, starts)]
+            rows = np.searchsorted(heads, starts, side="right") - 1
+            stops = np.minimum(stops, heads[rows + 1])
+            langs = part.column("lang").dictionary_encode()
+            codes = [int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()) for lang in langs.dictionary.to_pylist()]
+            codes = np.array(codes, np.uint64)[langs.indices.to_numpy()]
+            pieces = np.searchsorted(np.flatnonzero(CUTS[data]), starts)
+            joined = (pieces[1:] == pieces[:-1]) & (rows[1:] == rows[:-1])
+            yield part, Words(data, starts, stops, rows, mix(hasher.hashes(data, starts) ^ codes[rows]), np.flatnonzero(joined))
+
+
+def _set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bits of some keys are set."""
+    at = keys & np.uint64(BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _each_word(batches):
+    """How often each word occurs in a part of the texts: ``lang, word, key, f``."""
+    for part, words in _words(batches):
+        keys, at, counts = np.unique(words.keys, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(words.rows[at])), words.text(at),
+                                          pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "word", "key", "f"])
+
+
+def _each_pair(frequent):
+    """How often each pair of frequent words occurs in a part of the texts: ``key, f``."""
+    def run(batches):
+        for _, words in _words(batches):
+            both = _set(frequent.value, words.keys)
+            keys, counts = np.unique(words.pair_keys()[both[words.pairs] & both[words.pairs + 1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "f"])
+    return run
+
+
+def _pair_places(frequent):
+    """Every occurrence of frequent pairs: ``doc, at, lang, word, following``."""
+    def run(batches):
+        for part, words in _words(batches):
+            at = words.pairs[_set(frequent.value, words.pair_keys())]
+            rows = words.rows[at]
+            first = np.searchsorted(words.rows, np.arange(len(part)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc").take(pa.array(rows)), pa.array((at - first[rows]).astype(np.int32)),
+                 part.column("lang").take(pa.array(rows)), words.text(at), words.text(at + 1)],
+                names=["doc", "at", "lang", "word", "following"])
+    return run
+
+
+def bits_of(keys: DataFrame):
+    """A map of bits, of fixed size, in which those of all ``key`` are set; for all tasks."""
+    place = F.pmod("key", F.lit(BITS)) + 1  # Spark's parts and bits begin at one
+    parts = (keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bits = np.zeros((BITS // 8 // 4096, 4096), np.uint8)
+    for row in parts:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    bits = bits.ravel()
+    return keys.sparkSession.sparkContext.broadcast(bits)
 
 
 def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[list[DataFrame], DataFrame]:
     """For each length, the phrases that occur ``least`` times (``lang, phrase, f``), and ``lang, n``, all words."""
-    words = neighbours(docs)
-    spelt, totals = frequent_words(words, least)
-    groups = spelt.groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("phrase"),
-                                     F.first("word").alias("last"), F.first("f").alias("f"))
-    found = [groups]
-    first = spelt.select("lang", F.col("written").alias("word"), F.col("id").alias("p"))
-    second = spelt.select("lang", F.col("written").alias("following"), F.col("id").alias("q"))
-    pairs = words.join(first, ["lang", "word"]).join(second, ["lang", "following"]).select("doc", "at", "p", "q")
+    docs = docs.select(F.monotonically_increasing_id().alias("doc"), F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    words = tables.stored(docs.mapInArrow(_each_word, "lang string, word string, key long, f long")
+                          .groupBy("lang", "word").agg(F.first("key").alias("key"), F.sum("f").alias("f")))
+    frequent = words.where(F.col("f") >= least)
+    pairs = docs.mapInArrow(_each_pair(bits_of(frequent)), "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    places = docs.mapInArrow(_pair_places(bits_of(pairs.where(F.col("f") >= least))),
+                             "doc long, at int, lang string, word string, following string")
+    places = places.select("doc", "at", "lang", F.concat_ws(" ", "word", "following").alias("phrase"))
+    found = [frequent.select("lang", F.col("word").alias("phrase"), "f")]
     for length in range(2, longest + 1):
-        pairs = tables.stored(pairs)
-        counts = pairs.groupBy("p", "q").agg(F.count("*").alias("f")).where(F.col("f") >= least)
-        ends = groups.select(F.col("id").alias("q"), "last")
-        groups = tables.stored(
-            counts.join(groups.select(F.col("id").alias("p"), "lang", "phrase"), "p").join(ends, "q")
-            .select("p", "q", F.monotonically_increasing_id().alias("id"), "lang",
-                    F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "f"))
-        found.append(groups)
+        places = tables.stored(places)
+        groups = places.groupBy("lang", "phrase").agg(F.count("*").alias("f")).where(F.col("f") >= least)
+        found.append(tables.stored(groups))
         if length < longest:
-            here = tables.stored(pairs.join(groups.select("p", "q", "id"), ["p", "q"]).select("doc", "at", "id"))
-            after = here.select("doc", (F.col("at") - 1).alias("at"), F.col("id").alias("q"))
-            pairs = here.withColumnRenamed("id", "p").join(after, ["doc", "at"])
-    return [each.select("lang", "phrase", "f") for each in found], totals
+            here = tables.stored(places.join(found[-1], ["lang", "phrase"], "left_semi"))
+            after = here.select("doc", (F.col("at") - 1).alias("at"), F.substring_index("phrase", " ", -1).alias("last"))
+            places = here.join(after, ["doc", "at"]).select(
+                "doc", "at", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"))
+    return found, words.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def _part(words: Column, start: Column, size: Column) -> Column:

@@ -73,19 +73,27 @@ class WordHasher:
     def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words, and the index of each row's first word (one entry more than rows)."""
         data, rows = text_bytes(column)
-        if len(data) > len(self.up):
-            self.up = _powers(_BASE, len(data))
-            self.down = _powers(pow(_BASE, -1, 2**64), len(data))
+        starts = self.starts(data, rows)
+        return self.hashes(data, starts), np.searchsorted(starts, rows)
+
+    def starts(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where the words of some rows begin; a word never runs from one row into the next."""
         begins = ~self.between[data]
         solid = begins.copy()
         begins[1:] &= ~solid[:-1]
         heads = rows[:-1][rows[:-1] < rows[1:]]
-        begins[heads] = solid[heads]  # a word never runs from one row into the next
-        starts = np.flatnonzero(begins)
+        begins[heads] = solid[heads]
+        return np.flatnonzero(begins)
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the words that begin at ``starts``."""
         if not len(starts):
-            return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
+            return np.zeros(0, np.uint64)
+        if len(data) > len(self.up):
+            self.up = _powers(_BASE, len(data))
+            self.down = _powers(pow(_BASE, -1, 2**64), len(data))
         sums = np.add.reduceat(self.values[data] * self.up[:len(data)], starts)
-        return mix(sums * self.down[starts]), np.searchsorted(starts, rows)
+        return mix(sums * self.down[starts])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
