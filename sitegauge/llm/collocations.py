@@ -2,15 +2,19 @@
 
 Texts are compared with A-Z in lower case.  Punctuation and line ends cut them into
 pieces, and a phrase lies within one piece.  Phrases are found by set-oriented mining:
-a relation of occurrences (document, position, phrase) is stored for every length.  It
-is merge-joined with itself at adjacent positions, which gives the phrases of one word
-more; these are counted by group, and a semi-join with the frequent groups makes the
-next relation.  A phrase can only be frequent if both its parts are, so nothing is lost.
+a relation of occurrences is stored for every length.  It is merge-joined with itself at
+adjacent positions, which gives the phrases of one word more; these are counted by group,
+and only occurrences of frequent groups take part in the next join.  A phrase can only be
+frequent if both its parts are, so nothing is lost.
 
-The relation of single words is the text itself, where neighbours lie side by side.  As
-most words and pairs are rare, tasks get a map of bits that the frequent ones have set,
-by hash.  It has a fixed size, and what it lets through by chance is dropped by the exact
-counts.  Nothing else is sent to all tasks, and no group of occurrences is ever gathered.
+The relation holds a row for each document, with its occurrences sorted by position, so
+neighbours meet without a shuffle; only counts are shuffled, after those of a batch are
+combined.  The relation of single words is the text itself.  As most words and pairs are
+rare, tasks get a map of bits that the frequent groups have set, by hash.  The map has a
+fixed size, and what it lets through by chance is dropped by the exact counts.
+
+A phrase is known by the 64-bit keys of the two shorter phrases that overlap in it, a word
+by that of its language and letters.
 
 Null and empty texts have no words.  A missing language counts as ``und``.  Rows with
 equal ids are documents of their own; the ids are not used.
@@ -35,9 +39,15 @@ CUTS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 BETWEEN = CUTS | np.isin(np.arange(256), list(b" \t"))
 LEAST, LONGEST, TOP = 100, 5, 2000
 BITS = 1 << 27  # of the map of frequent words or pairs: 16 MB
+PLACES = "at array<int>, left array<long>, right array<long>"
 SHARDS = 64  # a language's phrases are ranked in so many parts first
 
 
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Keys of phrases from those of their parts."""
+    return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
+
+
 class Words(NamedTuple):
     """All words of some texts, one entry each; ``data`` has their letters."""
 
@@ -56,7 +66,7 @@ class Words(NamedTuple):
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(letters))
 
     def pair_keys(self) -> np.ndarray:
-        return mix(self.keys[self.pairs] * np.uint64(0x9E3779B97F4A7C15) + self.keys[self.pairs + 1])
+        return joined(self.keys[self.pairs], self.keys[self.pairs + 1])
 
 
 def _words(batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -76,8 +86,8 @@ def _words(batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
             codes = [int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()) for lang in langs.dictionary.to_pylist()]
             codes = np.array(codes, np.uint64)[langs.indices.to_numpy()]
             pieces = np.searchsorted(np.flatnonzero(CUTS[data]), starts)
-            joined = (pieces[1:] == pieces[:-1]) & (rows[1:] == rows[:-1])
-            yield part, Words(data, starts, stops, rows, mix(hasher.hashes(data, starts) ^ codes[rows]), np.flatnonzero(joined))
+            pairs = np.flatnonzero((pieces[1:] == pieces[:-1]) & (rows[1:] == rows[:-1]))
+            yield part, Words(data, starts, stops, rows, mix(hasher.hashes(data, starts) ^ codes[rows]), pairs)
 
 
 def _set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -104,20 +114,53 @@ def _each_pair(frequent):
     return run
 
 
-def _pair_places(frequent):
-    """Every occurrence of frequent pairs: ``doc, at, lang, word, following``."""
+def _relation(rows: np.ndarray, count: int, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Occurrences sorted by row and position as one row for each document that has any."""
+    ends = np.unique(np.searchsorted(rows, np.arange(count + 1))).astype(np.int32)
+    if not len(at):
+        ends = np.zeros(1, np.int32)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, values) for values in (
+        at.astype(np.int32), left.view(np.int64), right.view(np.int64))], names=["at", "left", "right"])
+
+
+def _frequent_pairs(frequent):
+    """The occurrences of frequent pairs in texts: ``at, left, right``."""
     def run(batches):
         for part, words in _words(batches):
             at = words.pairs[_set(frequent.value, words.pair_keys())]
-            rows = words.rows[at]
-            first = np.searchsorted(words.rows, np.arange(len(part)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc").take(pa.array(rows)), pa.array((at - first[rows]).astype(np.int32)),
-                 part.column("lang").take(pa.array(rows)), words.text(at), words.text(at + 1)],
-                names=["doc", "at", "lang", "word", "following"])
+            yield _relation(words.rows[at], len(part), at, words.keys[at], words.keys[at + 1])
+    return run
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position, left and right key of all occurrences of some documents."""
+    at, left, right = (batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in ("at", "left", "right"))
+    sizes = batch.column("at").value_lengths().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(batch)), sizes), at, left.view(np.uint64), right.view(np.uint64)
+
+
+def _longer(frequent):
+    """The occurrences of phrases of one word more, from neighbouring ones of frequent phrases."""
+    def run(batches):
+        for batch in batches:
+            rows, at, left, right = _flat(batch)
+            keys = joined(left, right)
+            kept = _set(frequent.value, keys)
+            rows, at, keys = rows[kept], at[kept], keys[kept]
+            next_to = np.flatnonzero((rows[1:] == rows[:-1]) & (at[1:] == at[:-1] + 1))
+            yield _relation(rows[next_to], len(batch), at[next_to], keys[next_to], keys[next_to + 1])
     return run
 
 
+def _each_group(batches):
+    """How often each phrase occurs in a part of a relation: ``key, left, right, f``."""
+    for batch in batches:
+        _, _, left, right = _flat(batch)
+        keys, at, counts = np.unique(joined(left, right), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in (keys, left[at], right[at], counts)],
+                                         names=["key", "left", "right", "f"])
+
+
 def bits_of(keys: DataFrame):
     """A map of bits, of fixed size, in which those of all ``key`` are set; for all tasks."""
     place = F.pmod("key", F.lit(BITS)) + 1  # Spark's parts and bits begin at one
@@ -132,25 +175,25 @@ def bits_of(keys: DataFrame):
 
 def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[list[DataFrame], DataFrame]:
     """For each length, the phrases that occur ``least`` times (``lang, phrase, f``), and ``lang, n``, all words."""
-    docs = docs.select(F.monotonically_increasing_id().alias("doc"), F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = tables.stored(docs.mapInArrow(_each_word, "lang string, word string, key long, f long")
                           .groupBy("lang", "word").agg(F.first("key").alias("key"), F.sum("f").alias("f")))
-    frequent = words.where(F.col("f") >= least)
-    pairs = docs.mapInArrow(_each_pair(bits_of(frequent)), "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
-    places = docs.mapInArrow(_pair_places(bits_of(pairs.where(F.col("f") >= least))),
-                             "doc long, at int, lang string, word string, following string")
-    places = places.select("doc", "at", "lang", F.concat_ws(" ", "word", "following").alias("phrase"))
-    found = [frequent.select("lang", F.col("word").alias("phrase"), "f")]
+    groups = words.where(F.col("f") >= least).withColumnRenamed("word", "phrase")
+    found = [groups]
+    pairs = docs.mapInArrow(_each_pair(bits_of(groups)), "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    places = docs.mapInArrow(_frequent_pairs(bits_of(pairs.where(F.col("f") >= least))), PLACES)
     for length in range(2, longest + 1):
         places = tables.stored(places)
-        groups = places.groupBy("lang", "phrase").agg(F.count("*").alias("f")).where(F.col("f") >= least)
-        found.append(tables.stored(groups))
+        counts = (places.mapInArrow(_each_group, "key long, left long, right long, f long")
+                  .groupBy("key", "left", "right").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
+        ends = groups.select(F.col("key").alias("right"), F.substring_index("phrase", " ", -1).alias("last"))
+        groups = tables.stored(
+            counts.join(groups.select(F.col("key").alias("left"), "lang", "phrase"), "left").join(ends, "right")
+            .select("key", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "f"))
+        found.append(groups)
         if length < longest:
-            here = tables.stored(places.join(found[-1], ["lang", "phrase"], "left_semi"))
-            after = here.select("doc", (F.col("at") - 1).alias("at"), F.substring_index("phrase", " ", -1).alias("last"))
-            places = here.join(after, ["doc", "at"]).select(
-                "doc", "at", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"))
-    return found, words.groupBy("lang").agg(F.sum("f").alias("n"))
+            places = places.mapInArrow(_longer(bits_of(groups)), PLACES)
+    return [each.select("lang", "phrase", "f") for each in found], words.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def _part(words: Column, start: Column, size: Column) -> Column:
