@@ -40,6 +40,7 @@ BETWEEN = CUTS | np.isin(np.arange(256), list(b" \t"))
 LEAST, LONGEST, TOP = 100, 5, 2000
 BITS = 1 << 27  # of the map of frequent words or pairs: 16 MB
 PLACES = "at array<int>, left array<long>, right array<long>"
+MOST_GROUPS = 1 << 20  # a task passes its counts on when it has more
 SHARDS = 64  # a language's phrases are ranked in so many parts first
 
 
@@ -152,13 +153,29 @@ def _longer(frequent):
     return run
 
 
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Rows of key, left key, right key and count, one for each key."""
+    rows = np.concatenate(parts, axis=1)
+    rows = rows[:, np.argsort(rows[0], kind="stable")]
+    heads = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1])) if rows.size else np.zeros(0, int)
+    counts = np.add.reduceat(rows[3], heads) if rows.size else rows[3]
+    return np.vstack([rows[:3, heads], counts])
+
+
 def _each_group(batches):
-    """How often each phrase occurs in a part of a relation: ``key, left, right, f``."""
+    """How often each phrase occurs in a task's part of a relation: ``key, left, right, f``."""
+    def batch_of(rows):
+        return pa.RecordBatch.from_arrays([pa.array(row) for row in rows], names=["key", "left", "right", "f"])
+
+    total = np.zeros((4, 0), np.int64)
     for batch in batches:
         _, _, left, right = _flat(batch)
-        keys, at, counts = np.unique(joined(left, right), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in (keys, left[at], right[at], counts)],
-                                         names=["key", "left", "right", "f"])
+        keys = joined(left, right)
+        total = _summed([total, np.vstack([column.view(np.int64) for column in (keys, left, right)] + [np.ones(len(keys), np.int64)])])
+        if total.shape[1] > MOST_GROUPS:
+            yield batch_of(total)
+            total = total[:, :0]
+    yield batch_of(total)
 
 
 def bits_of(keys: DataFrame):
