@@ -18,83 +18,87 @@ in two levels, the classic parallel prefix:
    moves.
 
 Buckets are monotone in the leading order column, so bucket order agrees
-with row order.  The supported scans are the ones the jobs need: the
-previous and next row, the last non-NULL value so far, and running counts.
-
-A scan reads its input twice (for the bucket summaries and for the rows), so
-a second scan over the output of a first one would recompute the first one
-twice, and so on.  Before a dependent scan the input is therefore
-checkpointed to the session's checkpoint folder (reliable, shared storage;
-the partitioning is kept), which also cuts the lineage an executor loss
-would otherwise replay.
+with row order.  A bucket is an hour of a key's rows.  Where a sample shows
+that one key has very many rows in an hour, the hour is cut at quantiles of
+their times, so each bucket has about the same number of rows.
+
+The supported scans are the ones the jobs need: the previous and next row,
+the last non-NULL value so far, running counts, and any state whose change
+over a whole bucket can be summarised in one row (:meth:`Sequence.inherit`).
+A scan uses its input twice, for the bucket summaries and for the rows, and
+both uses share one shuffle.  Every rule runs as one scan, so nothing has to be
+saved between scans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence as Seq
+from collections.abc import Callable, Mapping, Sequence as Seq
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitegauge.session import work_root
-
 BUCKET = "_bkt"
 DEFAULT_BUCKET_SECONDS = 3600
+MOST_ROWS = 250_000      # rows of one key and hour from which on the hour is cut
+SAMPLE = 0.01            # share of the rows that is counted for that
+CUTS = 64                # buckets of such an hour
+MOST_BUSY_HOURS = 10_000  # bounds the table of cuts, which every task gets
+
+
+def busy_hours(df: DataFrame, part: Seq[str], micros: Column, hour: Column, most_rows: int,
+               sample: float) -> DataFrame:
+    """Hours in which one key has more than ``most_rows`` rows, with the times to cut them at.
+
+    Rows are counted on a sample.  Should there be more than ``MOST_BUSY_HOURS``
+    such hours, the busiest are cut; the others stay whole.
+    """
+    seen = df.sample(sample, seed=7) if sample < 1 else df
+    quantiles = F.percentile_approx("_us", [k / CUTS for k in range(1, CUTS)])
+    return (seen.select(*part, micros.alias("_us"), hour.alias("_hour")).groupBy(*part, "_hour")
+            .agg(F.count("*").alias("_rows"), quantiles.alias("_cuts"))
+            .where(F.col("_rows") > most_rows * sample).orderBy(F.desc("_rows")).limit(MOST_BUSY_HOURS)
+            .drop("_rows"))
 
 
 class Sequence:
     """A DataFrame viewed as ordered sequences per key, split into buckets."""
 
-    def __init__(self, df: DataFrame, keys: Seq[str], order: Seq[str], scanned: bool = False):
+    def __init__(self, df: DataFrame, keys: Seq[str], order: Seq[str]):
         self.df = df
         self.keys = list(keys)
         self.order = list(order)
-        self.scanned = scanned
 
     def derive(self, df: DataFrame) -> "Sequence":
         """The same sequence over ``df``, a row-wise transformation of this one."""
-        return Sequence(df, self.keys, self.order, self.scanned)
+        return Sequence(df, self.keys, self.order)
 
     @classmethod
     def build(cls, df: DataFrame, keys: Seq[str], order: Seq[str],
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-              dedupe: Seq[str] | None = None,
-              partition_keys: Seq[str] | None = None) -> "Sequence":
+              dedupe: Seq[str] | None = None, most_rows: int = MOST_ROWS,
+              sample: float = SAMPLE) -> "Sequence":
         """Bucket ``df`` on its first order column (a timestamp) and
-        partition it on ``(partition_keys or keys, bucket)``.
+        partition it on ``(keys, bucket)``.
 
         ``dedupe`` names columns that identify exact copies (an event id);
         copies share their key and timestamp, hence their bucket, so the
         de-duplication runs inside the same partitioning without a shuffle
-        of its own.  ``partition_keys`` may be a prefix of ``keys`` so that
-        a later sequence over finer keys reuses this partitioning.
+        of its own.  Rows without a key or a time are left out.
         """
         keys = list(keys)
-        part = list(partition_keys or keys)
+        for column in (*keys, order[0]):
+            df = df.where(F.col(column).isNotNull())  # as joins infer it: then both their sides share the shuffle
         micros = F.unix_micros(F.col(order[0]))
-        bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
-        # joins on these columns drop nulls anyway; dropping them first lets both sides reuse the shuffle
-        present = df.withColumn(BUCKET, bucket)
-        for column in (*part, BUCKET):
-            present = present.where(F.col(column).isNotNull())
-        out = present.repartition(*part, BUCKET)
+        hour = micros - F.pmod(micros, F.lit(bucket_seconds * 1_000_000))
+        cuts = busy_hours(df, keys, micros, hour, most_rows, sample)
+        cut = F.array_max(F.filter("_cuts", lambda time: time <= micros))
+        out = (df.withColumn("_hour", hour).join(F.broadcast(cuts), [*keys, "_hour"], "left")
+               .withColumn(BUCKET, F.greatest("_hour", cut)).drop("_hour", "_cuts")
+               .where(F.col(BUCKET).isNotNull()).repartition(*keys, BUCKET))
         if dedupe:
-            out = out.dropDuplicates(part + [BUCKET] + list(dedupe))
+            out = out.dropDuplicates([*keys, BUCKET, *dedupe])
         return cls(out, keys, order)
 
-    def with_keys(self, df: DataFrame, keys: Seq[str]) -> "Sequence":
-        """Same bucketing and order over a derived frame with finer keys."""
-        return Sequence(df, keys, self.order, self.scanned)
-
-    def saved(self) -> "Sequence":
-        """The same rows, kept in the checkpoint folder if a scan made them."""
-        if not self.scanned:
-            return self
-        context = self.df.sparkSession.sparkContext
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(work_root(self.df.sparkSession))
-        return Sequence(self.df.checkpoint(), self.keys, self.order)
-
     # -- windows -----------------------------------------------------------
     def _row_window(self):
         return Window.partitionBy(*self.keys, BUCKET).orderBy(*self.order)
@@ -102,7 +106,17 @@ class Sequence:
     def _bucket_window(self):
         return Window.partitionBy(*self.keys).orderBy(BUCKET)
 
-    # -- the scan ----------------------------------------------------------
+    # -- the scans ---------------------------------------------------------
+    def inherit(self, df: DataFrame, summary: Seq[Column],
+                carry: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
+        """``df``, whose rows are this sequence's, with what each bucket inherits from those before.
+
+        ``summary`` aggregates a bucket to one row.  ``carry`` turns the table of these rows
+        into the inherited columns, with a window over the buckets of each key.
+        """
+        part = [*self.keys, BUCKET]
+        return df.join(carry(df.groupBy(*part).agg(*summary), self._bucket_window()), part)
+
     def scan(self, prev: Seq[str] | None = None, nxt: Seq[str] | None = None,
              last_valid: Mapping[str, Column] | None = None,
              counts: Mapping[str, Column] | None = None) -> "Sequence":
@@ -121,7 +135,7 @@ class Sequence:
         nxt = list(nxt or [])
         last_valid = dict(last_valid or {})
         counts = dict(counts or {})
-        df = self.saved().df
+        df = self.df
         order_cols = [F.col(c) for c in self.order]
 
         aggs = []
@@ -184,7 +198,7 @@ class Sequence:
         replaced = {"_prev", "_next", *last_valid, *counts}
         keep = [c for c in df.columns if c not in replaced]
         out = joined.select(*keep, *cols, *drop).drop(*drop)
-        return Sequence(out, self.keys, self.order, scanned=True)
+        return Sequence(out, self.keys, self.order)
 
     def segment_scan(self, count: Column, reset: Column,
                      nxt: Seq[str] | None = None) -> "Sequence":
@@ -206,7 +220,7 @@ class Sequence:
         w = self._row_window()
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ones = F.when(count, 1).otherwise(0)
-        df = (self.saved().df
+        df = (self.df
               .withColumn("_lc", F.sum(ones).over(upto))
               .withColumn("_lcr", F.last(F.when(reset, F.col("_lc")), ignorenulls=True).over(upto)))
         aggs = [F.max("_lc").alias("_n"), F.max("_lcr").alias("_lcr_last")]
@@ -242,4 +256,4 @@ class Sequence:
             cols.append(F.coalesce(local, carried).alias("_next"))
         keep = [c for c in self.df.columns if c not in ("_since", "_reset_seen", "_next")]
         out = joined.select(*keep, *cols)
-        return Sequence(out, self.keys, self.order, scanned=True)
+        return Sequence(out, self.keys, self.order)

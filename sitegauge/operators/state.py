@@ -7,22 +7,25 @@ as columns, using only windows and the two-level scans of ``Sequence``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitegauge.operators.sequence import Sequence
+from sitegauge.operators.sequence import BUCKET, Sequence
 
 
-def changes_only(seq: Sequence, value: str, initial: str,
-                 previous: str = "previous") -> Sequence:
+def changes_only(seq: Sequence, value: str, initial: str, previous: str = "previous",
+                 last_valid: Mapping[str, Column] | None = None) -> Sequence:
     """Keep the events that select a value other than the active one.
 
     Every event makes its value active (a repeat leaves it unchanged), so the
     value active before an event is the previous event's value, or
     ``initial`` for the key's first event.  Comparison is NULL-safe: NULL and
-    the empty string are values like any other.
+    the empty string are values like any other.  ``last_valid`` adds columns as in
+    :meth:`Sequence.scan`, over all events.
     """
-    s = seq.scan(prev=[value])
+    s = seq.scan(prev=[value], last_valid=last_valid)
     prior = F.when(F.col("_prev").isNull(), F.lit(initial)).otherwise(F.col("_prev").getField(value))
     df = (s.df.withColumn(previous, prior)
           .filter(~F.col(value).eqNullSafe(F.col(previous)))
@@ -62,20 +65,37 @@ def exclusive_selection(seq: Sequence, item: str, pick: Column, reset: Column,
     A run is a maximal stretch of picks of one item with no reset between.
     Before a run the open item is never the run's item, so inside a run the
     k-th pick leaves the item open exactly when k is odd.
+
+    Runs are first counted within each bucket.  Only the run that a bucket begins
+    with depends on what came before: if its item was open, odd and even change
+    places.  So a bucket has one of two effects: it is a single run, which goes on
+    with the run before it if the items are equal, or it ends in a state of its own.
+    Combining these over the buckets gives the item open before each.
     """
-    kind = F.when(pick, F.lit("pick")).otherwise(F.lit("reset"))
-    s = seq.derive(seq.df.withColumn("_kind", kind))
-    s = s.scan(prev=["_kind", item], counts={"_idx": F.lit(True)})
-    prev = F.col("_prev")
-    continues = (F.col("_kind") == "pick") & prev.isNotNull() & (prev.getField("_kind") == "pick") \
-        & prev.getField(item).eqNullSafe(F.col(item))
-    starts = (F.col("_kind") == "pick") & ~continues
-    s = s.derive(s.df.withColumn("_starts", starts).drop("_prev"))
-    s = s.scan(last_valid={"_run_start": F.when(F.col("_starts"), F.col("_idx"))})
-    position = F.col("_idx") - F.col("_run_start") + 1
-    open_item = F.when((F.col("_kind") == "pick") & (position % 2 == 1), F.col(item))
-    return s.derive(s.df.withColumn(out, open_item).drop("_kind", "_idx", "_starts",
-                                                          "_run_start"))
+    w = seq._row_window()
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.lag(F.when(pick, F.col(item))).over(w)
+    df = seq.df.withColumn("_n", F.row_number().over(w)).withColumn(
+        "_starts", ~F.coalesce(pick & (before == F.col(item)), F.lit(False)))
+    df = df.withColumn("_start", F.last(F.when(F.col("_starts"), F.col("_n")), ignorenulls=True).over(upto))
+    df = df.withColumn("_odd", pick & ((F.col("_n") - F.col("_start")) % 2 == 0))
+    df = df.withColumn("_first_run", pick & (F.col("_start") == 1))
+
+    def open_before(buckets: DataFrame, order: WindowSpec) -> DataFrame:
+        through = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last, whole = F.col("_last"), F.col("_last._first_run")
+        run = buckets.withColumn("_item", F.when(whole | last["_odd"], last[item])).withColumn(
+            "_picks", F.when(whole, last["_n"]).otherwise(last["_odd"].cast("int")))
+        run = run.withColumn("_goes_on", F.coalesce(whole & (F.lag("_item").over(order) == F.col("_item")), F.lit(False)))
+        run = run.withColumn("_total", F.sum("_picks").over(through))
+        earlier = F.last(F.when(~F.col("_goes_on"), F.col("_total") - F.col("_picks")), ignorenulls=True).over(through)
+        run = run.withColumn("_after", F.when((F.col("_total") - earlier) % 2 == 1, F.col("_item")))
+        return run.select(*seq.keys, BUCKET, F.lag("_after").over(order).alias("_before"))
+
+    df = seq.inherit(df, [F.max(F.struct("_n", item, "_odd", "_first_run")).alias("_last")], open_before)
+    swapped = F.col("_first_run") & F.coalesce(F.col("_before") == F.col(item), F.lit(False))
+    opened = F.when(pick & (F.col("_odd") != swapped), F.col(item))
+    return seq.derive(df.withColumn(out, opened).drop("_n", "_starts", "_start", "_odd", "_first_run", "_before"))
 
 
 def open_intervals(seq: Sequence, event_type: str, opens: Column,

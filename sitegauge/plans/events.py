@@ -115,32 +115,32 @@ def displayed_price_frame(interactions: DataFrame, plan_prices: DataFrame,
                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each plan's displayed price and link after every real cadence change.
 
-    The shown price of a plan is the usable price of the latest change whose
+    The shown price of a plan is the usable price of the latest click whose
     cadence has one, starting from the usable monthly price; the link
-    likewise.  The saved changes are crossed with the plans and carried forward
-    per (visitor, plan).
+    likewise.  One scan carries when each listed cadence was last chosen; prices are
+    looked up afterwards.  The price list is a short table, and so is the list
+    of its cadences.
     """
-    changes = billing_change_sequence(interactions, bucket_seconds).saved()
-    shown = changes.df.drop("previous").crossJoin(plan_grid(plan_prices)).select(
-        *(c for c in changes.df.columns if c != "previous"), "plan_id", "start_link",
-        F.try_element_at("prices", F.lit("monthly")).alias("start_price"),
-        F.try_element_at("prices", "value").alias("grid_price"),
-        F.try_element_at("links", "value").alias("grid_link"))
-    seq = changes.with_keys(shown, ["visitor_id", "plan_id"])
-    s = seq.scan(last_valid={"_price": F.col("grid_price"), "_link": F.col("grid_link")})
-    return s.df.select(
-        "event_id", "visitor_id", "ts", F.col("value").alias("cadence"), "plan_id",
-        F.coalesce(F.col("_price"), F.col("start_price")).alias("price"),
-        F.coalesce(F.col("_link"), F.col("start_link")).alias("link"),
-        F.coalesce(F.col("value") == "yearly", F.lit(False)).alias("billed_yearly"),
-        F.col("grid_price").isNull().alias("_stale"),
-    )
+    clicks = (interactions.filter(F.col("event_type") == "billing_click")
+              .select("event_id", "visitor_id", "ts", "value"))
+    listed = [row[0] for row in plan_prices.select("cadence").distinct().dropna().collect()]
+    chosen = {f"_chosen_{k}": F.when(F.col("value") == cadence, F.struct(*ORDER))
+              for k, cadence in enumerate(listed)}
+    s = changes_only(Sequence.build(clicks, VISITOR, ORDER, bucket_seconds, dedupe=["event_id"]),
+                     "value", "monthly", last_valid=chosen)
+    times = F.array(*(F.when(F.col(column).isNotNull(), F.struct(F.col(column).alias("at"), F.lit(cadence).alias("cadence")))
+                      for column, cadence in zip(chosen, listed)))
+    newest_first = F.sort_array(F.array_compact(times), asc=False)["cadence"] if listed else F.array().cast("array<string>")
+    history = s.df.select("event_id", "visitor_id", "ts", F.col("value").alias("cadence"),
+                          F.array_append(newest_first, F.lit("monthly")).alias("recent"))
+    return prices_after_changes(history, plan_prices)
 
 
 def prices_after_changes(history: DataFrame, plan_prices: DataFrame) -> DataFrame:
-    """The same rows from changes that carry ``recent``, all cadences chosen so far, newest first.
+    """Displayed prices after changes that carry ``recent``, all cadences chosen so far, newest first.
 
-    No state per plan is needed, so ``history`` may be a stream.
+    No state per plan is needed, so ``history`` may be a stream.  ``stale`` tells that
+    the plan has no usable price for the cadence just chosen.
     """
     def latest(values: str) -> F.Column:
         known = F.transform("recent", lambda cadence: F.try_element_at(F.col(values), cadence))
@@ -149,13 +149,14 @@ def prices_after_changes(history: DataFrame, plan_prices: DataFrame) -> DataFram
     return history.crossJoin(plan_grid(plan_prices)).select(
         "event_id", "visitor_id", "ts", "cadence", "plan_id", latest("prices").alias("price"),
         F.coalesce(latest("links"), "start_link").alias("link"),
-        F.coalesce(F.col("cadence") == "yearly", F.lit(False)).alias("billed_yearly"))
+        F.coalesce(F.col("cadence") == "yearly", F.lit(False)).alias("billed_yearly"),
+        F.try_element_at("prices", "cadence").isNull().alias("stale"))
 
 
 def displayed_prices(spark: SparkSession, root: str) -> DataFrame:
     """Every plan's displayed price, link and billing after each cadence change."""
     df = displayed_price_frame(_events(spark, root), read_table(spark, root, "plan_prices"))
-    return df.drop("_stale")
+    return df.drop("stale")
 
 
 DISPLAYED_PRICES_SQL = """
@@ -188,7 +189,7 @@ WINDOW w AS (PARTITION BY x.visitor_id, x.plan_id ORDER BY x.ts, x.event_id
 def stale_price_displays(spark: SparkSession, root: str) -> DataFrame:
     """Displayed prices carried over because the chosen cadence has no usable price."""
     df = displayed_price_frame(_events(spark, root), read_table(spark, root, "plan_prices"))
-    return (df.filter(F.col("_stale"))
+    return (df.filter(F.col("stale"))
             .select("event_id", "visitor_id", "ts", "cadence", "plan_id", "price"))
 
 

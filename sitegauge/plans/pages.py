@@ -18,6 +18,8 @@ from sitegauge.plans.events import COUNTER_THRESHOLD, faq_panel_frame, first_exp
 from sitegauge.sources.page_scan import Elements, Metadata, Records, References, scan_pages
 from sitegauge.sources.tables import read_table
 
+# a price member whose value is a number; the quote before the name is not an escaped one
+NUMERIC_PRICE = r'((?<!\\)"price"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 LD_JSON = "application/ld+json"
 
 
@@ -325,14 +327,6 @@ def _string(v: Column) -> Column:
     return F.when(_is_string(v), v.cast("string"))
 
 
-def _json_number_text(v: Column) -> Column:
-    """A JSON number as JavaScript prints it (``20``, ``19.5``, ``1000``)."""
-    as_double = v.cast("double")
-    integral = (F.floor(as_double) == as_double) & (F.abs(as_double) < F.lit(1e21))
-    return F.when(integral, as_double.cast("decimal(38,0)").cast("string")) \
-        .otherwise(as_double.cast("string"))
-
-
 def _is_ld_json(script: Column) -> Column:
     return F.lower(strip_pattern(script["attrs"]["type"], ASCII_WS_CLASS)) == LD_JSON
 
@@ -341,12 +335,14 @@ def _whole_json(text: Column) -> Column:
     """``text`` parsed as JSON; NULL unless all of it is one valid value.
 
     The parser ignores what follows a value, so the text is also parsed inside a
-    list, which must then hold one value, and inside an object.
+    list, which must then hold one value, and inside an object.  Prices given as
+    numbers become strings of the same letters, as parsed numbers lose how they were written.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(single & named.isNotNull(), F.try_parse_json(text))
+    priced = F.regexp_replace(text, NUMERIC_PRICE, '$1"$2"')
+    return F.when(single & named.isNotNull(), F.try_parse_json(priced))
 
 
 def ld_blocks_frame(scan: DataFrame, column: str = "scripts",
@@ -367,19 +363,13 @@ def structured_offers_frame(blocks: DataFrame, extra: tuple[str, ...] = ()) -> D
     rows = blocks.select("page_id", "block", "json", "v", *extra,
                          F.posexplode_outer(as_list).alias("offer_pos", "o"))
     o = F.col("o")
-    price = _get(o, "$.price")
-    price_kind = F.schema_of_variant(price)
-    numeric = price_kind.startswith("DECIMAL") | price_kind.isin("BIGINT", "INT", "SMALLINT",
-                                                                "TINYINT", "DOUBLE", "FLOAT")
-    price_text = F.when(price_kind == "STRING", price.cast("string")) \
-        .when(numeric, _json_number_text(price))
     until = _string(_get(o, "$.priceValidUntil"))
     valid_until = F.when(until.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), until.try_cast("date"))
     return rows.select(
         "page_id", "block", v.isNotNull().alias("is_valid"),
         _string(_get(v, '$["@type"]')).alias("type"),
         _string(_get(v, "$.name")).alias("name"),
-        "offer_pos", price_text.alias("price"),
+        "offer_pos", _string(_get(o, "$.price")).alias("price"),
         _string(_get(o, "$.priceCurrency")).alias("currency"),
         valid_until.alias("valid_until"), "json", *extra)
 
@@ -426,7 +416,8 @@ def stat_target_frame(pages: DataFrame) -> DataFrame:
     scan = scan_pages(pages, {"stats": Elements(".stat-value", attributes=["id", "data-target"])})
     rows = scan.select("page_id", F.inline("stats"))
     raw = _attr("data-target")
-    target = F.when(raw.isNull() | (raw == ""), F.lit(0.0)).otherwise(decimal_number(js_trim(raw)))
+    trimmed = F.coalesce(js_trim(raw), F.lit(""))
+    target = F.when(trimmed == "", F.lit(0.0)).otherwise(decimal_number(trimmed))
     return rows.select("page_id", "pos", _attr("id").alias("element_id"),
                        raw.alias("target_text"), target.alias("target"))
 

@@ -87,13 +87,11 @@ def theme_at_load_frame(interactions: DataFrame, storage_writes: DataFrame,
     """Theme applied at each page load, with every load writing its theme back.
 
     Loads and theme writes of a visitor form one sequence ordered by
-    ``(time, kind, id)`` with loads before writes at the same instant.  The
-    stored value seen by a load is the latest write at its own instant if
-    there is one, else its predecessor in that order.  A load whose stored
-    value comes from a write (or from nothing) is a *root*: it resolves the
-    write's value, or the system preference when empty.  Every other load
-    follows a load, whose written-back theme it re-applies, so it carries
-    the theme of the latest root with source ``stored``.
+    ``(time, kind, id)`` with loads before writes at the same instant, though a
+    load sees the writes of its own instant.  What a load writes back is the
+    theme it applied, so it changes nothing about the value of the latest write;
+    it only makes the system preference, if that was applied, a stored theme.
+    So a load needs the latest write and whether a load came after it.
     """
     loads = (interactions.filter(F.col("event_type") == "page_load")
              .select("visitor_id", F.col("ts").alias("_t"), F.lit(0).alias("_rank"),
@@ -101,31 +99,22 @@ def theme_at_load_frame(interactions: DataFrame, storage_writes: DataFrame,
     writes = (storage_writes.filter(F.col("storage_key") == THEME_KEY)
               .select("visitor_id", F.col("written_at").alias("_t"), F.lit(1).alias("_rank"),
                       F.col("write_id").alias("_id"), "value"))
-    order = ["_t", "_rank", "_id"]
-    seq = Sequence.build(loads.unionByName(writes), ["visitor_id"], order, bucket_seconds,
+    seq = Sequence.build(loads.unionByName(writes), ["visitor_id"], ["_t", "_rank", "_id"], bucket_seconds,
                          dedupe=["_rank", "_id"])
     instant = Window.partitionBy("visitor_id", BUCKET, "_t")
     same_write = F.max(F.when(F.col("_rank") == 1, F.struct("_id", "value"))).over(instant)
-    seq = seq.derive(seq.df.withColumn("_same", same_write))
-    s = seq.scan(prev=["_rank", "value"])
-    prev = F.col("_prev")
-    prev_is_write = prev.isNotNull() & (prev.getField("_rank") == 1)
-    is_load = F.col("_rank") == 0
-    root = is_load & (F.col("_same").isNotNull() | prev.isNull() | prev_is_write)
-    winner = F.when(F.col("_same").isNotNull(), F.col("_same").getField("value")) \
-        .when(prev_is_write, prev.getField("value"))
-    kept = F.when(winner != "", winner)
-    df = s.df.withColumn("_root", root).withColumn(
-        "_marker", F.when(F.col("_root"), F.struct(kept.alias("v"))))
-    s = s.derive(df.drop("_prev", "_same")).scan(last_valid={"_last_root": F.col("_marker")})
+    written = F.when(F.col("_rank") == 1, F.struct("value"))
+    s = seq.derive(seq.df.withColumn("_same", same_write)).scan(prev=["_rank"], last_valid={"_written": written})
     applied = s.df.filter(F.col("_rank") == 0).join(
         visitors.select("visitor_id", "prefers_dark"), "visitor_id", "left")
-    stored = F.col("_last_root").getField("v")
-    from_system = F.col("_root") & stored.isNull()
+    same = F.col("_same").isNotNull()
+    value = F.when(same, F.col("_same.value")).otherwise(F.col("_written.value"))
+    stored = F.when(value != "", value)
+    after_load = ~same & F.coalesce(F.col("_prev._rank") == 0, F.lit(False))
     return applied.select(
         F.col("_id").alias("event_id"), "visitor_id", F.col("_t").alias("ts"),
         F.coalesce(stored, _system_theme(F.col("prefers_dark"))).alias("theme"),
-        F.when(from_system, F.lit("system")).otherwise(F.lit("stored")).alias("source"))
+        F.when(stored.isNotNull() | after_load, F.lit("stored")).otherwise(F.lit("system")).alias("source"))
 
 
 def theme_writebacks(loads_with_theme: DataFrame) -> DataFrame:

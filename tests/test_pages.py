@@ -280,3 +280,16 @@ def test_text_after_a_json_value_makes_it_invalid(spark):
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
     valid = rows.select("k", pages._whole_json(rows.t).isNotNull().alias("v")).orderBy("k").collect()
     assert [r.v for r in valid] == [True, True, False, False, False, False, False, False, True]
+
+
+def test_prices_keep_their_letters_and_blank_targets_count_as_zero(spark, tmp_path):
+    offers = (r'{"@type":"Product","name":"a \"price\": 5","offers":[{"price":0.0001},{"price": 19.50},{"price":1e3},'
+              r'{"price":"7.0"},{"price":null},{"x\"price":2}]}')
+    html = (f'<script type="application/ld+json">{offers}</script><p class="stat-value" data-target=" "></p>'
+            '<p class="stat-value" data-target="\t-1.5e1\n"></p><p class="stat-value" data-target="1 2"></p>')
+    row = (1, "https://site.example/", dt.datetime(2026, 4, 1), 200, html)
+    spark.createDataFrame([row], SITE_PAGES).write.parquet(str(tmp_path / "site_pages.parquet"))
+    found = pages.structured_offers(spark, str(tmp_path)).orderBy("offer_pos").collect()
+    assert [r.price for r in found] == ["0.0001", "19.50", "1e3", "7.0", None, None]
+    assert {(r.is_valid, r.name, r.json) for r in found} == {(True, 'a "price": 5', offers)}
+    assert [r.target for r in pages.stat_targets(spark, str(tmp_path)).orderBy("pos").collect()] == [0.0, -15.0, None]

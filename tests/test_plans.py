@@ -45,25 +45,25 @@ def test_visitor_windows_are_split_by_time_bucket(spark, sf):
         assert "_bkt" in partition or order.startswith("_bkt")
 
 
-def test_theme_at_load_checkpoints_between_dependent_scans(spark, sf):
-    text = plan_text(preferences.theme_at_load_frame(
-        *(read_table(spark, sf, name) for name in ("interactions", "storage_writes", "visitors"))))
-    assert "Scan ExistingRDD" in text or "ExistingRDD" in text
-
-
-def test_menu_state_is_a_single_pass(spark, sf):
-    text = plan_text(events.menu_state(spark, sf))
-    assert "ExistingRDD" not in text
-    assert len(re.findall(r"Scan parquet", text)) >= 1
+def test_every_rule_is_a_single_pass(spark, sf):
+    tables = {name: read_table(spark, sf, name) for name in ("interactions", "storage_writes", "visitors", "plan_prices")}
+    for df in (events.menu_state(spark, sf), events.faq_open_panel(spark, sf),
+               events.displayed_price_frame(tables["interactions"], tables["plan_prices"]),
+               preferences.theme_at_load_frame(tables["interactions"], tables["storage_writes"], tables["visitors"])):
+        assert "ExistingRDD" not in plan_text(df)
 
 
 def test_sequences_read_and_shuffle_the_log_once(spark, sf):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = events.menu_state(spark, sf)
-        df.collect()
-        final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        finals = []
+        for query in (events.menu_state, events.faq_open_panel, events.displayed_prices):
+            df = query(spark, sf)
+            df.collect()
+            finals.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert "ReusedExchange" in final and final.count("FileScan parquet") == 1
+    for final in finals:
+        assert "ReusedExchange" in final
+        assert len(re.findall(r"FileScan parquet .*interactions", final)) == 1

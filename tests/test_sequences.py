@@ -12,7 +12,10 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sitegauge.operators.sequence import BUCKET, Sequence
+from sitegauge.operators.state import toggle_state
 from sitegauge.plans import events as E
 from sitegauge.sources.tables import INTERACTIONS
 from sitegauge.streaming.rules import BillingChanges, FaqPanel, LightboxIntervals, MenuState
@@ -126,11 +129,6 @@ def test_lightbox_intervals(spark, rows, bucket):
 @SETTINGS
 @given(rows=logs(), bucket=st.sampled_from([1, 7]))
 def test_toggle_state_starting_on(spark, rows, bucket):
-    from pyspark.sql import functions as F
-
-    from sitegauge.operators.sequence import Sequence
-    from sitegauge.operators.state import toggle_state
-
     df = frame(spark, rows).filter(F.col("event_type").isin(E.MENU_TYPES))
     seq = Sequence.build(df, ["visitor_id"], ["ts", "event_id"], bucket, dedupe=["event_id"])
     toggle = F.col("event_type") == "menu_toggle"
@@ -145,3 +143,16 @@ def test_toggle_state_starting_on(spark, rows, bucket):
             state = (not state) if t == "menu_toggle" else False
             want[eid] = state
     assert got == want
+
+
+def test_busy_hours_are_cut_into_equal_buckets(spark):
+    """One visitor has a fifth of the log, most of it within one hour; the log is made up for the test."""
+    busy = [(k, 1, EPOCH + dt.timedelta(seconds=(k * k) % 3500)) for k in range(4000)]
+    rest = [(k, k % 97 + 2, EPOCH + dt.timedelta(seconds=k * 5)) for k in range(4000, 20_000)]
+    df = spark.createDataFrame(busy + rest, "event_id long, visitor_id long, ts timestamp")
+    seq = Sequence.build(df, ["visitor_id"], ["ts", "event_id"], dedupe=["event_id"], most_rows=500, sample=1.0)
+    sizes = seq.df.groupBy("visitor_id", BUCKET).count().collect()
+    assert sum(r["count"] for r in sizes) == 20_000
+    assert max(r["count"] for r in sizes) <= 500
+    numbered = seq.scan(counts={"n": F.lit(True)}).df.where("visitor_id = 1").orderBy("ts", "event_id").collect()
+    assert [r.n for r in numbered] == list(range(1, 4001))
