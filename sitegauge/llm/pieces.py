@@ -41,9 +41,13 @@ class Vocabulary:
     byte_ids: dict[int, int]
     unknown_id: int
     _automaton: ahocorasick.Automaton | None = field(default=None, repr=False)
+    #: characters that stand side by side in some piece
+    _neighbours: frozenset[str] = field(default=frozenset(), repr=False)
 
     def __post_init__(self) -> None:
         self.unknown = (1, min(self.weights.values()) - UNKNOWN_PENALTY, -1)
+        self._neighbours = frozenset(piece[k:k + 2] for piece in map(self.pieces.__getitem__, self.weights)
+                                     for k in range(len(piece) - 1))
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -81,6 +85,16 @@ class Vocabulary:
             self._automaton = found
         return self._automaton
 
+    def independent(self, unit: str) -> list[str]:
+        """The parts of a unit that no piece joins; their lattices are independent too."""
+        marked, start, parts = unit.replace(" ", MARK), 0, []
+        for k in range(1, len(unit)):
+            if marked[k - 1:k + 1] not in self._neighbours:
+                parts.append(unit[start:k])
+                start = k
+        parts.append(unit[start:])
+        return parts
+
     def unknown_ids(self, character: str) -> list[int]:
         """An unknown character as its bytes, where the vocabulary has them."""
         if self.byte_ids:

@@ -29,7 +29,8 @@ from sitegauge.llm import tables
 from sitegauge.llm.pieces import MARK, Vocabulary, default_model, ends, units
 from sitegauge.llm.words import slices
 
-REMEMBERED = 400_000
+REMEMBERED = 20_000_000  # characters of remembered units, with 40 more for each
+LONG_UNIT = 200  # alternatives of longer units are not remembered
 _NEVER = float("inf")
 EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(EDIT))]))
@@ -37,23 +38,43 @@ ENCODED = ("doc_id {}, ids array<int>, score double, "
            "alternatives array<struct<score:double,edits:array<struct<start:int,stop:int,ids:array<int>>>>>, exact boolean")
 
 
-def best_segmentations(vocabulary: Vocabulary, unit: str) -> Iterator[tuple[float, list[int]]]:
-    """Segmentations of a unit as (score, ids), best first."""
+def best_segmentations(vocabulary: Vocabulary, unit: str, count: int) -> Iterator[tuple[float, list[int]]]:
+    """The ``count`` best segmentations of a unit as (score, ids), best first.
+
+    The search goes on with the best piece until it reaches the start.  All other pieces on
+    the way are detours, of which no more than ``count`` can matter.  Built ends are
+    chains of links, so they share what they have in common.
+    """
     lattice = [[], *(pieces for _, pieces in ends(vocabulary, unit))]
     best = [0.0]
     for end in range(1, len(lattice)):
         best.append(max(best[end - piece[0]] + piece[1] for piece in lattice[end]))
-    # estimated loss, lengths from the end (settles ties), score of the built end, position, ids from the end
-    heap = [(-best[-1], (), 0.0, len(unit), ())]
-    while heap:
-        cost, lengths, built, at, ids = heapq.heappop(heap)
-        if not at:
-            yield -cost, [k for part in reversed(ids) for k in part]
-            continue
-        for length, weight, piece_id in lattice[at]:
-            part = (piece_id,) if piece_id >= 0 else tuple(vocabulary.unknown_ids(unit[at - 1].replace(" ", MARK)))
-            heapq.heappush(heap, (-(best[at - length] + weight + built), (*lengths, -length), built + weight,
-                                  at - length, (*ids, part)))
+    # estimated loss, detours taken (settles ties: the longer last piece first), score of the built end, position, chain
+    heap = [(-best[-1], (), 0.0, len(unit), None)]
+    for _ in range(count):
+        if not heap:
+            return
+        cost, taken, built, at, chain = heapq.heappop(heap)
+        detours = []
+        while at:
+            top = None
+            for piece in lattice[at]:
+                length, weight, _ = piece
+                if top is None and best[at - length] + weight == best[at]:
+                    top = piece
+                else:
+                    detours.append((-(best[at - length] + weight + built), (*taken, (at, -length)), built + weight,
+                                    at - length, (at, piece, chain)))
+            if len(detours) > 100 * count:
+                detours = heapq.nsmallest(count, detours)
+            chain, built, at = (at, top, chain), built + top[1], at - top[0]
+        for detour in heapq.nsmallest(count, detours):
+            heapq.heappush(heap, detour)
+        ids = []
+        while chain:
+            end, (_, _, piece_id), chain = chain
+            ids.extend([piece_id] if piece_id >= 0 else vocabulary.unknown_ids(unit[end - 1].replace(" ", MARK)))
+        yield -cost, ids
 
 
 class Units(dict):
@@ -61,11 +82,24 @@ class Units(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.held = vocabulary, 0
 
     def __missing__(self, unit: str) -> tuple[bytes, int, float, float]:
-        if len(self) >= REMEMBERED:
+        parts = self.vocabulary.independent(unit)
+        if len(parts) > 1:
+            packed, counts, scores, gaps = zip(*[self.get(part) or self._solved(part) for part in parts])
+            return self._kept(unit, (b"".join(packed), sum(counts), sum(scores), min(gaps)))
+        return self._solved(unit)
+
+    def _kept(self, unit: str, found: tuple[bytes, int, float, float]) -> tuple[bytes, int, float, float]:
+        self.held += 40 + len(unit)
+        if self.held > REMEMBERED:
             self.clear()
+            self.held = 0
+        self[unit] = found
+        return found
+
+    def _solved(self, unit: str) -> tuple[bytes, int, float, float]:
         # the best score to every position, the second-best one, and the last piece of the best way
         best, second, last = [0.0], [-_NEVER], [None]
         for end, pieces in ends(self.vocabulary, unit):
@@ -92,8 +126,7 @@ class Units(dict):
                 ids.extend(reversed(self.vocabulary.unknown_ids(unit[at - 1].replace(" ", MARK))))
             at -= length
         ids.reverse()
-        self[unit] = found = (array("i", ids).tobytes(), len(ids), best[-1], best[-1] - second[-1])
-        return found
+        return self._kept(unit, (array("i", ids).tobytes(), len(ids), best[-1], best[-1] - second[-1]))
 
 
 def _cheapest(options: list[tuple[float, int, int]], count: int) -> list[tuple[float, list[tuple[int, int]]]]:
@@ -125,8 +158,7 @@ class Encoder:
             self.written[k] = bytes([byte])
 
     def _others(self, unit: str) -> list[tuple[float, list[int]]]:
-        found = best_segmentations(self.vocabulary, unit)
-        return [way for way, _ in zip(found, range(self.n))][1:]
+        return list(best_segmentations(self.vocabulary, unit, self.n))[1:]
 
     def encode(self, text: str) -> tuple[np.ndarray, float, list[dict]]:
         """Ids, score, and the alternatives as edits."""
@@ -141,12 +173,12 @@ class Encoder:
         few = min(self.n - 1, len(gaps))
         limit = np.partition(gaps, few - 1)[few - 1]
         near = np.concatenate([np.flatnonzero(gaps < limit), np.flatnonzero(gaps == limit)[:few]])[:few]
-        options = [(scores[k] - way[0], int(k), choice)
-                   for k in near for choice, way in enumerate(self.others(parts[k]))]
+        ways = {k: (self.others if len(parts[k]) <= LONG_UNIT else self._others)(parts[k]) for k in near.tolist()}
+        options = [(scores[k] - way[0], k, choice) for k, found in ways.items() for choice, way in enumerate(found)]
         starts = np.cumsum(counts) - counts
         return ids, score, [
             {"score": score - loss, "edits": [
-                {"start": int(starts[k]), "stop": int(starts[k] + counts[k]), "ids": self.others(parts[k])[choice][1]}
+                {"start": int(starts[k]), "stop": int(starts[k] + counts[k]), "ids": ways[k][choice][1]}
                 for k, choice in picks]}
             for loss, picks in _cheapest(options, self.n - 1)]
 

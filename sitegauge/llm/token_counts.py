@@ -19,8 +19,8 @@ from sitegauge.llm import tables
 from sitegauge.llm.pieces import Vocabulary, default_model, ends, units
 from sitegauge.llm.words import slices
 
-#: units remembered by a task
-REMEMBERED = 300_000
+#: characters of the units that a task remembers, with 40 more for each
+REMEMBERED = 15_000_000
 
 
 class UnitCounts(dict):
@@ -28,11 +28,13 @@ class UnitCounts(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.held = vocabulary, 0
 
     def __missing__(self, unit: str) -> int:
-        if len(self) >= REMEMBERED:
+        self.held += 40 + len(unit)
+        if self.held > REMEMBERED:
             self.clear()
+            self.held = 0
         scores, counts, after_unknown = [0.0], [0], [False]
         for end, pieces in ends(self.vocabulary, unit):
             best, chosen = -float("inf"), None

@@ -1,13 +1,14 @@
 """Segmentations and token counts against the tokenizer library."""
 
 import random
+import time
 
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from sitegauge.llm import segmentation, token_counts
-from sitegauge.llm.pieces import Vocabulary, default_model
+from sitegauge.llm.pieces import Vocabulary, default_model, ends
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def test_alternatives_are_the_next_best(vocabulary, library):
     encoder = segmentation.Encoder(vocabulary, 6)
     for text in texts()[:80]:
         ids, score, others = encoder.encode(text)
-        whole = list(segmentation.best_segmentations(vocabulary, " " + text))[:6] if len(text) < 12 else []
+        whole = list(segmentation.best_segmentations(vocabulary, " " + text, 6)) if len(text) < 12 else []
         if whole:
             assert [score, *(o["score"] for o in others)] == pytest.approx([s for s, _ in whole])
         seen = {tuple(ids.tolist())}
@@ -62,6 +63,40 @@ def test_alternatives_are_the_next_best(vocabulary, library):
             assert library.decode(changed) == text
 
 
+def all_ways(vocabulary, unit):
+    """Score and ids of every segmentation, the best first; ties by the lengths of the last pieces, longest first."""
+    def ways(end):
+        if not end:
+            yield 0.0, (), []
+        for length, weight, piece in (lattice[end - 1][1] if end else ()):
+            ids = [piece] if piece >= 0 else vocabulary.unknown_ids(unit[end - 1].replace(" ", "▁"))
+            for score, lengths, before in ways(end - length):
+                yield score + weight, (-length, *lengths), before + ids
+    lattice = ends(vocabulary, unit)
+    return [(score, ids) for score, _, ids in sorted(ways(len(unit)), key=lambda way: (-way[0], way[1]))]
+
+
+def test_best_ways_equal_a_full_enumeration(vocabulary):
+    for text in ["the", " aaaaaaa", " banana", " é日x", " 0000", " thereof", " nananana", " ......."]:
+        want = all_ways(vocabulary, text)
+        assert list(segmentation.best_segmentations(vocabulary, text, 9)) == want[:9], text
+        assert segmentation.Units(vocabulary)[text][2:] == (want[0][0], want[0][0] - want[1][0] if want[1:] else float("inf"))
+
+
+def test_long_texts_without_spaces(vocabulary, library):
+    rng = random.Random(2)
+    for letters in ("abcdefABCDEF0123456789+/", "日本語の文章は空白を使わない"):
+        text = "".join(rng.choices(letters, k=50_000))
+        started = time.process_time()
+        ids, score, others = segmentation.Encoder(vocabulary, 4).encode(text)
+        assert time.process_time() - started < 20
+        assert len(others) == 3 and others[0]["score"] <= score
+        assert segmentation.Encoder(vocabulary, 1).decode(ids) == text
+        # the library adds scores in single precision, which is exact for short texts only
+        short = text[:1500]
+        assert segmentation.Encoder(vocabulary, 1).encode(short)[0].tolist() == library.encode(short)
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, "one two", 0), (3, "one two", 0), (None, "x", 0), (4, "word " * 50_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
