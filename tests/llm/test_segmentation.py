@@ -90,7 +90,8 @@ def test_long_texts_without_spaces(vocabulary, library):
         started = time.process_time()
         ids, score, others = segmentation.Encoder(vocabulary, 4).encode(text)
         assert time.process_time() - started < 20
-        assert len(others) == 3 and others[0]["score"] <= score
+        # the vocabulary has no pieces of two of the Japanese characters, so there is one way only
+        assert len(others) == (3 if letters.isascii() else 0) and all(other["score"] <= score for other in others)
         assert segmentation.Encoder(vocabulary, 1).decode(ids) == text
         # the library adds scores in single precision, which is exact for short texts only
         short = text[:1500]
