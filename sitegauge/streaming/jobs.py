@@ -204,27 +204,30 @@ def storage_stream(spark: SparkSession, folder: str, max_files: int | None = 1)
 # -- pending events spread over time buckets ------------------------------------------------------
 
 BUCKET_SECONDS = 3600
+SLICES = 60  # of a bucket, applied one at a time
 
 
 class BucketedFold(StatefulProcessor):
     """Per visitor: pending events kept per time bucket, applied when a bucket closes.
 
-    Each bucket's events are one entry of a map state (a separate row in the
-    state store), with an event-time timer at the bucket's end; when the
-    watermark passes it the bucket can receive no more events, so its events
-    are applied in ``(ts, event_id)`` order and the entry is dropped.  Timers
-    fire in time order, so buckets are applied in order.  A visitor with a
-    large share of the log thus holds many small entries, never its whole
-    lateness window in one value, and only the fold state stays behind.
+    A micro-batch adds its events as new entries of a map state, one for each slice
+    of a bucket, and leaves earlier entries alone; ``parts`` counts the entries of
+    every slice.  An event-time timer fires at the bucket's end, when it can receive no
+    more events.  Its slices are then applied one after the other, in ``(ts, event_id)``
+    order, and dropped.  Timers fire in time order, so buckets are applied in order.
+    A visitor with a large share of the log thus holds many small entries, of which
+    one slice is in memory at a time, and only the fold state stays behind.
     """
 
     def __init__(self, rule: Rule, bucket_seconds: int = BUCKET_SECONDS):
         self.rule = rule
         self.bucket_ms = bucket_seconds * 1000
+        self.slice_us = max(self.bucket_ms * 1000 // SLICES, 1)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pending = handle.getMapState("pending", "bucket long", "events string")
+        self.pending = handle.getMapState("pending_parts", "slice long, part int", "events string")
+        self.parts = handle.getMapState("parts", "bucket long", "counts string")
         self.fold = handle.getValueState("fold", "fold string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
@@ -233,39 +236,49 @@ class BucketedFold(StatefulProcessor):
             for _ in rows:
                 pass
             return iter([])
-        by_bucket: dict[int, list[dict]] = {}
+        arrived: dict[int, dict[int, list[dict]]] = {}
         for pdf in rows:
             for e in _event_rows(pdf, int(visitor)):
-                by_bucket.setdefault(e["ts_us"] // 1000 // self.bucket_ms, []).append(e)
-        for bucket, events in by_bucket.items():
-            held = self.pending.getValue((bucket,)) if self.pending.containsKey((bucket,)) else None
-            if held is not None:
-                events = json.loads(held[0]) + events
+                slices = arrived.setdefault(e["ts_us"] // 1000 // self.bucket_ms, {})
+                slices.setdefault(e["ts_us"] // self.slice_us, []).append(e)
+        for bucket, slices in arrived.items():
+            if self.parts.containsKey((bucket,)):
+                counts = json.loads(self.parts.getValue((bucket,))[0])
             else:
+                counts = {}
                 self.handle.registerTimer((bucket + 1) * self.bucket_ms)
-            self.pending.updateValue((bucket,), (json.dumps(events),))
+            for k, events in slices.items():
+                part = counts.get(str(k), 0)
+                self.pending.updateValue((k, part), (json.dumps(events),))
+                counts[str(k)] = part + 1
+            self.parts.updateValue((bucket,), (json.dumps(counts),))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         bucket = expiredTimerInfo.getExpiryTimeInMs() // self.bucket_ms - 1
-        if not self.pending.containsKey((bucket,)):
-            return iter([])
-        events = json.loads(self.pending.getValue((bucket,))[0])
-        self.pending.removeKey((bucket,))
-        events.sort(key=lambda e: (e["ts_us"], e["event_id"]))
+        if not self.parts.containsKey((bucket,)):
+            return
+        counts = json.loads(self.parts.getValue((bucket,))[0])
         acc = json.loads(self.fold.get()[0]) if self.fold.exists() else self.rule.initial()
-        out: list[dict] = []
-        for e in events:
-            if self.rule.accepts(e["event_type"], e["target"]):
-                out.extend(self.rule.apply(acc, e))
+        for k in sorted(map(int, counts)):
+            events = []
+            for part in range(counts[str(k)]):
+                events.extend(json.loads(self.pending.getValue((k, part))[0]))
+                self.pending.removeKey((k, part))
+            events.sort(key=lambda e: (e["ts_us"], e["event_id"]))
+            out = [row for e in events if self.rule.accepts(e["event_type"], e["target"])
+                   for row in self.rule.apply(acc, e)]
+            if out:
+                yield self._frame(out)
+        self.parts.removeKey((bucket,))
         self.fold.update((json.dumps(acc),))
-        if not out:
-            return iter([])
+
+    def _frame(self, out: list[dict]) -> pd.DataFrame:
         pdf = pd.DataFrame(out, columns=self.rule.output_schema.fieldNames())
         for f in self.rule.output_schema.fields:
             if isinstance(f.dataType, T.TimestampType):
                 pdf[f.name] = pd.to_datetime(pdf[f.name], unit="us")
-        return iter([pdf])
+        return pdf
 
     def close(self) -> None:
         pass

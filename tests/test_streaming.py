@@ -6,7 +6,10 @@ The event logs below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sitegauge.plans import events as E
@@ -72,6 +75,61 @@ def test_menu_fold_holds_state_between_batches(spark, tmp_path):
     assert got == {2: True, 7: True}
 
 
+class Memory:
+    """State of one visitor kept in dictionaries, with the writes it receives."""
+
+    def __init__(self):
+        self.states, self.timers, self.written = {}, [], []
+
+    def getMapState(self, name, *_):
+        memory, values = self, self.states.setdefault(name, {})
+
+        class Map:
+            containsKey, getValue, removeKey = values.__contains__, values.__getitem__, values.pop
+
+            def updateValue(self, key, value):
+                memory.written.append((name, value[0]))
+                values[key] = value
+        return Map()
+
+    def getValueState(self, name, *_):
+        values = self.states.setdefault(name, {})
+
+        class Value:
+            def exists(self):
+                return 0 in values
+
+            def get(self):
+                return values[0]
+
+            def update(self, value):
+                values[0] = value
+        return Value()
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+
+def test_a_batch_writes_only_its_new_events():
+    memory, fold = Memory(), J.BucketedFold(MenuState())
+    fold.init(memory)
+    columns = [f.name for f in INTERACTIONS.fields]
+    log = [event(k, 7, (k * 37) % 50, "menu_toggle") for k in range(1, 41)]
+    for start in range(0, 40, 10):
+        memory.written.clear()
+        rows = pd.DataFrame(log[start:start + 10], columns=columns)
+        assert list(fold.handleInputRows((7,), iter([rows]), None)) == []
+        held = [e["event_id"] for name, text in memory.written if name == "pending_parts" for e in json.loads(text)]
+        assert sorted(held) == list(range(start + 1, start + 11))
+    [timer] = memory.timers
+    out = list(fold.handleExpiredTimer((7,), None, SimpleNamespace(getExpiryTimeInMs=lambda: timer)))
+    assert len(out) > 10  # the hour is released in parts
+    order = [e[0] for e in sorted(log, key=lambda e: (e[4], e[0]))]
+    got = pd.concat(out)
+    assert list(zip(got["event_id"], got["is_open"])) == [(k, n % 2 == 0) for n, k in enumerate(order)]
+    assert not memory.states["pending_parts"] and not memory.states["parts"]
+
+
 def test_first_arrival_is_emitted_once(spark, tmp_path):
     src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
     for rows in FILES:
