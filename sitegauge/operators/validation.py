@@ -87,12 +87,17 @@ def with_errors(df: DataFrame, rules: tuple[FieldRule, ...] = CONTACT_FORM) -> D
     return df.withColumn("errors", labels).withColumn("accepted", F.size("errors") == 0)
 
 
-def payload(rules: tuple[FieldRule, ...] = CONTACT_FORM) -> Column:
-    """JSON body the form posts: sanitized values, line breaks normalized, trimmed."""
+def posted_values(rules: tuple[FieldRule, ...] = CONTACT_FORM) -> list[tuple[str, Column]]:
+    """Field names with the values the form posts: sanitized, line breaks normalized, trimmed."""
     fields = []
     for r in rules:
         v = sanitized(F.col(r.field), r.kind)
         if r.kind == "textarea":
             v = normalize_newlines(v)
         fields.append((r.field, js_trim(F.coalesce(v, F.lit("")))))
-    return json_object(fields)
+    return fields
+
+
+def payload(rules: tuple[FieldRule, ...] = CONTACT_FORM) -> Column:
+    """JSON body the form posts."""
+    return json_object(posted_values(rules))

@@ -1,4 +1,4 @@
-"""File-system checks through Spark's Hadoop configuration.
+"""Saved tables, and file-system checks through Spark's Hadoop configuration.
 
 Works for any file system the cluster is configured for (HDFS, object
 stores, local files), because it goes through the session's Hadoop
@@ -8,8 +8,11 @@ stores, local files), because it goes through the session's Hadoop
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from sitegauge.session import work_root
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -51,6 +54,17 @@ def job_folder(base: str, job: str, source: str) -> str:
     return f"{base.rstrip('/')}/sitegauge/{job}/{digest}"
 
 
+def write_table(df: DataFrame, job: str, source: str, path: str | None = None) -> DataFrame:
+    """``df`` saved as a Parquet table and read from there.
+
+    The table lies at ``path``, by default in a new folder under the session's work folder.
+    """
+    spark = df.sparkSession
+    path = path or f"{job_folder(work_root(spark), job, source)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     fs, hpath = _fs_and_path(spark, path)

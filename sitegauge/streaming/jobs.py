@@ -115,17 +115,21 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, output_mode: str =
 
 # -- first arrivals -----------------------------------------------------------------------------
 
-def first_arrivals(events: DataFrame, event_type: str, threshold: float) -> DataFrame:
+def first_arrivals(events: DataFrame, event_type: str, threshold: float,
+                   forget_after: str | None = None) -> DataFrame:
     """One row per (visitor, target), emitted on its first qualifying arrival.
 
     The de-duplication state remembers every emitted key, so a key never
-    fires again, also across restarts.
+    fires again, also across restarts.  With ``forget_after`` (an interval such as
+    ``90 days``) keys are dropped once the event time is so far past them, which
+    bounds the state; a later arrival of the same key then fires again.
     """
     qualifying = events.filter((F.col("event_type") == event_type) & F.col("target").isNotNull()
                                & (F.col("ratio") >= threshold))
-    return (qualifying.dropDuplicates(["visitor_id", "target"])
-            .select("visitor_id", "target", F.col("ts").alias("first_ts"),
-                    F.col("event_id").alias("first_event_id")))
+    keys = ["visitor_id", "target"]
+    first = (qualifying.withWatermark("ts", forget_after).dropDuplicatesWithinWatermark(keys)
+             if forget_after else qualifying.dropDuplicates(keys))
+    return first.select(*keys, F.col("ts").alias("first_ts"), F.col("event_id").alias("first_event_id"))
 
 
 # -- ingestion ------------------------------------------------------------------------------------

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from sitegauge.functions import urls
 from sitegauge.functions.text import decimal_number, is_blank, js_trim, json_string, plain_decimal
 from sitegauge.functions.time import utc_date
 
@@ -47,3 +48,22 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert df.select(F.to_date("ts")).first()[0] == dt.date(2026, 2, 28)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_references_are_resolved_as_the_standard_says(spark):
+    # the examples of RFC 3986, section 5.4, for the base http://a/b/c/d;p?q, without fragments
+    cases = {
+        "g:h": "g:h", "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g",
+        "//g": "http://g", "?y": "http://a/b/c/d;p?y", "g?y": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q",
+        "g#s": "http://a/b/c/g", "g?y#s": "http://a/b/c/g?y", ";x": "http://a/b/c/;x", "g;x": "http://a/b/c/g;x",
+        "": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "./": "http://a/b/c/", "..": "http://a/b/", "../": "http://a/b/",
+        "../g": "http://a/b/g", "../..": "http://a/", "../../g": "http://a/g", "../../../g": "http://a/g",
+        "/./g": "http://a/g", "/../g": "http://a/g", "g.": "http://a/b/c/g.", "..g": "http://a/b/c/..g",
+        "./../g": "http://a/b/g", "./g/.": "http://a/b/c/g/", "g/./h": "http://a/b/c/g/h", "g/../h": "http://a/b/c/h",
+        "g;x=1/../y": "http://a/b/c/y", "g?y/../x": "http://a/b/c/g?y/../x", "http:g": "http:g",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "reference string")
+    found = df.select("reference", urls.resolved(F.col("reference"), F.lit("http://a/b/c/d;p?q")).alias("url")).collect()
+    assert {r.reference: r.url for r in found} == cases
+    df = spark.createDataFrame([("HTTPS://Site.Example?Q#x",), ("http://a/B/#",), (None,)], "url string")
+    assert [r[0] for r in df.select(urls.address(F.col("url"))).collect()] == ["https://site.example/?Q", "http://a/B/", None]

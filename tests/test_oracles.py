@@ -7,7 +7,7 @@ import math
 import pytest
 
 from helpers import assert_same, duck
-from sitegauge.plans import contact, events, ingest, preferences
+from sitegauge.plans import contact, events, ingest, leads, preferences
 
 CASES = [
     (events.billing_changes, events.BILLING_CHANGES_SQL),
@@ -38,6 +38,7 @@ CASES = [
     (contact.submission_status, contact.SUBMISSION_STATUS_SQL),
     (contact.rejection_summary, contact.REJECTION_SUMMARY_SQL),
     (contact.delivery_latency_daily, contact.DELIVERY_LATENCY_DAILY_SQL),
+    (leads.pricing_to_contact, leads.PRICING_TO_CONTACT_SQL),
 ]
 
 

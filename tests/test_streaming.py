@@ -141,6 +141,20 @@ def test_first_arrival_is_emitted_once(spark, tmp_path):
     assert got == [(8, "hero", 9)]
 
 
+def test_first_arrivals_expire_only_if_asked(spark, tmp_path):
+    day = 24 * 60
+    src = str(tmp_path / "src")
+    for k, minutes in enumerate([0, 5, 30 * day, 31 * day, 60 * day]):
+        visitor = 8 if k in (0, 1, 4) else 9  # the others only move the time on
+        write_file(spark, src, [event(k, visitor, minutes, "reveal", target="hero", ratio=0.9)])
+        for name, limit in (("kept", None), ("bounded", "7 days")):
+            J.run_available(J.first_arrivals(J.event_stream(spark, src), "reveal", 0.2, limit),
+                            str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
+    fired = {name: sorted(r.first_event_id for r in spark.read.parquet(str(tmp_path / name)).where("visitor_id = 8").collect())
+             for name in ("kept", "bounded")}
+    assert fired == {"kept": [0], "bounded": [0, 4]}
+
+
 def test_current_preferences_stream_last_write_wins(spark, tmp_path):
     src, ck, log = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "log")
     t = EPOCH
