@@ -1,10 +1,10 @@
 """Passages that occur in several documents, by hashing runs of sentences and lines.
 
 A unit ends at a full stop, exclamation or question mark, or at a line's end.  It
-is compared in lower case with single spaces.  Fewer than eight words repeat by
-chance, so shorter units are joined with their neighbours: from each unit on, and
-back from each unit, the shortest run of units with eight words is hashed.  These
-runs cover every sequence of whole units with eight words or more that two places
+is compared in lower case with single spaces.  Shorter units than twenty words are common
+phrases, standard notices or chance, so they are joined with their neighbours: from each
+unit on, and back from each unit, the shortest run of units with twenty words is hashed.
+These runs cover every sequence of whole units with twenty words or more that two places
 have in common, to its first and last unit.
 
 Digests are grouped over all documents; the occurrence in the document with the
@@ -30,7 +30,7 @@ from sitegauge.llm import tables
 from sitegauge.llm.words import slices
 
 UNIT = re.compile(r"[^\n.!?]+[.!?]*")
-LEAST_WORDS = 8
+LEAST_WORDS = 20
 UNITS = "doc_id long, h0 long, h1 long, start int, stop int, again boolean"
 
 
