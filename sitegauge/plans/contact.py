@@ -18,6 +18,7 @@ from sitegauge.sources import storage
 from sitegauge.sources.delivery import ScriptedTransport, deliver
 from sitegauge.sources.page_scan import scan_pages
 from sitegauge.sources.tables import read_table
+from sitegauge.sources.versioned import MergedTable, newest_rows
 
 FIELDS = ["submission_id", "name", "email", "message"]
 
@@ -288,45 +289,37 @@ def validate_by_page_form(spark: SparkSession, root: str) -> DataFrame:
 
 # -- merging the delivery log in batches -----------------------------------------------------------
 
-def merge_status_batch(table, submissions_df: DataFrame, batch: DataFrame) -> int:
-    """Merge one batch of the delivery log into a versioned status table.
+def attempt_table(spark: SparkSession, path: str) -> MergedTable:
+    """What a status report needs of the delivery log, at ``path``, kept by batches of the log.
 
-    Each snapshot holds the status table and the attempt ids it added (the
-    ids of all snapshots together are the attempts merged so far), so a
-    repeated batch adds nothing and batch order does not matter: the attempt
-    count only grows by unseen ids and the latest attempt is a max.
-    Returns the committed version.
+    ``latest`` has the last attempt of every submission, ``attempts`` the ids of all
+    attempts, which only their count needs.
     """
-    spark = batch.sparkSession
-    state = table.read("status")
-    seen = table.read_all("attempt_ids")
-    if state is None:
-        split = with_errors(submissions_df, CONTACT_FORM)
-        state = split.select(
-            "submission_id", "accepted", F.lit(0).cast("long").alias("attempts"),
-            F.lit(None).cast("struct<attempted_at:timestamp,attempt_id:bigint,http_status:int>")
-            .alias("last"))
-        seen = spark.createDataFrame([], "attempt_id long")
-    known = state.select("submission_id")
-    fresh = (batch.dropDuplicates(["attempt_id"])
-             .join(seen, "attempt_id", "left_anti")
-             .join(known, "submission_id", "left_semi"))
-    delta = fresh.groupBy("submission_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct("attempted_at", "attempt_id", "http_status")).alias("_last"))
-    merged = (state.join(delta, "submission_id", "left")
-              .select("submission_id", "accepted",
-                      (F.col("attempts") + F.coalesce(F.col("_n"), F.lit(0))).alias("attempts"),
-                      F.greatest(F.col("last"), F.col("_last")).alias("last")))
-    return table.commit({"status": merged, "attempt_ids": fresh.select("attempt_id")})
-
-
-def status_table_view(state: DataFrame) -> DataFrame:
-    """The status table as reported: ``submission_id, status, attempts, last_attempt_at``."""
-    last = F.col("last")
+    return MergedTable(spark, path, {
+        "latest": newest_rows(["submission_id"], ["attempted_at", "attempt_id"]),
+        "attempts": DataFrame.distinct})
+
+
+def merge_status_batch(table: MergedTable, batch: DataFrame, number: int | None = None) -> None:
+    """Merge one batch of the delivery log into the table.
+
+    Attempts that the table has already change nothing, and batches may come in any order.
+    """
+    table.append({"latest": batch.select("submission_id", "attempted_at", "attempt_id", "http_status"),
+                  "attempts": batch.select("submission_id", "attempt_id")}, number)
+
+
+def status_table_view(table: MergedTable, submissions_df: DataFrame) -> DataFrame:
+    """``submission_id, status, attempts, last_attempt_at`` of every submission, also without attempts.
+
+    Attempts of unknown submissions stay in the table and count once their submission is there.
+    """
+    counts = table.read("attempts").groupBy("submission_id").agg(F.count("*").alias("attempts"))
     status = (F.when(~F.col("accepted"), F.lit("rejected"))
-              .when(F.col("attempts") == 0, F.lit("sending"))
-              .when(last["http_status"].between(200, 299), F.lit("sent"))
+              .when(F.col("attempts").isNull(), F.lit("sending"))
+              .when(F.col("http_status").between(200, 299), F.lit("sent"))
               .otherwise(F.lit("failed")))
-    return state.select("submission_id", status.alias("status"), "attempts",
-                        last["attempted_at"].alias("last_attempt_at"))
+    known = with_errors(submissions_df, CONTACT_FORM).select("submission_id", "accepted")
+    return (known.join(counts, "submission_id", "left").join(table.read("latest"), "submission_id", "left")
+            .select("submission_id", status.alias("status"), F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                    F.col("attempted_at").alias("last_attempt_at")))

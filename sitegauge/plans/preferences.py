@@ -16,6 +16,7 @@ from sitegauge.operators.sequence import BUCKET, DEFAULT_BUCKET_SECONDS, Sequenc
 from sitegauge.session import work_root
 from sitegauge.sources.storage import job_folder
 from sitegauge.sources.tables import read_table
+from sitegauge.sources.versioned import MergedTable, newest_rows
 
 THEME_KEY = "theme"
 
@@ -170,39 +171,31 @@ FROM k LEFT JOIN visitors v ON v.visitor_id = k.visitor_id
 """
 
 
-def merge_preferences_batch(table, batch: DataFrame) -> int:
-    """Merge one batch of storage writes into a versioned current-preferences table.
+def preference_table(spark: SparkSession, path: str) -> MergedTable:
+    """A table of current preferences at ``path``, kept by batches of storage writes.
 
-    Each snapshot holds the table and the write ids it added; the ids of all
-    snapshots together are the writes merged so far.  Unseen writes are
-    aggregated per (visitor, key) and combined with the stored rows by count
-    and by the greater ``(written_at, write_id)``, so repeated batches change
-    nothing and batch order does not matter.  Returns the committed version.
+    ``latest`` has the winning write of every (visitor, key), ``writes`` the ids of all
+    writes, which only their count needs.
     """
-    spark = batch.sparkSession
-    state = table.read("table")
-    seen = table.read_all("write_ids")
-    if state is None:
-        state = spark.createDataFrame(
-            [], "visitor_id long, storage_key string, writes long, "
-                "w struct<written_at:timestamp,write_id:bigint,value:string>")
-        seen = spark.createDataFrame([], "write_id long")
-    fresh = batch.dropDuplicates(["write_id"]).join(seen, "write_id", "left_anti")
-    delta = fresh.groupBy("visitor_id", "storage_key").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct("written_at", "write_id", "value")).alias("_w"))
-    merged = state.join(delta, ["visitor_id", "storage_key"], "full_outer").select(
-        "visitor_id", "storage_key",
-        (F.coalesce(F.col("writes"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("writes"),
-        F.greatest(F.col("w"), F.col("_w")).alias("w"))
-    return table.commit({"table": merged, "write_ids": fresh.select("write_id")})
-
-
-def preference_table_view(state: DataFrame) -> DataFrame:
-    """The merged table as reported: the winning write and the merged write count."""
-    return state.select("visitor_id", "storage_key", F.col("w.value").alias("value"),
-                        F.col("w.written_at").alias("written_at"),
-                        F.col("w.write_id").alias("write_id"), "writes")
+    return MergedTable(spark, path, {
+        "latest": newest_rows(["visitor_id", "storage_key"], ["written_at", "write_id"]),
+        "writes": DataFrame.distinct})
+
+
+def merge_preferences_batch(table: MergedTable, batch: DataFrame, number: int | None = None) -> None:
+    """Merge one batch of storage writes into the table.
+
+    Writes that the table has already change nothing, and batches may come in any order.
+    """
+    table.append({"latest": batch.select("visitor_id", "storage_key", "written_at", "write_id", "value"),
+                  "writes": batch.select("visitor_id", "storage_key", "write_id")}, number)
+
+
+def preference_table_view(table: MergedTable) -> DataFrame:
+    """The table as reported: the winning write and the number of distinct writes."""
+    keys = ["visitor_id", "storage_key"]
+    counts = table.read("writes").groupBy(*keys).agg(F.count("*").alias("writes"))
+    return table.read("latest").join(counts, keys).select(*keys, "value", "written_at", "write_id", "writes")
 
 
 PREFERENCES_UPSERT_SQL = """

@@ -7,9 +7,8 @@ and restarted from its checkpoint without emitting a row twice:
 
 * append-only results go to the Parquet file sink, which commits each batch
   exactly once through its own log;
-* tables that change (current preferences, daily counts, intake status)
-  are written by ``foreachBatch`` into a folder per batch id, overwritten if
-  the batch is replayed; readers take the newest row per key.
+* tables that change (current preferences, daily counts) are merged tables, to which
+  ``foreachBatch`` adds every batch once; readers get the newest row per key.
 
 Event-time rules (the active cadence, the open menu) must see each
 visitor's events in ``(ts, event_id)`` order although they arrive out of
@@ -38,6 +37,7 @@ from sitegauge.plans.contact import intake_report
 from sitegauge.plans.ingest import KNOWN_EVENT_TYPES
 from sitegauge.sources.delivery import deliver
 from sitegauge.sources.tables import CONTACT_SUBMISSIONS, INTERACTIONS, STORAGE_WRITES
+from sitegauge.sources.versioned import MergedTable, newest_rows
 from sitegauge.streaming.rules import Rule
 
 END_OF_INPUT = "__end_of_input__"
@@ -47,6 +47,8 @@ END_EVENT_ID = -1
 END_TS = "2200-01-01 00:00:00"
 DEFAULT_DELAY = "30 days"
 VISITOR_SHARDS = 32  # parts of a day's visitors that are counted apart
+#: what daily counts are kept by
+COUNTED_BY = ["day", "event_type", "shard"]
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -148,12 +150,12 @@ def ingest_streams(events: DataFrame, delay: str = DEFAULT_DELAY) -> tuple[DataF
 
 # -- tables kept current by foreachBatch ----------------------------------------------------------
 
-def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key of a changelog written one folder per batch id."""
-    values = [c for c in changelog.columns if c not in keys + ["batch_id"]]
-    newest = F.max(F.struct(F.col("batch_id"), F.struct(*values).alias("row")))
-    out = changelog.groupBy(*keys).agg(newest.alias("_n"))
-    return out.select(*keys, "_n.row.*")
+def changelog(spark: SparkSession, folder: str, keys: list[str]) -> MergedTable:
+    """The newest row of every key, from the rows that micro-batches report as changed.
+
+    Earlier batches are compacted, so reading costs what the table holds, not its history.
+    """
+    return MergedTable(spark, folder, {"rows": newest_rows(keys, ["batch_id"])})
 
 
 def preference_updates(writes: DataFrame) -> DataFrame:
@@ -164,10 +166,10 @@ def preference_updates(writes: DataFrame) -> DataFrame:
                     F.col("_w.written_at").alias("written_at")))
 
 
-def changelog_writer(folder: str):
-    """foreachBatch handler writing each batch to ``folder/batch_id=N`` (replay-safe)."""
+def changelog_writer(table: MergedTable):
+    """foreachBatch handler that adds each batch to ``table`` once, also when it is replayed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        table.append({"rows": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))}, batch_id)
     return write
 
 
@@ -356,7 +358,7 @@ def daily_counts_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFr
         DailyCounts(), DAILY_COUNTS, "Update", "None")
 
 
-def daily_counts(changelog: DataFrame) -> DataFrame:
+def daily_counts(table: MergedTable) -> DataFrame:
     """Current counts per (day, event type) from the saved updates of all shards."""
-    return (latest_per_key(changelog, ["day", "event_type", "shard"]).groupBy("day", "event_type")
+    return (table.read("rows").groupBy("day", "event_type")
             .agg(F.sum("events").alias("events"), F.sum("visitors").alias("visitors")))

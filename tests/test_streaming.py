@@ -156,7 +156,8 @@ def test_first_arrivals_expire_only_if_asked(spark, tmp_path):
 
 
 def test_current_preferences_stream_last_write_wins(spark, tmp_path):
-    src, ck, log = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "log")
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    log = J.changelog(spark, str(tmp_path / "log"), ["visitor_id", "storage_key"])
     t = EPOCH
     batches = [
         [(1, 5, "theme", "dark", t + dt.timedelta(seconds=10))],
@@ -167,13 +168,14 @@ def test_current_preferences_stream_last_write_wins(spark, tmp_path):
         write_file(spark, src, rows, STORAGE_WRITES)
         J.run_batches(J.preference_updates(J.storage_stream(spark, src)),
                       J.changelog_writer(log), ck, output_mode="update")
-    got = J.latest_per_key(spark.read.parquet(log), ["visitor_id", "storage_key"]).collect()
+    got = log.read("rows").collect()
     assert [(r.visitor_id, r.storage_key, r.value) for r in got] == [(5, "theme", "")]
-    assert spark.read.parquet(log).filter(F.col("batch_id") == 1).count() == 1
+    assert [r.batch_id for r in got] == [1] and [run.last for run in log.runs()] == [0, 1]
 
 
 def test_daily_counts_update_days_already_reported(spark, tmp_path):
-    src, ck, log = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "log")
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    log = J.changelog(spark, str(tmp_path / "log"), J.COUNTED_BY)
     batches = [
         [event(1, 7, 10, "page_load"), event(2, 8, 20, "page_load")],
         # a replay of event 1, a late event for the same day, and a new day
@@ -185,7 +187,7 @@ def test_daily_counts_update_days_already_reported(spark, tmp_path):
         J.run_batches(J.daily_counts_stream(J.event_stream(spark, src)),
                       J.changelog_writer(log), ck, output_mode="update")
     got = sorted((r.day.isoformat(), r.events, r.visitors) for r in
-                 J.daily_counts(spark.read.parquet(log)).collect())
+                 J.daily_counts(log).collect())
     assert got == [("2026-03-01", 3, 2), ("2026-03-02", 1, 1)]
 
 
