@@ -7,9 +7,11 @@ of both occurring together, so that an insult can count for more beside the ment
 of a group than alone.
 
 The model is fitted in one task, on at most ``SAMPLE`` labelled documents chosen by
-a hash of their id.  It holds the ``TERMS`` terms whose frequency differs most
-between toxic and other documents, if the difference is significant, so its size is
-bounded; every document is scored on its whole text.
+a hash of their id.  It holds the terms whose frequency differs significantly
+between toxic and other documents, and those that tell nothing alone but do so in a
+pair: a first model of the former is fitted, and pairs that explain what it gets wrong
+bring in their terms.  Pairs are sought among the ``PAIRED`` most frequent terms, as
+rarer ones seldom meet.  Every document is scored on its whole text.
 
 Null and empty texts have no term and score what the model's constant gives.  With
 no labelled document all scores are 0.  Repeated rows are scored as they come.
@@ -27,11 +29,13 @@ from pyspark.sql import functions as F
 from sitegauge.llm import tables
 from sitegauge.llm.words import MARKS, WordHasher, slices
 
-SAMPLE, TERMS, FACTORS = 20_000, 8_192, 8
+SAMPLE, PAIRED, FACTORS = 20_000, 2_048, 8
 BUCKETS = 1 << 20
 THRESHOLD = 0.7
 #: chi-squared value from which a term's frequency differs significantly, as thousands are tested
 SIGNIFICANT = 25
+#: the same for a pair, as millions are tested
+SIGNIFICANT_PAIR = 45
 EPOCHS, BATCH, RATE, DECAY = 30, 256, 0.3, 1e-4
 
 
@@ -76,7 +80,7 @@ class Machine:
         balance = np.where(labels == 1, max(1.0, (1 - share) / share), 1.0)
         random = np.random.default_rng(7)
         starts = np.searchsorted(texts, np.arange(len(labels) + 1))
-        past_weights, past_factors = np.full(len(self.terms), 1e-6), np.full(self.factors.shape, 1e-6)
+        past_bias, past_weights, past_factors = 1e-6, np.full(len(self.terms), 1e-6), np.full(self.factors.shape, 1e-6)
         for _ in range(EPOCHS):
             order = random.permutation(len(labels))
             for first in range(0, len(order), BATCH):
@@ -86,6 +90,8 @@ class Machine:
                 index = at[np.repeat(starts[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
                 margin, sums = self.margins(index, own, len(rows))
                 wrong = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[rows]) * balance[rows] / len(rows)
+                past_bias += wrong.sum()**2
+                self.bias -= RATE * wrong.sum() / np.sqrt(past_bias)
                 step = np.bincount(index, wrong[own], len(self.terms)) + DECAY * self.weights / len(rows)
                 past_weights += step**2
                 self.weights -= RATE * step / np.sqrt(past_weights)
@@ -106,6 +112,33 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["toxic", "terms"])
 
 
+def terms_in_pairs(terms: np.ndarray, texts: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Frequent terms of pairs whose texts are toxic more or less often than their margins let expect.
+
+    What a margin lets expect is the share of toxic texts among those of similar margin.
+    """
+    order = np.argsort(margins, kind="stable")
+    group = np.searchsorted(np.unique(margins[order[::max(len(order) // 20, 1)]]), margins, side="right")
+    expected = (np.bincount(group, labels) / np.maximum(np.bincount(group), 1))[group]
+    chosen, count = np.unique(terms, return_counts=True)
+    frequent = np.sort(chosen[np.argsort(-count, kind="stable")[:PAIRED]])
+    at = np.minimum(np.searchsorted(frequent, terms), len(frequent) - 1)
+    has = frequent[at] == terms
+    at, texts = at[has], texts[has]
+    excess, spread = np.zeros((2, len(frequent), len(frequent)), np.float32)
+    for first in range(0, len(labels), 4096):
+        part = slice(*np.searchsorted(texts, (first, first + 4096)))
+        rows = slice(first, first + 4096)
+        there = np.zeros((len(labels[rows]), len(frequent)), np.float32)
+        there[texts[part] - first, at[part]] = 1
+        excess += there.T @ (there * (labels - expected)[rows, None].astype(np.float32))
+        spread += there.T @ (there * (expected * (1 - expected))[rows, None].astype(np.float32))
+    # at least one text's worth of spread, so that a few surprises are no evidence
+    telling = excess**2 >= SIGNIFICANT_PAIR * np.maximum(spread, 1)
+    np.fill_diagonal(telling, False)
+    return frequent[telling.any(axis=1)]
+
+
 def _fitted(table: pa.Table) -> pa.Table:
     labels = table.column("toxic").to_numpy().astype(float)
     lists = table.column("terms").combine_chunks()
@@ -115,10 +148,17 @@ def _fitted(table: pa.Table) -> pa.Table:
     with_toxic = np.bincount(place, labels[texts], len(chosen))
     expected = count * toxic / n
     difference = (with_toxic - expected) ** 2 / np.maximum(expected * (1 - toxic / n), 1e-9)
-    strongest = np.argsort(-difference, kind="stable")[:TERMS]
-    machine = Machine(np.sort(chosen[strongest[difference[strongest] >= SIGNIFICANT]]), np.log((toxic + 1) / (n - toxic + 1)))
-    at, texts = machine.known(terms, texts)
-    machine.fit(at, texts, labels)
+
+    def machine_of(known: np.ndarray) -> Machine:
+        machine = Machine(known, np.log((toxic + 1) / (n - toxic + 1)))
+        machine.fit(*machine.known(terms, texts), labels)
+        return machine
+
+    machine = machine_of(chosen[difference >= SIGNIFICANT])
+    if len(terms):
+        margins = machine.margins(*machine.known(terms, texts), n)[0]
+        more = np.union1d(machine.terms, terms_in_pairs(terms, texts, labels, margins))
+        machine = machine_of(more) if len(more) > len(machine.terms) else machine
     return pa.table({"term": pa.array([-1, *machine.terms.tolist()], pa.int32()),
                      "weight": np.concatenate([[machine.bias], machine.weights]),
                      "factors": pa.array([[0.0] * FACTORS, *machine.factors.tolist()], pa.list_(pa.float64()))})

@@ -26,6 +26,27 @@ def test_held_out_texts_and_pairs(spark):
     assert sum(right) / len(right) > 0.97
 
 
+def test_pairs_of_terms_that_tell_nothing_alone(spark):
+    """Toxic when exactly one of two words occurs: weights of single terms are right half the time."""
+    def texts(count, seed):
+        rng, rows = random.Random(seed), []
+        for k in range(count):
+            one, other = rng.random() < 0.5, rng.random() < 0.5
+            words = rng.choices([f"word{i}" for i in range(300)], k=30) + ["red"] * one + ["blue"] * other
+            rng.shuffle(words)
+            rows.append((seed * 100_000 + k, " ".join(words), int(one != other)))
+        return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learnt, fresh = texts(3000, 3), texts(600, 4)
+    machine = toxicity.fit(learnt.drop("toxic"), learnt.select("doc_id", "toxic"))
+    truth = {r.doc_id: r.toxic for r in fresh.collect()}
+
+    def share_right(machine):
+        return sum((r.score >= 0.5) == truth[r.doc_id] for r in toxicity.score(fresh, machine).collect()) / len(truth)
+    assert share_right(machine) > 0.95
+    machine.factors[:] = 0
+    assert share_right(machine) < 0.8
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "x"), (4, "y " * 60_000)], schema)
