@@ -192,12 +192,14 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     spans = F.array_sort(F.concat("known_spans", "random_spans"))
     clean = F.aggregate(spans, start, replace,
                         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    found = scan(docs.select(*docs.columns))
+    # names of our own, so that no column of the documents clashes with the spans
+    names = ["text" if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)]
+    found = scan(docs.toDF(*names))
     changed = found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
-        size = F.length("text").cast(dict(docs.dtypes)["n_chars"])
-        changed = changed.withColumn("n_chars", F.when(F.size(spans) > 0, size).otherwise(F.col("n_chars")))
-    return changed.select(*docs.columns)
+        size, count = F.length("text").cast(dict(docs.dtypes)["n_chars"]), names[docs.columns.index("n_chars")]
+        changed = changed.withColumn(count, F.when(F.size(spans) > 0, size).otherwise(F.col(count)))
+    return changed.select(*names).toDF(*docs.columns)
 
 
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -73,8 +73,8 @@ def test_random_strings_of_every_encoding_are_found(spark):
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, f"a {KEYS[0]} b token=abcdefgh, c", 7), (2, "clean", 5), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
-    got = secret_scans.redact(docs.withColumn("kind", F.lit("x")))
-    assert got.columns == ["doc_id", "text", "n_chars", "kind"]
+    got = secret_scans.redact(docs.withColumn("known_spans", F.lit("x")))
+    assert got.columns == ["doc_id", "text", "n_chars", "known_spans"]
     text = "a [secret] b [secret], c"
     assert sorted(map(tuple, got.collect())) == [(1, text, len(text), "x"), (2, "clean", 5, "x"), (3, None, None, "x")]
     assert secret_scans.redact(docs.limit(0)).count() == 0
