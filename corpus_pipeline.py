@@ -33,14 +33,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
     Rows are told apart by a number of their own, as ids may repeat or be missing.
     """
-    rows = tables.cut(docs.withColumn("row_number", F.monotonically_increasing_id()))
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_number"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_number")
-    first = (groups.join(rows.select("row_number", "doc_id"), "row_number")
-             .groupBy("component_id").agg(F.min(order)["row_number"].alias("row_number")))
-    copies = groups.join(first, "row_number", "left_anti").select("row_number")
-    return rows.join(copies, "row_number", "left_anti").select(*docs.columns)
+    number = max(docs.columns, key=len) + "_"  # longer than any name of the documents, so it clashes with none
+    rows = tables.cut(docs.withColumn(number, F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(number), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", number)
+    first = (groups.join(rows.select(number, "doc_id"), number)
+             .groupBy("component_id").agg(F.min(order)[number].alias(number)))
+    copies = groups.join(first, number, "left_anti").select(number)
+    return rows.join(copies, number, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
