@@ -13,8 +13,8 @@ and restarted from its checkpoint without emitting a row twice:
 Event-time rules (the active cadence, the open menu) must see each
 visitor's events in ``(ts, event_id)`` order although they arrive out of
 order.  Events older than the watermark are final (no later event can
-precede them): :func:`ordered_fold_bucketed` keeps pending events per
-visitor and hour in a map state and applies a bucket when the watermark
+precede them): :func:`ordered_fold_bucketed` keeps the pending events of a
+group of visitors per day in a map state and applies a day when the watermark
 passes its end.  Writing an end-of-input marker (:func:`write_end_marker`)
 into the control folder moves the watermark past everything and flushes
 what is pending.
@@ -88,14 +88,14 @@ def _to_us(series: pd.Series) -> pd.Series:
     return pd.to_datetime(series, utc=True).astype("int64") // 1000
 
 
-def _event_rows(pdf: pd.DataFrame, visitor: int) -> list[dict]:
-    ts = _to_us(pdf["ts"])
-    return [{
-        "event_id": int(pdf["event_id"].iat[i]), "visitor_id": visitor, "ts_us": int(ts.iat[i]),
-        "event_type": pdf["event_type"].iat[i],
-        "target": None if pd.isna(pdf["target"].iat[i]) else pdf["target"].iat[i],
-        "value": None if pd.isna(pdf["value"].iat[i]) else pdf["value"].iat[i],
-    } for i in range(len(pdf))]
+def _event_rows(pdf: pd.DataFrame) -> list[dict]:
+    def texts(name: str) -> list[str | None]:
+        return pdf[name].astype(object).where(pdf[name].notna(), None).tolist()
+
+    columns = zip(pdf["event_id"].tolist(), pdf["visitor_id"].tolist(), _to_us(pdf["ts"]).tolist(),
+                  pdf["event_type"].tolist(), texts("target"), texts("value"))
+    return [{"event_id": e, "visitor_id": v, "ts_us": ts, "event_type": kind, "target": target, "value": value}
+            for e, v, ts, kind, target, value in columns]
 
 
 def run_available(stream: DataFrame, sink: str, checkpoint: str,
@@ -211,43 +211,53 @@ def storage_stream(spark: SparkSession, folder: str, max_files: int | None = 1)
 
 BUCKET_SECONDS = 3600
 SLICES = 60  # of a bucket, applied one at a time
+DAY_SECONDS, DAY_SLICES = 86_400, 2
+VISITOR_GROUPS = 256  # whose pending events are kept together
+HELD_EVENTS = 50_000  # of a group in memory, before they are written to its state
 
 
 class BucketedFold(StatefulProcessor):
-    """Per visitor: pending events kept per time bucket, applied when a bucket closes.
+    """Per group of visitors: pending events kept per time bucket, applied when a bucket closes.
 
     A micro-batch adds its events as new entries of a map state, one for each slice
     of a bucket, and leaves earlier entries alone; ``parts`` counts the entries of
     every slice.  An event-time timer fires at the bucket's end, when it can receive no
     more events.  Its slices are then applied one after the other, in ``(ts, event_id)``
     order, and dropped.  Timers fire in time order, so buckets are applied in order.
-    A visitor with a large share of the log thus holds many small entries, of which
-    one slice is in memory at a time, and only the fold state stays behind.
+    One slice is in memory at a time, and only the fold states of the group's visitors stay
+    behind, without those that are as at the start.
+
+    Every entry, timer and returned table has a cost of its own, whatever it holds.  Visitors
+    have few events a day, so those of many visitors share them.
     """
 
-    def __init__(self, rule: Rule, bucket_seconds: int = BUCKET_SECONDS):
+    def __init__(self, rule: Rule, bucket_seconds: int = BUCKET_SECONDS, slices: int = SLICES):
         self.rule = rule
         self.bucket_ms = bucket_seconds * 1000
-        self.slice_us = max(self.bucket_ms * 1000 // SLICES, 1)
+        self.slice_us = max(self.bucket_ms * 1000 // slices, 1)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.pending = handle.getMapState("pending_parts", "slice long, part int", "events string")
         self.parts = handle.getMapState("parts", "bucket long", "counts string")
-        self.fold = handle.getValueState("fold", "fold string")
+        self.fold = handle.getValueState("fold", "by_visitor string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        visitor = key[0]
-        if visitor is None or pd.isna(visitor):
-            for _ in rows:
-                pass
-            return iter([])
-        arrived: dict[int, dict[int, list[dict]]] = {}
+        held: list[dict] = []
         for pdf in rows:
-            for e in _event_rows(pdf, int(visitor)):
-                slices = arrived.setdefault(e["ts_us"] // 1000 // self.bucket_ms, {})
-                slices.setdefault(e["ts_us"] // self.slice_us, []).append(e)
-        for bucket, slices in arrived.items():
+            held.extend(_event_rows(pdf[pdf["event_type"] != END_OF_INPUT]))
+            if len(held) >= HELD_EVENTS:
+                self._keep(held)
+                held = []
+        self._keep(held)
+        return iter([])
+
+    def _keep(self, arrived: list[dict]) -> None:
+        buckets: dict[int, dict[int, list[dict]]] = {}
+        for e in arrived:
+            slices = buckets.setdefault(e["ts_us"] // 1000 // self.bucket_ms, {})
+            slices.setdefault(e["ts_us"] // self.slice_us, []).append(e)
+        for bucket, slices in buckets.items():
             if self.parts.containsKey((bucket,)):
                 counts = json.loads(self.parts.getValue((bucket,))[0])
             else:
@@ -258,26 +268,29 @@ class BucketedFold(StatefulProcessor):
                 self.pending.updateValue((k, part), (json.dumps(events),))
                 counts[str(k)] = part + 1
             self.parts.updateValue((bucket,), (json.dumps(counts),))
-        return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         bucket = expiredTimerInfo.getExpiryTimeInMs() // self.bucket_ms - 1
         if not self.parts.containsKey((bucket,)):
             return
         counts = json.loads(self.parts.getValue((bucket,))[0])
-        acc = json.loads(self.fold.get()[0]) if self.fold.exists() else self.rule.initial()
+        states = json.loads(self.fold.get()[0]) if self.fold.exists() else {}
         for k in sorted(map(int, counts)):
             events = []
             for part in range(counts[str(k)]):
                 events.extend(json.loads(self.pending.getValue((k, part))[0]))
                 self.pending.removeKey((k, part))
             events.sort(key=lambda e: (e["ts_us"], e["event_id"]))
-            out = [row for e in events if self.rule.accepts(e["event_type"], e["target"])
-                   for row in self.rule.apply(acc, e)]
+            out = []
+            for e in events:
+                if self.rule.accepts(e["event_type"], e["target"]):
+                    state = states.setdefault(str(e["visitor_id"]), self.rule.initial())
+                    out.extend(self.rule.apply(state, e))
             if out:
                 yield self._frame(out)
         self.parts.removeKey((bucket,))
-        self.fold.update((json.dumps(acc),))
+        start = self.rule.initial()
+        self.fold.update((json.dumps({v: state for v, state in states.items() if state != start}),))
 
     def _frame(self, out: list[dict]) -> pd.DataFrame:
         pdf = pd.DataFrame(out, columns=self.rule.output_schema.fieldNames())
@@ -291,20 +304,24 @@ class BucketedFold(StatefulProcessor):
 
 
 def ordered_fold_bucketed(events: DataFrame, rule: Rule, delay: str = DEFAULT_DELAY,
-                          bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int = DAY_SECONDS, slices: int = DAY_SLICES) -> DataFrame:
     """Apply ``rule`` to each visitor's events in event-time order, incrementally.
 
-    Replays are dropped within the watermark; events wait per (visitor, time
-    bucket) until the watermark has passed them.  ``transformWithStateInPandas``
-    needs the RocksDB state store, which ``sitegauge.session.configure`` sets.
+    Replays are dropped within the watermark; events wait per (group of visitors, time
+    bucket) until the watermark has passed the bucket, one day unless told otherwise.
+    ``transformWithStateInPandas`` needs the RocksDB state store, which
+    ``sitegauge.session.configure`` sets.
     """
-    wanted = F.col("event_type").isin(*rule.event_types, END_OF_INPUT)
+    end = F.col("event_type") == END_OF_INPUT
+    wanted = end | (F.col("event_type").isin(*rule.event_types) & F.col("visitor_id").isNotNull())
+    # pandas would round all visitor ids of a table in which one is null, as the marker's is
     prepared = (events.withWatermark("ts", delay)
                 .filter(wanted)
                 .dropDuplicatesWithinWatermark(["event_id"])
-                .select("event_id", "visitor_id", "ts", "event_type", "target", "value"))
-    return prepared.groupBy("visitor_id").transformWithStateInPandas(
-        BucketedFold(rule, bucket_seconds), rule.output_schema, "Append", "EventTime")
+                .select(F.pmod(F.xxhash64("visitor_id"), F.lit(VISITOR_GROUPS)).alias("visitor_group"), "event_id",
+                        F.coalesce("visitor_id", F.lit(0)).alias("visitor_id"), "ts", "event_type", "target", "value"))
+    return prepared.groupBy("visitor_group").transformWithStateInPandas(
+        BucketedFold(rule, bucket_seconds, slices), rule.output_schema, "Append", "EventTime")
 
 
 class DailyCounts(StatefulProcessor):

@@ -130,6 +130,23 @@ def test_a_batch_writes_only_its_new_events():
     assert not memory.states["pending_parts"] and not memory.states["parts"]
 
 
+def test_visitors_of_a_group_share_entries_and_timers():
+    memory, fold = Memory(), J.BucketedFold(BillingChanges(), J.DAY_SECONDS, J.DAY_SLICES)
+    fold.init(memory)
+    columns = [f.name for f in INTERACTIONS.fields]
+    for day, value in enumerate(["yearly", "yearly", "monthly"]):
+        memory.written.clear()
+        log = [event(100 * day + v, 2**60 + v, 24 * 60 * day + v, "billing_click", value) for v in range(50)]
+        assert list(fold.handleInputRows((3,), iter([pd.DataFrame(log, columns=columns)]), None)) == []
+        assert len(memory.written) == 2 and len(memory.timers) == day + 1
+        at = memory.timers[-1]
+        out = list(fold.handleExpiredTimer((3,), None, SimpleNamespace(getExpiryTimeInMs=lambda: at)))
+        got = [(r.visitor_id, r.value, r.previous) for frame in out for r in frame.itertuples()]
+        before = {0: "monthly", 2: "yearly"}
+        assert got == [(2**60 + v, value, before[day]) for v in range(50) if day in before]
+    assert json.loads(memory.states["fold"][0][0]) == {}  # all are as at the start again
+
+
 def test_first_arrival_is_emitted_once(spark, tmp_path):
     src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
     for rows in FILES:
