@@ -92,9 +92,10 @@ def people_frame(contacts: DataFrame, root: str) -> DataFrame:
     that this submission's own pair has, so long chains shorten by half at least.
     Submissions of one pair are put together first, and every round is saved in the
     session's work folder, under a name made from the data folder ``root``.
+    The joined tables grow with the contacts, so they are never broadcast.
     """
     def lowest(pairs: DataFrame, key: str) -> DataFrame:
-        return pairs.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("person_id").alias(f"by_{key}"))
+        return pairs.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("person_id").alias(f"by_{key}")).hint("merge")
 
     pairs = write_table(contacts.groupBy("email", "visitor_id").agg(F.min("submission_id").alias("pair_id"))
                         .withColumn("person_id", F.col("pair_id")), "contact_people", root)
@@ -105,7 +106,7 @@ def people_frame(contacts: DataFrame, root: str) -> DataFrame:
             "email", "visitor_id", "pair_id", F.col("person_id").alias("before"),
             F.least("person_id", "by_email", "by_visitor_id").alias("person_id"))
         near = write_table(near, "contact_people", root)
-        ahead = near.select(F.col("pair_id").alias("person_id"), F.col("person_id").alias("ahead"))
+        ahead = near.select(F.col("pair_id").alias("person_id"), F.col("person_id").alias("ahead")).hint("merge")
         pairs = write_table(near.join(ahead, "person_id").select(
             "email", "visitor_id", "pair_id", "before", F.col("ahead").alias("person_id")), "contact_people", root)
         moved = not pairs.filter("person_id <> before").isEmpty()
@@ -119,11 +120,11 @@ def contact_people(spark: SparkSession, root: str) -> DataFrame:
     email = F.translate(dict(posted_values())["email"], "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     contacts = with_errors(posts).filter("accepted").select(
         "submission_id", "visitor_id", "submitted_at", email.alias("email"))
-    people = people_frame(contacts, root).withColumnRenamed("visitor_id", "_visitor")
+    people = people_frame(contacts, root).withColumnRenamed("visitor_id", "_visitor").hint("merge")
     known = contacts.join(people, (contacts["email"] == people["email"])
                           & contacts["visitor_id"].eqNullSafe(people["_visitor"])).select(
         "submission_id", "submitted_at", contacts["email"], "person_id")
     first = known.groupBy("person_id").agg(
-        F.min_by("submission_id", ordering_key("submitted_at", "submission_id")).alias("_first"))
+        F.min_by("submission_id", ordering_key("submitted_at", "submission_id")).alias("_first")).hint("merge")
     return known.join(first, "person_id").select(
         "submission_id", "email", "person_id", (F.col("submission_id") == F.col("_first")).alias("first_contact"))

@@ -74,3 +74,10 @@ def test_people_are_linked_through_others(spark, tmp_path):
     got = sorted(tuple(r) for r in audience.contact_people(spark, str(tmp_path)).collect())
     assert got == sorted((r[0], r[6].lower(), person[r[0]], first[person[r[0]]] == r[0]) for r in accepted)
     assert {person[200 + k] for k in range(20)} == {200}
+
+
+def test_contacts_are_not_broadcast(spark, tmp_path):
+    rows = [(k, k % 3, 1, at(k), T0, "Ann", f"a{k % 5}@b.example", "hello") for k in range(10)]
+    spark.createDataFrame(rows, CONTACT_SUBMISSIONS).write.parquet(table_path(str(tmp_path), "contact_submissions"))
+    plan = audience.contact_people(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
