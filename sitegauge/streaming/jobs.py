@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -327,27 +328,26 @@ def ordered_fold_bucketed(events: DataFrame, rule: Rule, delay: str = DEFAULT_DE
 class DailyCounts(StatefulProcessor):
     """Per (day, event type, part of the visitors): the event count and the visitors seen.
 
-    Visitors are keys of a map state (one state row each), so a busy day
-    never holds its visitor set in one value; each micro-batch adds its new
-    events and emits the updated counts of the keys it touched.
+    Visitors are sorted numbers in one value, so a micro-batch reads and writes the state
+    of a key once, however many visitors it brings.  A busy day's visitors are spread over
+    the values of all parts.  Each micro-batch adds its new events and emits the updated
+    counts of the keys it touched.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.visitors = handle.getMapState("visitors", "visitor_id long", "seen boolean")
-        self.counts = handle.getValueState("counts", "events long, visitors long")
+        self.seen = handle.getValueState("seen", "events long, visitors binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         day, event_type, shard = key
-        events, visitors = self.counts.get() if self.counts.exists() else (0, 0)
+        events, known = self.seen.get() if self.seen.exists() else (0, b"")
+        visitors = [np.frombuffer(known, np.int64)]
         for pdf in rows:
             events += len(pdf)
-            for v in pdf["visitor_id"].dropna().unique():
-                if not self.visitors.containsKey((int(v),)):
-                    self.visitors.updateValue((int(v),), (True,))
-                    visitors += 1
-        self.counts.update((events, visitors))
+            visitors.append(pdf["visitor_id"].dropna().astype("int64").unique())
+        found = np.unique(np.concatenate(visitors))
+        self.seen.update((events, found.tobytes()))
         yield pd.DataFrame({"day": [day], "event_type": [event_type], "shard": [shard],
-                            "events": [events], "visitors": [visitors]})
+                            "events": [events], "visitors": [len(found)]})
 
     def close(self) -> None:
         pass

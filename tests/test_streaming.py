@@ -208,6 +208,17 @@ def test_daily_counts_update_days_already_reported(spark, tmp_path):
     assert got == [("2026-03-01", 3, 2), ("2026-03-02", 1, 1)]
 
 
+def test_daily_counts_keep_the_visitors_of_a_key_in_one_value():
+    memory, counts = Memory(), J.DailyCounts()
+    counts.init(memory)
+    for first, visitors in ((0, 50), (40, 90), (0, 90)):
+        rows = pd.DataFrame({"visitor_id": [2**60 + v for v in range(first, first + 50)] * 2})
+        [got] = counts.handleInputRows((EPOCH.date(), "page_load", 1), iter([rows[:30], rows[30:]]), None)
+        assert got["visitors"].tolist() == [visitors]
+    assert got["events"].tolist() == [300]
+    assert memory.written == [] and len(memory.states) == 1  # no entry for each visitor
+
+
 def test_prices_from_cadence_history_match_the_batch_job(spark):
     t = EPOCH
     clicks = ["annual", "yearly", None, "monthly", "monthly", "yearly", ""]
