@@ -146,7 +146,7 @@ def prices_after_changes(history: DataFrame, plan_prices: DataFrame) -> DataFram
         known = F.transform("recent", lambda cadence: F.try_element_at(F.col(values), cadence))
         return F.get(F.filter(known, lambda value: value.isNotNull()), F.lit(0))
 
-    return history.crossJoin(plan_grid(plan_prices)).select(
+    return history.crossJoin(F.broadcast(plan_grid(plan_prices))).select(
         "event_id", "visitor_id", "ts", "cadence", "plan_id", latest("prices").alias("price"),
         F.coalesce(latest("links"), "start_link").alias("link"),
         F.coalesce(F.col("cadence") == "yearly", F.lit(False)).alias("billed_yearly"),

@@ -67,3 +67,10 @@ def test_sequences_read_and_shuffle_the_log_once(spark, sf):
     for final in finals:
         assert "ReusedExchange" in final
         assert len(re.findall(r"FileScan parquet .*interactions", final)) == 1
+
+
+def test_the_price_list_is_broadcast_however_few_the_changes(spark):
+    history = spark.createDataFrame([], "event_id long, visitor_id long, ts timestamp, cadence string, recent array<string>")
+    prices = spark.range(1000).selectExpr("id AS plan_id", "'monthly' AS cadence", "'10' AS price", "'/m' AS link")
+    text = plan_text(events.prices_after_changes(history.repartition(2), prices))
+    assert "BuildRight" in text and "BuildLeft" not in text
