@@ -212,8 +212,8 @@ def storage_stream(spark: SparkSession, folder: str, max_files: int | None = 1)
 
 BUCKET_SECONDS = 3600
 SLICES = 60  # of a bucket, applied one at a time
-DAY_SECONDS, DAY_SLICES = 86_400, 2
-VISITOR_GROUPS = 256  # whose pending events are kept together
+DAY_SECONDS, DAY_SLICES = 86_400, 1
+VISITOR_GROUPS = 64  # whose pending events are kept together
 HELD_EVENTS = 50_000  # of a group in memory, before they are written to its state
 
 
@@ -226,7 +226,9 @@ class BucketedFold(StatefulProcessor):
     more events.  Its slices are then applied one after the other, in ``(ts, event_id)``
     order, and dropped.  Timers fire in time order, so buckets are applied in order.
     One slice is in memory at a time, and only the fold states of the group's visitors stay
-    behind, without those that are as at the start.
+    behind, without those that are as at the start.  Replays are copies, so they wait beside
+    their event and are skipped there; those that arrive after it was applied are older than
+    the watermark and never get here.
 
     Every entry, timer and returned table has a cost of its own, whatever it holds.  Visitors
     have few events a day, so those of many visitors share them.
@@ -282,9 +284,10 @@ class BucketedFold(StatefulProcessor):
                 events.extend(json.loads(self.pending.getValue((k, part))[0]))
                 self.pending.removeKey((k, part))
             events.sort(key=lambda e: (e["ts_us"], e["event_id"]))
-            out = []
+            out, last = [], None
             for e in events:
-                if self.rule.accepts(e["event_type"], e["target"]):
+                replayed, last = e["event_id"] == last, e["event_id"]
+                if not replayed and self.rule.accepts(e["event_type"], e["target"]):
                     state = states.setdefault(str(e["visitor_id"]), self.rule.initial())
                     out.extend(self.rule.apply(state, e))
             if out:
@@ -318,7 +321,6 @@ def ordered_fold_bucketed(events: DataFrame, rule: Rule, delay: str = DEFAULT_DE
     # pandas would round all visitor ids of a table in which one is null, as the marker's is
     prepared = (events.withWatermark("ts", delay)
                 .filter(wanted)
-                .dropDuplicatesWithinWatermark(["event_id"])
                 .select(F.pmod(F.xxhash64("visitor_id"), F.lit(VISITOR_GROUPS)).alias("visitor_group"), "event_id",
                         F.coalesce("visitor_id", F.lit(0)).alias("visitor_id"), "ts", "event_type", "target", "value"))
     return prepared.groupBy("visitor_group").transformWithStateInPandas(

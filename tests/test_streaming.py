@@ -147,6 +147,30 @@ def test_visitors_of_a_group_share_entries_and_timers():
     assert json.loads(memory.states["fold"][0][0]) == {}  # all are as at the start again
 
 
+def test_replays_are_applied_once():
+    memory, fold = Memory(), J.BucketedFold(MenuState(), J.DAY_SECONDS, J.DAY_SLICES)
+    fold.init(memory)
+    columns = [f.name for f in INTERACTIONS.fields]
+    log = [event(1, 7, 10, "menu_toggle"), event(2, 7, 10, "menu_toggle"), event(3, 8, 10, "menu_toggle")]
+    for rows in (log, log[:1] + log[:1], log[2:]):
+        assert list(fold.handleInputRows((7,), iter([pd.DataFrame(rows, columns=columns)]), None)) == []
+    [timer] = memory.timers
+    got = pd.concat(fold.handleExpiredTimer((7,), None, SimpleNamespace(getExpiryTimeInMs=lambda: timer)))
+    assert list(zip(got["event_id"], got["is_open"])) == [(1, True), (2, False), (3, True)]
+
+
+def test_a_replay_of_an_applied_event_is_ignored(spark, tmp_path):
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    day = 24 * 60
+    first = event(1, 7, 10, "menu_toggle")
+    for rows in ([first], [event(2, 7, 40 * day, "menu_toggle")], [first, event(3, 7, 80 * day, "menu_toggle")],
+                 [event(4, 7, 120 * day, "menu_toggle")]):
+        write_file(spark, src, rows)
+        J.run_available(J.ordered_fold_bucketed(J.event_stream(spark, src), MenuState()), sink, ck)
+    got = sorted((r.event_id, r.is_open) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, True), (2, False), (3, True)]
+
+
 def test_first_arrival_is_emitted_once(spark, tmp_path):
     src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
     for rows in FILES:
