@@ -230,6 +230,9 @@ class BucketedFold(StatefulProcessor):
     their event and are skipped there; those that arrive after it was applied are older than
     the watermark and never get here.
 
+    The first timer of a micro-batch applies all buckets of its group that have ended, so
+    the fold states of the visitors are read and written once, not for every bucket.
+
     Every entry, timer and returned table has a cost of its own, whatever it holds.  Visitors
     have few events a day, so those of many visitors share them.
     """
@@ -273,11 +276,23 @@ class BucketedFold(StatefulProcessor):
             self.parts.updateValue((bucket,), (json.dumps(counts),))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        bucket = expiredTimerInfo.getExpiryTimeInMs() // self.bucket_ms - 1
-        if not self.parts.containsKey((bucket,)):
-            return
-        counts = json.loads(self.parts.getValue((bucket,))[0])
+        end = expiredTimerInfo.getExpiryTimeInMs()
+        if not self.parts.containsKey((end // self.bucket_ms - 1,)):
+            return  # applied together with an earlier bucket
+        if timerValues:
+            end = max(end, timerValues.getCurrentWatermarkInMs())
+            ended = sorted(bucket for bucket, in self.parts.keys() if (bucket + 1) * self.bucket_ms <= end)
+        else:
+            ended = [end // self.bucket_ms - 1]
         states = json.loads(self.fold.get()[0]) if self.fold.exists() else {}
+        for bucket in ended:
+            yield from self._applied(bucket, states)
+        start = self.rule.initial()
+        self.fold.update((json.dumps({v: state for v, state in states.items() if state != start}),))
+
+    def _applied(self, bucket: int, states: dict[str, dict]) -> Iterator[pd.DataFrame]:
+        """What the events of a bucket give; changes ``states`` and drops the events."""
+        counts = json.loads(self.parts.getValue((bucket,))[0])
         for k in sorted(map(int, counts)):
             events = []
             for part in range(counts[str(k)]):
@@ -293,8 +308,6 @@ class BucketedFold(StatefulProcessor):
             if out:
                 yield self._frame(out)
         self.parts.removeKey((bucket,))
-        start = self.rule.initial()
-        self.fold.update((json.dumps({v: state for v, state in states.items() if state != start}),))
 
     def _frame(self, out: list[dict]) -> pd.DataFrame:
         pdf = pd.DataFrame(out, columns=self.rule.output_schema.fieldNames())

@@ -147,6 +147,24 @@ def test_visitors_of_a_group_share_entries_and_timers():
     assert json.loads(memory.states["fold"][0][0]) == {}  # all are as at the start again
 
 
+def test_fold_states_are_written_once_for_all_ended_buckets():
+    memory, fold = Memory(), J.BucketedFold(MenuState(), J.DAY_SECONDS, J.DAY_SLICES)
+    fold.init(memory)
+    writes, update = [], fold.fold.update
+    fold.fold.update = lambda value: (writes.append(value), update(value))
+    fold.parts.keys = lambda: iter(memory.states["parts"])
+    log = [event(day, 7, 24 * 60 * day, "menu_toggle") for day in (3, 0, 2, 1, 9)]
+    assert list(fold.handleInputRows((7,), iter([pd.DataFrame(log, columns=[f.name for f in INTERACTIONS.fields])]), None)) == []
+    first, *others, open_day = sorted(memory.timers)
+    now = SimpleNamespace(getCurrentWatermarkInMs=lambda: open_day - 1)
+    out = [pd.concat(fold.handleExpiredTimer((7,), now, SimpleNamespace(getExpiryTimeInMs=lambda: first)))]
+    for at in others:
+        out += fold.handleExpiredTimer((7,), now, SimpleNamespace(getExpiryTimeInMs=lambda: at))
+    got = pd.concat(out)
+    assert list(zip(got["event_id"], got["is_open"])) == [(0, True), (1, False), (2, True), (3, False)]
+    assert len(writes) == 1 and len(memory.states["parts"]) == 1  # the last day has not ended
+
+
 def test_replays_are_applied_once():
     memory, fold = Memory(), J.BucketedFold(MenuState(), J.DAY_SECONDS, J.DAY_SLICES)
     fold.init(memory)
