@@ -234,11 +234,13 @@ class BucketedFold(StatefulProcessor):
     the fold states of the visitors are read and written once, not for every bucket.
 
     Every entry, timer and returned table has a cost of its own, whatever it holds.  Visitors
-    have few events a day, so those of many visitors share them.
+    have few events a day, so those of many visitors share them, and buckets of one slice
+    share the returned tables.
     """
 
     def __init__(self, rule: Rule, bucket_seconds: int = BUCKET_SECONDS, slices: int = SLICES):
         self.rule = rule
+        self.slices = slices
         self.bucket_ms = bucket_seconds * 1000
         self.slice_us = max(self.bucket_ms * 1000 // slices, 1)
 
@@ -285,13 +287,20 @@ class BucketedFold(StatefulProcessor):
         else:
             ended = [end // self.bucket_ms - 1]
         states = json.loads(self.fold.get()[0]) if self.fold.exists() else {}
+        out: list[dict] = []
         for bucket in ended:
-            yield from self._applied(bucket, states)
+            for rows in self._applied(bucket, states):
+                out.extend(rows)
+                if out and (self.slices > 1 or len(out) >= HELD_EVENTS):
+                    yield self._frame(out)
+                    out = []
+        if out:
+            yield self._frame(out)
         start = self.rule.initial()
         self.fold.update((json.dumps({v: state for v, state in states.items() if state != start}),))
 
-    def _applied(self, bucket: int, states: dict[str, dict]) -> Iterator[pd.DataFrame]:
-        """What the events of a bucket give; changes ``states`` and drops the events."""
+    def _applied(self, bucket: int, states: dict[str, dict]) -> Iterator[list[dict]]:
+        """What the events of each slice of a bucket give; changes ``states`` and drops the events."""
         counts = json.loads(self.parts.getValue((bucket,))[0])
         for k in sorted(map(int, counts)):
             events = []
@@ -305,8 +314,7 @@ class BucketedFold(StatefulProcessor):
                 if not replayed and self.rule.accepts(e["event_type"], e["target"]):
                     state = states.setdefault(str(e["visitor_id"]), self.rule.initial())
                     out.extend(self.rule.apply(state, e))
-            if out:
-                yield self._frame(out)
+            yield out
         self.parts.removeKey((bucket,))
 
     def _frame(self, out: list[dict]) -> pd.DataFrame:

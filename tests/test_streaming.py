@@ -165,6 +165,17 @@ def test_fold_states_are_written_once_for_all_ended_buckets():
     assert len(writes) == 1 and len(memory.states["parts"]) == 1  # the last day has not ended
 
 
+def test_ended_days_share_a_returned_table():
+    memory, fold = Memory(), J.BucketedFold(MenuState(), J.DAY_SECONDS, J.DAY_SLICES)
+    fold.init(memory)
+    fold.parts.keys = lambda: iter(memory.states["parts"])
+    log = [event(day, 7, 24 * 60 * day, "menu_toggle") for day in range(20)]
+    assert list(fold.handleInputRows((7,), iter([pd.DataFrame(log, columns=[f.name for f in INTERACTIONS.fields])]), None)) == []
+    now = SimpleNamespace(getCurrentWatermarkInMs=lambda: max(memory.timers))
+    [got] = fold.handleExpiredTimer((7,), now, SimpleNamespace(getExpiryTimeInMs=lambda: min(memory.timers)))
+    assert list(zip(got["event_id"], got["is_open"])) == [(day, day % 2 == 0) for day in range(20)]
+
+
 def test_replays_are_applied_once():
     memory, fold = Memory(), J.BucketedFold(MenuState(), J.DAY_SECONDS, J.DAY_SLICES)
     fold.init(memory)
