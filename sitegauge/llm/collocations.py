@@ -8,7 +8,7 @@ and only occurrences of frequent groups take part in the next join.  A phrase ca
 frequent if both its parts are, so nothing is lost.
 
 The relation holds a row for each document, with its occurrences sorted by position, so
-neighbours meet without a shuffle; only counts are shuffled, after those of a batch are
+neighbours meet without a shuffle; only counts are shuffled, after those of a task are
 combined.  The relation of single words is the text itself.  As most words and pairs are
 rare, tasks get a map of bits that the frequent groups have set, by hash.  The map has a
 fixed size, and what it lets through by chance is dropped by the exact counts.
@@ -40,7 +40,8 @@ BETWEEN = CUTS | np.isin(np.arange(256), list(b" \t"))
 LEAST, LONGEST, TOP = 100, 5, 2000
 BITS = 1 << 27  # of the map of frequent words or pairs: 16 MB
 PLACES = "at array<int>, left array<long>, right array<long>"
-MOST_GROUPS = 1 << 20  # a task passes its counts on when it has more
+MOST_GROUPS = 1 << 18  # a task holds no more counts than these and those of one part
+PART_ROWS = 1000  # of a relation, counted at a time
 SHARDS = 64  # a language's phrases are ranked in so many parts first
 
 
@@ -74,7 +75,7 @@ def _words(batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Parts of batches of ``text`` and ``lang``, with their words."""
     hasher = WordHasher(BETWEEN)
     for batch in batches:
-        for begin, end in slices(batch.column("text"), 1 << 22):
+        for begin, end in slices(batch.column("text"), 1 << 20):
             part = batch.slice(begin, end - begin)
             data, heads = text_bytes(part.column("text"))
             data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
@@ -97,6 +98,38 @@ def _set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _summed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each ``key``, with the sum of ``f``."""
+    table = pa.Table.from_batches(parts)
+    if len(parts) == 1 or not len(table):
+        return parts[0]
+    keys = table["key"].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    counts = np.add.reduceat(table["f"].to_numpy()[order], heads)
+    kept = table.drop_columns("f").take(pa.array(order[heads])).append_column("f", pa.array(counts))
+    return kept.combine_chunks().to_batches()[0]
+
+
+def _combined(count):
+    """What ``count`` gives for each part of a task's rows, added up within the task."""
+    def run(batches):
+        held, size = [], 0
+        for part in count(batches):
+            held.append(part)
+            size += len(part)
+            if size > MOST_GROUPS:
+                held = [_summed(held)]
+                size = len(held[0])
+                if size > MOST_GROUPS // 2:
+                    yield held.pop()
+                    size = 0
+        if held:
+            yield _summed(held)
+    return run
+
+
 def _each_word(batches):
     """How often each word occurs in a part of the texts: ``lang, word, key, f``."""
     for part, words in _words(batches):
@@ -153,29 +186,14 @@ def _longer(frequent):
     return run
 
 
-def _summed(parts: list[np.ndarray]) -> np.ndarray:
-    """Rows of key, left key, right key and count, one for each key."""
-    rows = np.concatenate(parts, axis=1)
-    rows = rows[:, np.argsort(rows[0], kind="stable")]
-    heads = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1])) if rows.size else np.zeros(0, int)
-    counts = np.add.reduceat(rows[3], heads) if rows.size else rows[3]
-    return np.vstack([rows[:3, heads], counts])
-
-
 def _each_group(batches):
-    """How often each phrase occurs in a task's part of a relation: ``key, left, right, f``."""
-    def batch_of(rows):
-        return pa.RecordBatch.from_arrays([pa.array(row) for row in rows], names=["key", "left", "right", "f"])
-
-    total = np.zeros((4, 0), np.int64)
+    """How often each phrase occurs in a part of a relation: ``key, left, right, f``."""
     for batch in batches:
-        _, _, left, right = _flat(batch)
-        keys = joined(left, right)
-        total = _summed([total, np.vstack([column.view(np.int64) for column in (keys, left, right)] + [np.ones(len(keys), np.int64)])])
-        if total.shape[1] > MOST_GROUPS:
-            yield batch_of(total)
-            total = total[:, :0]
-    yield batch_of(total)
+        for start in range(0, len(batch), PART_ROWS):
+            _, _, left, right = _flat(batch.slice(start, PART_ROWS))
+            keys, at, counts = np.unique(joined(left, right), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in (keys, left[at], right[at], counts)],
+                                             names=["key", "left", "right", "f"])
 
 
 def bits_of(keys: DataFrame):
@@ -193,15 +211,15 @@ def bits_of(keys: DataFrame):
 def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[list[DataFrame], DataFrame]:
     """For each length, the phrases that occur ``least`` times (``lang, phrase, f``), and ``lang, n``, all words."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = tables.stored(docs.mapInArrow(_each_word, "lang string, word string, key long, f long")
+    words = tables.stored(docs.mapInArrow(_combined(_each_word), "lang string, word string, key long, f long")
                           .groupBy("lang", "word").agg(F.first("key").alias("key"), F.sum("f").alias("f")))
     groups = words.where(F.col("f") >= least).withColumnRenamed("word", "phrase")
     found = [groups]
-    pairs = docs.mapInArrow(_each_pair(bits_of(groups)), "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    pairs = docs.mapInArrow(_combined(_each_pair(bits_of(groups))), "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
     places = docs.mapInArrow(_frequent_pairs(bits_of(pairs.where(F.col("f") >= least))), PLACES)
     for length in range(2, longest + 1):
         places = tables.stored(places)
-        counts = (places.mapInArrow(_each_group, "key long, left long, right long, f long")
+        counts = (places.mapInArrow(_combined(_each_group), "key long, left long, right long, f long")
                   .groupBy("key", "left", "right").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
         ends = groups.select(F.col("key").alias("right"), F.substring_index("phrase", " ", -1).alias("last"))
         groups = tables.stored(

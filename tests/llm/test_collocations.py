@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sitegauge.llm import collocations
@@ -64,3 +65,17 @@ def test_counts_whose_products_pass_64_bits(spark):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_returns_each_word_once_and_loses_no_count(monkeypatch):
+    texts = [" ".join(f"w{i % 40}" for i in range(k, k + 30)) for k in range(50)]
+    batches = [pa.RecordBatch.from_pydict({"text": texts[k:k + 5], "lang": ["en"] * 5}) for k in range(0, 50, 5)]
+    want = Counter(" ".join(texts).split())
+    [whole] = collocations._combined(collocations._each_word)(iter(batches))
+    assert dict(zip(whole["word"].to_pylist(), whole["f"].to_pylist())) == want and len(whole) == len(want)
+    monkeypatch.setattr(collocations, "MOST_GROUPS", 60)
+    found = Counter()
+    for part in collocations._combined(collocations._each_word)(iter(batches)):
+        assert len(part) <= 100
+        found.update(dict(zip(part["word"].to_pylist(), part["f"].to_pylist())))
+    assert found == want
